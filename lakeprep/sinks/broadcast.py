@@ -1,0 +1,19 @@
+"""Broadcast hints behind a measured size bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    """Hint a broadcast only when ``df`` has at most ``max_rows`` rows.
+
+    Counting a lookup table is one cheap job.  Beyond the bound the frame is
+    returned unhinted, and the join falls back to a shuffle join that
+    adaptive execution may still turn into a broadcast from measured sizes.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
