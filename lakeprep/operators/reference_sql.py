@@ -155,3 +155,189 @@ SELECT file_name, file_dataset AS dataset, release_date, first_received_at,
 FROM hdr
 WHERE release_date IS NOT NULL AND date_diff('day', release_date, CAST(first_received_at AS DATE)) > 30
 """
+
+GDP_PER_CAPITA_PANEL_SQL = _LATEST + """
+SELECT p.country_code, p.year, p.country_name, p.value AS population, g.value AS gdp,
+       CASE WHEN p.value <> 0 THEN g.value / p.value END AS gdp_per_capita
+FROM latest p JOIN latest g ON p.country_code = g.country_code AND p.year = g.year
+WHERE p.dataset = 'population_data' AND g.dataset = 'gdp_data'
+"""
+
+FEMALE_POPULATION_SHARE_SQL = _LATEST + """
+SELECT t.country_code, t.year, t.value AS total, f.value AS female,
+       CASE WHEN t.value <> 0 THEN 100 * f.value / t.value END AS female_share_pct
+FROM latest t JOIN latest f ON t.country_code = f.country_code AND t.year = f.year
+WHERE t.dataset = 'population_data' AND f.dataset = 'female_population_data'
+"""
+
+POPULATION_GROWTH_SQL = _LATEST + """
+SELECT c.country_code, c.year, c.value, p.value AS prev_value, c.value - p.value AS change,
+       CASE WHEN p.value <> 0 THEN 100 * (c.value / p.value - 1) END AS growth_pct
+FROM (SELECT * FROM latest WHERE dataset = 'population_data') c
+LEFT JOIN (SELECT * FROM latest WHERE dataset = 'population_data') p
+  ON p.country_code = c.country_code AND p.year = c.year - 1
+"""
+
+INDICATOR_COVERAGE_SQL = _LATEST + """
+SELECT l.dataset, l.year,
+       count(DISTINCT l.country_code) FILTER (WHERE m.is_aggregate = false) AS n_countries,
+       count(DISTINCT l.country_code) FILTER (WHERE m.is_aggregate = true) AS n_aggregates,
+       count(DISTINCT l.country_code) FILTER (WHERE m.country_code IS NULL) AS n_unknown
+FROM latest l LEFT JOIN country_meta m ON m.country_code = l.country_code
+GROUP BY l.dataset, l.year
+"""
+
+REGIONAL_POPULATION_TOTALS_SQL = _LATEST + """
+SELECT m.region, l.year, sum(l.value) AS population, count(*) AS n_countries
+FROM latest l JOIN country_meta m ON m.country_code = l.country_code
+WHERE l.dataset = 'population_data' AND NOT m.is_aggregate AND m.region IS NOT NULL
+GROUP BY m.region, l.year
+"""
+
+TOP_GDP_COUNTRIES_SQL = _LATEST + """
+SELECT CAST(rank AS INTEGER) AS rank, country_code, country_name, value FROM (
+  SELECT row_number() OVER (ORDER BY value DESC, country_code ASC) AS rank, country_code, country_name, value
+  FROM latest
+  WHERE dataset = 'gdp_data' AND year = 2023
+    AND country_code IN (SELECT country_code FROM country_meta WHERE NOT is_aggregate))
+WHERE rank <= 25
+"""
+
+COUNTRY_LATEST_YEAR_SQL = _LATEST + """
+SELECT dataset, country_code, max(year) AS latest_year, arg_max(value, year) AS value, count(*) AS n_years
+FROM latest GROUP BY dataset, country_code
+"""
+
+INCOME_GROUP_MEDIANS_SQL = _LATEST + """
+SELECT m.income_group, l.year, median(l.value) AS median, count(*) AS n_countries
+FROM latest l JOIN country_meta m ON m.country_code = l.country_code
+WHERE l.dataset = 'gdp_per_capita_data' AND NOT m.is_aggregate AND m.income_group IS NOT NULL
+GROUP BY m.income_group, l.year
+"""
+
+POPULATION_TREND_SLOPE_SQL = _LATEST + """
+SELECT country_code, regr_slope(value, year) AS slope, regr_intercept(value, year) AS intercept,
+       count(*) AS n_years, avg(value) AS mean_value
+FROM latest WHERE dataset = 'population_data'
+GROUP BY country_code HAVING count(DISTINCT year) >= 2
+"""
+
+APPROX_VALUE_QUANTILES_SQL = _LATEST + """
+SELECT dataset, year, count(*) AS n, quantile_disc(value, 0.5) AS p50, quantile_disc(value, 0.9) AS p90
+FROM latest GROUP BY dataset, year
+"""
+
+LATEST_VALUES_WIDE_SQL = _LATEST + """
+SELECT dataset, country_code, """ + ",\n       ".join(
+    f'max(value) FILTER (WHERE year = {y}) AS "{y}"' for y in range(2010, 2025)
+) + """
+FROM latest GROUP BY dataset, country_code
+"""
+
+# The indicator datasets, in the order of the indicator metadata table.
+PANEL_DATASETS = (
+    "population_data", "gdp_data", "gdp_per_capita_data", "population_growth_data", "urban_population_data",
+    "female_population_data", "life_expectancy_data", "birth_rate_data", "death_rate_data", "inflation_data",
+    "exports_data", "imports_data", "unemployment_data", "co2_data", "forest_area_data", "land_area_data",
+    "electricity_access_data", "internet_use_data", "literacy_data", "gni_per_capita_data",
+)
+
+COUNTRY_YEAR_PANEL_SQL = _LATEST + """
+SELECT country_code, year, """ + ",\n       ".join(
+    f"max(value) FILTER (WHERE dataset = '{d}') AS {d}" for d in PANEL_DATASETS
+) + """
+FROM latest GROUP BY country_code, year
+"""
+
+_DELIVERIES = """
+WITH d AS (
+  SELECT file_name, received_at, min(dataset) AS dataset, count(*) AS lines, max(line_no) AS n_lines
+  FROM export_lines GROUP BY file_name, received_at
+)
+"""
+
+REDELIVERED_FILES_SQL = _DELIVERIES + """,
+pf AS (
+  SELECT file_name, min(dataset) AS dataset, count(*) AS deliveries,
+         min(received_at) AS first_received_at, max(received_at) AS last_received_at
+  FROM d GROUP BY file_name HAVING count(*) >= 2
+),
+pairs AS (
+  SELECT file_name, line_no, text, count(DISTINCT received_at) AS c
+  FROM export_lines WHERE file_name IN (SELECT file_name FROM pf) GROUP BY file_name, line_no, text
+)
+SELECT pf.file_name, pf.dataset, pf.deliveries, pf.first_received_at, pf.last_received_at,
+       min(pairs.c) = pf.deliveries AS identical
+FROM pf JOIN pairs ON pairs.file_name = pf.file_name
+GROUP BY pf.file_name, pf.dataset, pf.deliveries, pf.first_received_at, pf.last_received_at
+"""
+
+UNLISTED_EXPORT_FILES_SQL = """
+SELECT file_name, min(dataset) AS dataset, max(line_no) AS n_lines, min(received_at) AS first_received_at
+FROM export_lines WHERE file_name NOT IN (SELECT file_name FROM file_manifest)
+GROUP BY file_name
+"""
+
+DELIVERY_VOLUME_BY_MONTH_SQL = _DELIVERIES + """
+SELECT dataset, CAST(date_trunc('month', received_at) AS DATE) AS month, count(*) AS deliveries,
+       count(*) FILTER (WHERE received_at > first_at) AS redeliveries, CAST(sum(lines) AS BIGINT) AS lines
+FROM (SELECT *, min(received_at) OVER (PARTITION BY file_name) AS first_at FROM d)
+GROUP BY dataset, month
+"""
+
+CHECK_MANIFEST_SQL = _DELIVERIES + """
+SELECT m.entry_id, m.file_name, m.dataset, s.file_name IS NOT NULL AS present, s.n_lines,
+       coalesce(s.deliveries, 0) AS deliveries
+FROM file_manifest m
+LEFT JOIN (SELECT file_name, max(n_lines) AS n_lines, count(*) AS deliveries FROM d GROUP BY file_name) s
+  ON s.file_name = m.file_name
+"""
+
+DEDUPE_SAVED_QUERIES_SQL = r"""
+SELECT min(query_id) AS query_id, query_name, database_name, count(*) AS copies
+FROM saved_queries
+GROUP BY query_name, database_name, regexp_replace(sql_text, '[\s;]+$', '')
+"""
+
+STAGE_EXPORTS_SQL = """
+WITH m AS (
+  SELECT file_name, regexp_replace(arg_min(dataset, (listed_at, entry_id)), '/$', '') AS dataset
+  FROM file_manifest GROUP BY file_name
+),
+d AS (SELECT file_name, received_at, count(*) AS n FROM export_lines GROUP BY file_name, received_at),
+e AS (SELECT file_name, arg_min(n, received_at) AS n_lines FROM d GROUP BY file_name)
+SELECT m.file_name, m.dataset,
+       CASE WHEN m.dataset = '' OR starts_with(m.dataset, '/') OR list_contains(string_split(m.dataset, '/'), '..')
+            THEN 'refused' WHEN e.file_name IS NULL THEN 'missing' ELSE 'staged' END AS status,
+       CASE WHEN m.dataset = '' OR starts_with(m.dataset, '/') OR list_contains(string_split(m.dataset, '/'), '..')
+            THEN NULL ELSE e.n_lines END AS n_lines
+FROM m LEFT JOIN e ON e.file_name = m.file_name
+"""
+
+ADDRESS_SITE_PAGES_SQL = """
+SELECT doc_id, CASE WHEN file_name IS NOT NULL THEN folder || file_name END AS key,
+       coalesce(content_type, 'text/html') AS content_type,
+       CASE WHEN file_name IS NOT NULL THEN 'https://pages.example.org/' || replace(replace(replace(replace(
+         url_encode(folder || file_name), '%2F', '/'), '%7E', '~'), '+', '%20'), '*', '%2A') END AS url
+FROM site_pages
+"""
+
+PUBLISH_SITE_PAGES_SQL = """
+WITH a AS (
+  SELECT doc_id, updated_at, content, CASE WHEN file_name IS NOT NULL THEN folder || file_name END AS key,
+         coalesce(content_type, 'text/html') AS content_type
+  FROM site_pages
+),
+b AS (
+  SELECT *, key IS NULL OR key = '' OR starts_with(key, '/') OR list_contains(string_split(key, '/'), '..')
+            OR content IS NULL AS rej
+  FROM a
+),
+w AS (SELECT key, arg_max(doc_id, (updated_at, doc_id)) AS win FROM b WHERE NOT rej GROUP BY key)
+SELECT b.doc_id, b.key, b.content_type,
+       CASE WHEN b.rej THEN 'rejected' WHEN b.doc_id = w.win THEN 'published' ELSE 'superseded' END AS status,
+       CAST(octet_length(b.content) AS BIGINT) AS n_bytes,
+       CASE WHEN NOT b.rej AND b.doc_id = w.win THEN 'https://pages.example.org/' || replace(replace(replace(replace(
+         url_encode(b.key), '%2F', '/'), '%7E', '~'), '+', '%20'), '*', '%2A') END AS url
+FROM b LEFT JOIN w ON w.key = b.key
+"""
