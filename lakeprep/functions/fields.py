@@ -17,6 +17,10 @@ BOM = "﻿"
 # any run of non-comma characters.  The line is given a leading comma so that
 # every field, the first one included, starts with a comma.
 FIELD_PATTERN = ',("(?:[^"]|"")*"|[^,]*)'
+# The first two fields of a line, read the way FIELD_PATTERN reads them:
+# characters between a field and the next comma are skipped.  Possessive
+# quantifiers keep it linear.  Group 1 is the second field, "" if absent.
+SECOND_FIELD_PATTERN = r'^(?:"(?:[^"]|"")*+"|[^,]*+)[^,]*+,("(?:[^"]|"")*+"|[^,]*+)'
 # A decimal number, optionally signed, optionally with an exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 # An optionally signed integer.
@@ -26,10 +30,13 @@ YEAR_PATTERN = r"^[0-9]{4}$"
 BLANK_PATTERN = r"^\s*$"
 
 
+# A leading byte-order mark or one final carriage return.
+_EDGE_PATTERN = "^\ufeff|\r\\z"
+
+
 def strip_line(text: Column) -> Column:
     """Remove one final carriage return and one leading byte-order mark."""
-    trimmed = F.when(text.endswith("\r"), text.substr(F.lit(1), F.length(text) - 1)).otherwise(text)
-    return F.when(trimmed.startswith(BOM), trimmed.substr(F.lit(2), F.length(trimmed))).otherwise(trimmed)
+    return F.regexp_replace(text, _EDGE_PATTERN, "")
 
 
 def _unquote(field: Column) -> Column:
@@ -48,6 +55,16 @@ def split_fields(line: Column) -> Column:
     return F.transform(raw, _unquote)
 
 
+def second_field_raw(line: Column) -> Column:
+    """The second field of a line, still quoted, without splitting all of it."""
+    return F.regexp_extract(line, SECOND_FIELD_PATTERN, 1)
+
+
+def unquote(field_text: Column) -> Column:
+    """A field's text without its surrounding quotes, with "" read as a quote."""
+    return _unquote(field_text)
+
+
 def field(fields: Column, position: int | Column) -> Column:
     """The 1-based field, null when the line has fewer fields."""
     pos = F.lit(position) if isinstance(position, int) else position

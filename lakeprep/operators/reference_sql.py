@@ -341,3 +341,46 @@ SELECT b.doc_id, b.key, b.content_type,
          url_encode(b.key), '%2F', '/'), '%7E', '~'), '+', '%20'), '*', '%2A') END AS url
 FROM b LEFT JOIN w ON w.key = b.key
 """
+
+INFER_EXPORT_SCHEMA_SQL = _FILE_LINES + r""",
+hcols AS (
+  SELECT file_dataset AS dataset, unnest(hf) AS column_name, unnest(range(1, len(hf) + 1)) AS ordinal
+  FROM hdr WHERE hf IS NOT NULL
+),
+cols AS (
+  SELECT dataset, column_name, min(ordinal) AS ordinal FROM hcols
+  WHERE NOT regexp_full_match(column_name, '\s*') GROUP BY dataset, column_name
+),
+cells AS (SELECT dataset, unnest(hf) AS column_name, unnest(fields) AS cell FROM body),
+typed AS (
+  SELECT dataset, column_name,
+         bool_and(regexp_full_match(cell, '[+-]?[0-9]+') AND TRY_CAST(cell AS BIGINT) IS NOT NULL) AS is_int,
+         bool_and(regexp_full_match(cell, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')) AS is_num
+  FROM cells WHERE column_name IS NOT NULL AND cell IS NOT NULL AND cell <> ''
+  GROUP BY dataset, column_name
+)
+SELECT c.dataset, c.column_name, CAST(c.ordinal AS INTEGER) AS ordinal,
+       CASE WHEN t.is_int IS NULL THEN 'string' WHEN t.is_int THEN 'bigint' WHEN t.is_num THEN 'double'
+            ELSE 'string' END AS data_type
+FROM cols c LEFT JOIN typed t ON t.dataset = c.dataset AND t.column_name = c.column_name
+"""
+
+_PREFIXES = """,
+pre AS (
+  SELECT regexp_replace(dataset, '/$', '') AS dataset, min(table_prefix) AS prefix
+  FROM file_manifest WHERE table_prefix IS NOT NULL GROUP BY 1
+)
+"""
+
+CATALOG_DATASETS_SQL = _CLEAN_ROWS + _PREFIXES + """
+SELECT coalesce(pre.prefix, '') || c.dataset AS table_name, c.dataset, count(*) AS row_count,
+       CAST(4 AS INTEGER) AS n_columns
+FROM clean c LEFT JOIN pre ON pre.dataset = c.dataset
+GROUP BY pre.prefix, c.dataset
+"""
+
+PREVIEW_CATALOGED_TABLE_SQL = _CLEAN_ROWS + """
+SELECT country_name, country_code, year, value FROM clean WHERE dataset = 'population_data'
+ORDER BY country_code, year, value NULLS FIRST, country_name
+LIMIT 10
+"""

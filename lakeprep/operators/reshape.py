@@ -16,12 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeprep.functions.fields import BLANK_PATTERN, field, parse_number
-from lakeprep.sources.exports import (
-    all_year_columns,
-    body_lines,
-    export_files,
-    year_positions,
-)
+from lakeprep.sources.exports import all_year_columns, body_lines, export_files
 
 DEFAULT_START = 2010
 DEFAULT_STOP = 2025
@@ -111,10 +106,6 @@ def clean_wide(
     return long.withColumn("year", F.col("year").cast("int")).withColumn(value_name, value).withColumnsRenamed(renames)
 
 
-def _file_year_columns(start: int, stop: int):
-    return year_positions(F.col("header_fields"), range(start, stop))
-
-
 def clean_exports(lines: DataFrame, start: int = DEFAULT_START, stop: int = DEFAULT_STOP) -> tuple[DataFrame, DataFrame]:
     """Clean every export file stored in ``lines``.
 
@@ -122,19 +113,24 @@ def clean_exports(lines: DataFrame, start: int = DEFAULT_START, stop: int = DEFA
     ``release_date`` and ``first_received_at`` of the row's file, which the
     release-merging operators order by.  ``rejected`` lists each file whose
     header lacks a year of the range, with the reason.
+
+    Each file's header positions of the years are one array column, so a
+    filter on it stays a single expression when pushed down.  Body lines
+    take their year cells by position and one ``unpivot`` (an Expand, no
+    shuffle) makes the long rows.
     """
     if stop <= start:
         raise ValueError("stop must be greater than start")
     years = list(range(start, stop))
     files = export_files(lines)
-    positions = _file_year_columns(start, stop)
-    pos_cols = [positions[y].alias(f"_p{y}") for y in years]
-    files_p = files.select("file_name", "dataset", "received_at", "release_date", "header", *pos_cols)
-    complete = F.lit(True)
-    for y in years:
-        complete = complete & (F.col(f"_p{y}") > 0)
+    labels = F.array(*[F.lit(str(y)) for y in years])
+    positions = F.transform(labels, lambda y: F.coalesce(F.array_position(F.col("header_fields"), y), F.lit(0)).cast("int"))
+    files_p = files.select("file_name", "dataset", "received_at", "release_date", "header", positions.alias("_pos"))
+    complete = F.coalesce(F.array_min("_pos") > 0, F.lit(False))
     accepted = files_p.where(complete)
-    missing = F.concat_ws(",", *[F.when(F.col(f"_p{y}") == 0, F.lit(str(y))) for y in years])
+    missing = F.array_join(
+        F.filter(F.arrays_zip(labels.alias("y"), F.col("_pos").alias("p")), lambda s: s["p"] == 0)["y"], ","
+    )
     rejected = files_p.where(~complete).select(
         "file_name",
         "dataset",
@@ -142,7 +138,7 @@ def clean_exports(lines: DataFrame, start: int = DEFAULT_START, stop: int = DEFA
         .otherwise(F.concat(F.lit("header lacks years "), missing))
         .alias("reason"),
     )
-    body = body_lines(lines, accepted, ["release_date", *[f"_p{y}" for y in years]])
+    body = body_lines(lines, accepted, ["release_date", "_pos"])
     wide = body.select(
         "dataset",
         "file_name",
@@ -151,7 +147,7 @@ def clean_exports(lines: DataFrame, start: int = DEFAULT_START, stop: int = DEFA
         "country_code",
         "release_date",
         F.col("received_at").alias("first_received_at"),
-        *[field(F.col("fields"), F.col(f"_p{y}")).alias(str(y)) for y in years],
+        *[field(F.col("fields"), F.element_at("_pos", i + 1)).alias(str(y)) for i, y in enumerate(years)],
     )
     ids = ["dataset", "file_name", "line_no", "country_name", "country_code", "release_date", "first_received_at"]
     long = to_long(wide, ids, "year", "cell")

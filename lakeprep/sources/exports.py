@@ -26,8 +26,10 @@ from lakeprep.functions.fields import (
     YEAR_PATTERN,
     field,
     is_blank,
+    second_field_raw,
     split_fields,
     strip_line,
+    unquote,
 )
 
 HEADER_LINE = 5
@@ -93,24 +95,28 @@ def classified_lines(lines: DataFrame, files: DataFrame, file_columns: Iterable[
     """Lines after the header of each file's read delivery, classified.
 
     Adds ``line`` (text without final carriage return or leading byte-order
-    mark), ``fields`` and ``reason``: null for a body line, else "blank",
-    "repeated_header" or "no_country_code" (first match wins).  Extra
-    columns of ``files`` named in ``file_columns`` are carried along.
+    mark) and ``reason``: null for a body line, else "blank",
+    "repeated_header" or "no_country_code" (first match wins).  Only the
+    second field is parsed here, so a filter on ``reason`` stays cheap when
+    the optimizer pushes it down.  Extra columns of ``files`` named in
+    ``file_columns`` are carried along.
     """
     keep = ["file_name", "received_at", "header", *file_columns]
-    after_header = lines.where(F.col("line_no") > HEADER_LINE).select(
-        "file_name", "received_at", "dataset", "line_no", "text"
+    # Parse on the lines side, before the join, so that the join condition
+    # the optimizer builds from a filter on ``reason`` reads columns instead
+    # of repeating the parsing expressions.
+    after_header = (
+        lines.where(F.col("line_no") > HEADER_LINE)
+        .select("file_name", "received_at", "dataset", "line_no", "text", strip_line(F.col("text")).alias("line"))
+        .withColumn("_code", second_field_raw(F.col("line")))
     )
     joined = after_header.join(files.select(*keep), ["file_name", "received_at"])
-    line = strip_line(F.col("text"))
-    with_fields = joined.withColumn("line", line).withColumn("fields", split_fields(F.col("line")))
-    code = field(F.col("fields"), 2)
     reason = (
         F.when(F.col("line") == "", F.lit("blank"))
         .when(F.col("line").eqNullSafe(F.col("header")), F.lit("repeated_header"))
-        .when(is_blank(code), F.lit("no_country_code"))
+        .when(is_blank(unquote(F.col("_code"))), F.lit("no_country_code"))
     )
-    return with_fields.withColumn("reason", reason)
+    return joined.withColumn("reason", reason).drop("_code")
 
 
 def body_lines(lines: DataFrame, files: DataFrame, file_columns: Iterable[str] = ()) -> DataFrame:
@@ -120,9 +126,8 @@ def body_lines(lines: DataFrame, files: DataFrame, file_columns: Iterable[str] =
     country_name, country_code, plus ``file_columns``.
     """
     classified = classified_lines(lines, files, file_columns)
-    return (
-        classified.where(F.col("reason").isNull())
-        .withColumn("country_name", field(F.col("fields"), 1))
-        .withColumn("country_code", field(F.col("fields"), 2))
-        .drop("reason", "header", "text")
+    body = classified.where(F.col("reason").isNull()).drop("reason", "header", "text")
+    parsed = body.withColumn("fields", split_fields(F.col("line")))
+    return parsed.withColumn("country_name", field(F.col("fields"), 1)).withColumn(
+        "country_code", field(F.col("fields"), 2)
     )
