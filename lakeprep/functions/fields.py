@@ -18,9 +18,10 @@ BOM = "﻿"
 # every field, the first one included, starts with a comma.
 FIELD_PATTERN = ',("(?:[^"]|"")*"|[^,]*)'
 # The first two fields of a line, read the way FIELD_PATTERN reads them:
-# characters between a field and the next comma are skipped.  Possessive
+# characters between a field and the next comma are skipped.  The atomic
+# group commits to a quoted first field as the split does, and possessive
 # quantifiers keep it linear.  Group 1 is the second field, "" if absent.
-SECOND_FIELD_PATTERN = r'^(?:"(?:[^"]|"")*+"|[^,]*+)[^,]*+,("(?:[^"]|"")*+"|[^,]*+)'
+SECOND_FIELD_PATTERN = r'^(?>"(?:[^"]|"")*+"|[^,]*+)[^,]*+,("(?:[^"]|"")*+"|[^,]*+)'
 # A decimal number, optionally signed, optionally with an exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 # An optionally signed integer.

@@ -98,8 +98,19 @@ class CompletedFiles:
         self.process(self._empty_lines(), None, final=True)
 
 
-def run_stream(spark: SparkSession, lines_stream: DataFrame, handler: CompletedFiles, checkpoint: str, timeout_s: int = 3600) -> None:
-    """Run the stream over all available input, then flush held lines."""
+def run_stream(
+    spark: SparkSession,
+    lines_stream: DataFrame,
+    handler: CompletedFiles,
+    checkpoint: str,
+    timeout_s: int = 3600,
+    flush: bool = True,
+) -> None:
+    """Run the stream over all available input, then (by default) flush.
+
+    Without ``flush`` the last deliveries stay held back, as in a stream
+    that is stopped and started again later.
+    """
     query = (
         lines_stream.writeStream.foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
@@ -112,7 +123,8 @@ def run_stream(spark: SparkSession, lines_stream: DataFrame, handler: CompletedF
         raise TimeoutError("stream did not finish in time")
     if query.exception() is not None:
         raise query.exception()
-    handler.flush()
+    if flush:
+        handler.flush()
 
 
 def parquet_line_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -142,9 +154,9 @@ def cleaned_rows(spark: SparkSession, state_root: str) -> DataFrame:
     return spark.read.parquet(*paths).select(*reshape.CLEAN_COLUMNS)
 
 
-def stream_clean(spark: SparkSession, lines_stream: DataFrame, state_root: str) -> DataFrame:
+def stream_clean(spark: SparkSession, lines_stream: DataFrame, state_root: str, flush: bool = True) -> DataFrame:
     """Clean a stream of export lines into the long table and return it."""
-    run_stream(spark, lines_stream, clean_handler(spark, state_root), f"{state_root}/_checkpoint")
+    run_stream(spark, lines_stream, clean_handler(spark, state_root), f"{state_root}/_checkpoint", flush=flush)
     return cleaned_rows(spark, state_root)
 
 
@@ -191,7 +203,7 @@ def current_values(spark: SparkSession, state_root: str) -> DataFrame:
     return releases.merge_candidates(state).select(*releases.LATEST_COLUMNS)
 
 
-def stream_latest(spark: SparkSession, lines_stream: DataFrame, state_root: str) -> DataFrame:
+def stream_latest(spark: SparkSession, lines_stream: DataFrame, state_root: str, flush: bool = True) -> DataFrame:
     """Keep current values up to date from a stream of export lines."""
-    run_stream(spark, lines_stream, latest_handler(spark, state_root), f"{state_root}/_checkpoint")
+    run_stream(spark, lines_stream, latest_handler(spark, state_root), f"{state_root}/_checkpoint", flush=flush)
     return current_values(spark, state_root)
