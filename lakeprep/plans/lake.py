@@ -18,6 +18,7 @@ from lakeprep.session import lake_root
 from lakeprep.sinks.jdbc import EMBEDDED_URL, load_jdbc, read_jdbc
 from lakeprep.sinks.objects import write_line_files, write_objects
 from lakeprep.sinks.versioned import read_text_file, write_text_file, write_versioned
+from lakeprep.sources.files import read_export_lines
 from lakeprep.sources.tables import export_lines, read_table
 
 DATABASE = catalog_jobs.DEFAULT_DATABASE
@@ -50,6 +51,16 @@ def stage(spark: SparkSession, manifest: DataFrame, lines: DataFrame, lake: str)
     return stored.select("file_name", "dataset", "status", "n_lines")
 
 
+def stage_files(spark: SparkSession, manifest: DataFrame, source: str, lake: str) -> DataFrame:
+    """Stage export files found under ``source`` as the manifest routes them.
+
+    ``manifest`` has the manifest table's columns (entry_id, file_name,
+    dataset, listed_at); the files are read into lines and staged as
+    delivered lines are.
+    """
+    return stage(spark, manifest, read_export_lines(spark, source), lake)
+
+
 def stage_exports(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:
     """Land every listed export file in its dataset folder; report each file."""
     return stage(spark, read_table(spark, tables_dir, "file_manifest"), export_lines(spark, tables_dir), _root(spark, lake))
