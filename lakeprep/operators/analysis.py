@@ -204,3 +204,43 @@ def indicator_forecast(latest: DataFrame, window_years: int = 10) -> DataFrame:
         "slope",
         "n_years",
     )
+
+
+def indicator_growth(latest: DataFrame) -> DataFrame:
+    """Year-on-year change of every dataset's current values per country.
+
+    Each window group is one dataset and country: at most one row per year.
+    """
+    w = Window.partitionBy("dataset", "country_code").orderBy("year")
+    out = latest.select(
+        "dataset",
+        "country_code",
+        "year",
+        "value",
+        F.when(F.lag("year").over(w) == F.col("year") - 1, F.lag("value").over(w)).alias("prev_value"),
+    )
+    return out.select(
+        "*",
+        (F.col("value") - F.col("prev_value")).alias("change"),
+        F.when(F.col("prev_value") != 0, 100.0 * (F.col("value") / F.col("prev_value") - 1)).alias("growth_pct"),
+    )
+
+
+def indicator_correlation(
+    latest: DataFrame,
+    country_meta: DataFrame,
+    x: str = GDP_PER_CAPITA,
+    y: str = "life_expectancy_data",
+) -> DataFrame:
+    """Pearson correlation across countries of two indicators, per year.
+
+    Countries only (no aggregates); a country counts in a year when it has
+    both values.  Null when fewer than two countries or no variance.
+    """
+    pair = _pair(latest, x, y)
+    countries = broadcast_if_small(country_meta.where(~F.col("is_aggregate")).select("country_code").distinct())
+    pair = pair.join(countries, "country_code", "left_semi")
+    return pair.groupBy("year").agg(
+        F.count(F.lit(1)).alias("n_countries"),
+        F.corr("_a", "_b").alias("correlation"),
+    )

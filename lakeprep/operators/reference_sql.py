@@ -384,3 +384,26 @@ SELECT country_name, country_code, year, value FROM clean WHERE dataset = 'popul
 ORDER BY country_code, year, value NULLS FIRST, country_name
 LIMIT 10
 """
+
+INDICATOR_GROWTH_SQL = _LATEST + """
+SELECT c.dataset, c.country_code, c.year, c.value, p.value AS prev_value, c.value - p.value AS change,
+       CASE WHEN p.value <> 0 THEN 100 * (c.value / p.value - 1) END AS growth_pct
+FROM latest c LEFT JOIN latest p
+  ON p.dataset = c.dataset AND p.country_code = c.country_code AND p.year = c.year - 1
+"""
+
+INDICATOR_CORRELATION_SQL = _LATEST + """
+SELECT x.year, count(*) AS n_countries, corr(x.value, y.value) AS correlation
+FROM latest x JOIN latest y ON x.country_code = y.country_code AND x.year = y.year
+WHERE x.dataset = 'gdp_per_capita_data' AND y.dataset = 'life_expectancy_data'
+  AND x.country_code IN (SELECT country_code FROM country_meta WHERE NOT is_aggregate)
+GROUP BY x.year
+"""
+
+DATASET_RELEASES_SQL = _FILE_LINES + """
+SELECT h.file_dataset AS dataset, h.release_date, count(*) AS n_files,
+       coalesce((SELECT count(DISTINCT b.country_code) FROM body b JOIN hdr h2 ON h2.file_name = b.file_name
+                 WHERE b.dataset = h.file_dataset AND h2.release_date IS NOT DISTINCT FROM h.release_date), 0) AS n_countries,
+       min(h.first_received_at) AS first_received_at, max(h.first_received_at) AS last_received_at
+FROM hdr h GROUP BY h.file_dataset, h.release_date
+"""

@@ -59,3 +59,8 @@ def delivery_volume_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 def check_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per manifest entry: delivered, length and number of deliveries."""
     return checks.check_manifest(read_table(spark, tables_dir, "file_manifest"), export_lines(spark, tables_dir))
+
+
+def dataset_releases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Releases per dataset: files, countries covered and arrival window."""
+    return checks.dataset_releases(export_lines(spark, tables_dir))

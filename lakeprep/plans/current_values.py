@@ -89,3 +89,13 @@ def country_year_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
 def indicator_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next-year value per dataset and country from a recent linear trend."""
     return analysis.indicator_forecast(current_values(spark, tables_dir))
+
+
+def indicator_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Year-on-year change of every indicator per country."""
+    return analysis.indicator_growth(current_values(spark, tables_dir))
+
+
+def indicator_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cross-country correlation of GDP per capita and life expectancy per year."""
+    return analysis.indicator_correlation(current_values(spark, tables_dir), read_table(spark, tables_dir, "country_meta"))

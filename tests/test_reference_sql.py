@@ -36,6 +36,9 @@ CASES = [
     (current_values.population_trend_slope, R.POPULATION_TREND_SLOPE_SQL),
     (current_values.latest_values_wide, R.LATEST_VALUES_WIDE_SQL),
     (current_values.country_year_panel, R.COUNTRY_YEAR_PANEL_SQL),
+    (current_values.indicator_growth, R.INDICATOR_GROWTH_SQL),
+    (current_values.indicator_correlation, R.INDICATOR_CORRELATION_SQL),
+    (checks.dataset_releases, R.DATASET_RELEASES_SQL),
     (lake.stage_exports, R.STAGE_EXPORTS_SQL),
     (lake.infer_export_schema, R.INFER_EXPORT_SCHEMA_SQL),
     (lake.catalog_datasets, R.CATALOG_DATASETS_SQL),
