@@ -22,6 +22,7 @@ import json
 import uuid
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,28 +69,35 @@ class CompletedFiles:
         folder = f"{self.root}/batches/{seq:012d}-{uuid.uuid4().hex[:8]}"
         held = spark.read.parquet(last["held"]) if last else self._empty_lines()
         done = spark.read.parquet(last["done"]) if last else spark.createDataFrame([], "file_name string")
-        lines = batch.select(*LINE_COLUMNS).unionByName(held)
-        lines.write.parquet(f"{folder}/in")
-        lines = spark.read.parquet(f"{folder}/in")
-        if final:
-            complete, waiting = lines, lines.limit(0)
-        else:
-            watermark = lines.agg(F.max("received_at")).first()[0]
-            if watermark is None:
-                complete, waiting = lines.limit(0), lines
+        # Cached for the batch: its lineage (the batch's source files and the
+        # committed held lines) stays readable, so lost blocks are recomputed.
+        lines = batch.select(*LINE_COLUMNS).unionByName(held).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if final:
+                complete, waiting = lines, lines.limit(0)
             else:
-                complete = lines.where(F.col("received_at") < F.lit(watermark))
-                waiting = lines.where(F.col("received_at") >= F.lit(watermark))
-        fresh = complete.join(done, "file_name", "left_anti")
-        fresh.write.parquet(f"{folder}/fresh")
-        fresh = spark.read.parquet(f"{folder}/fresh")
-        extra = self.on_files(fresh, folder, history)
-        done.unionByName(fresh.select("file_name").distinct()).distinct().write.parquet(f"{folder}/done")
-        waiting.write.parquet(f"{folder}/held")
+                watermark = lines.agg(F.max("received_at")).first()[0]
+                if watermark is None:
+                    complete, waiting = lines.limit(0), lines
+                else:
+                    complete = lines.where(F.col("received_at") < F.lit(watermark))
+                    waiting = lines.where(F.col("received_at") >= F.lit(watermark))
+            fresh = complete.join(F.broadcast(done) if self._small(done) else done, "file_name", "left_anti")
+            fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
+            extra = self.on_files(fresh, folder, history)
+            done.unionByName(fresh.select("file_name").distinct()).distinct().write.parquet(f"{folder}/done")
+            waiting.write.parquet(f"{folder}/held")
+            fresh.unpersist()
+        finally:
+            lines.unpersist()
         record = {"seq": seq, "stream_batch": batch_id, "final": final, "folder": folder,
                   "held": f"{folder}/held", "done": f"{folder}/done", **extra}
         write_text_file(spark, f"{self.root}/commits/{seq:012d}.json", json.dumps(record))
 
+    @staticmethod
+    def _small(done: DataFrame, max_rows: int = 1_000_000) -> bool:
+        return done.limit(max_rows + 1).count() <= max_rows
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.process(batch, batch_id)
 

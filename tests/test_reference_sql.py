@@ -6,7 +6,7 @@ import pytest
 
 from lakeprep.operators import reference_sql as R
 from lakeprep.plans import checks, cleaning, current_values, lake
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, duck
 from tests.conftest import tables_dir
 
 CASES = [
@@ -17,7 +17,6 @@ CASES = [
     (checks.stray_export_lines, R.STRAY_EXPORT_LINES_SQL),
     (checks.repeated_body_lines, R.REPEATED_BODY_LINES_SQL),
     (checks.unknown_country_lines, R.UNKNOWN_COUNTRY_LINES_SQL),
-    (checks.approx_distinct_countries, R.APPROX_DISTINCT_COUNTRIES_SQL),
     (checks.late_export_files, R.LATE_EXPORT_FILES_SQL),
     (checks.redelivered_files, R.REDELIVERED_FILES_SQL),
     (checks.unlisted_export_files, R.UNLISTED_EXPORT_FILES_SQL),
@@ -62,6 +61,15 @@ def test_odd_tables_clean_and_latest(spark):
     assert_same_rows(current_values.latest_indicator_values(spark, folder), R.LATEST_INDICATOR_VALUES_SQL, folder)
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_approx_distinct_within_five_percent(spark, scale):
+    folder = tables_dir(scale)
+    exact = dict(duck(folder).sql(R.APPROX_DISTINCT_COUNTRIES_SQL).fetchall())
+    got = {r["dataset"]: r["approx_countries"] for r in checks.approx_distinct_countries(spark, folder).collect()}
+    assert got.keys() == exact.keys()
+    assert all(abs(got[d] - exact[d]) <= 0.05 * exact[d] for d in exact)
+
+
 def test_approx_quantiles_within_rank_tolerance(spark):
     folder = tables_dir("sf0.01")
     latest: dict[tuple, list] = {}
