@@ -8,10 +8,10 @@ the later lines are the body.
 
 Everything here is a DataFrame plan.  Per-file facts come from aggregations
 (partial aggregation runs map-side, so a file with very many lines never
-lands whole in one task) and reach the lines through one equi-join on the
-file name.  The per-file side is about 1/250 of the lines; adaptive query
-execution turns that join into a broadcast when the measured side is small
-and keeps a skew-aware sort-merge join when it is not.
+lands whole in one task) and reach the lines through one sort-merge join on
+the file key.  The per-file side is about 1/250 of the lines and grows with
+them, so it is not broadcast; a file holds at most a few hundred lines, so
+no join key is hot.
 """
 
 from __future__ import annotations
@@ -91,6 +91,22 @@ def all_year_columns(header_fields: Column) -> Column:
     return F.transform(years, lambda s: F.struct(s["pos"].alias("pos"), s["label"].cast("int").alias("year")))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Deal rows over all cores when the scan is narrower than the cluster.
+
+    A table stored as a few large row groups is read by a few tasks, and the
+    line parsing that follows the scan would run in those tasks alone.  When
+    the scan has fewer partitions than the cluster has cores, the rows are
+    dealt round-robin to one partition per core first.  A scan of a large
+    table has more splits than cores already and is left as it is, so no
+    shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def classified_lines(lines: DataFrame, files: DataFrame, file_columns: Iterable[str] = ()) -> DataFrame:
     """Lines after the header of each file's read delivery, classified.
 
@@ -105,12 +121,12 @@ def classified_lines(lines: DataFrame, files: DataFrame, file_columns: Iterable[
     # Parse on the lines side, before the join, so that the join condition
     # the optimizer builds from a filter on ``reason`` reads columns instead
     # of repeating the parsing expressions.
-    after_header = (
-        lines.where(F.col("line_no") > HEADER_LINE)
-        .select("file_name", "received_at", "dataset", "line_no", "text", strip_line(F.col("text")).alias("line"))
-        .withColumn("_code", second_field_raw(F.col("line")))
-    )
-    joined = after_header.join(files.select(*keep), ["file_name", "received_at"])
+    raw = spread(lines.where(F.col("line_no") > HEADER_LINE).select("file_name", "received_at", "dataset", "line_no", "text"))
+    after_header = raw.withColumn("line", strip_line(F.col("text"))).withColumn("_code", second_field_raw(F.col("line")))
+    # A sort-merge join on the file key: the per-file side grows with the
+    # number of files, so it is never broadcast, and the lines are never
+    # chosen as the side to broadcast either.
+    joined = after_header.join(files.select(*keep).hint("merge"), ["file_name", "received_at"])
     reason = (
         F.when(F.col("line") == "", F.lit("blank"))
         .when(F.col("line").eqNullSafe(F.col("header")), F.lit("repeated_header"))
