@@ -12,9 +12,11 @@ the order files arrive in.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeprep.sinks.versioned import current_version, write_versioned
+
 KEY = ("dataset", "country_code", "year")
 ORDER_FIELDS = ("release_date", "first_received_at", "file_name", "line_no")
 LATEST_COLUMNS = ("dataset", "country_code", "year", "value", "country_name", "file_name")
@@ -41,6 +43,34 @@ def latest_values(clean_rows: DataFrame) -> DataFrame:
     return merged.select(*LATEST_COLUMNS)
 
 
+def candidates(clean_rows: DataFrame) -> DataFrame:
+    """Cleaned rows with a value, as merge candidates (key, order fields, value, name)."""
+    rows = clean_rows.where(F.col("value").isNotNull())
+    return rows.select(*KEY, *ORDER_FIELDS, "value", "country_name")
+
+
+def upsert_current_values(spark: SparkSession, clean_rows: DataFrame, table_root: str) -> str:
+    """Merge cleaned rows into the persistent current-values table.
+
+    The table under ``table_root`` keeps each key's winning row together
+    with its order fields, so the next merge can compare against it.  The
+    new version is the merge of the stored table with the new candidates,
+    written to a fresh committed folder; re-applying files that are already
+    merged, or applying files in any order, gives the same table.  Returns
+    the committed version folder.
+    """
+    merged = candidates(clean_rows)
+    previous = current_version(spark, table_root)
+    if previous is not None:
+        merged = spark.read.parquet(previous).select(*KEY, *ORDER_FIELDS, "value", "country_name").unionByName(merged)
+    table = merge_candidates(merged)
+    return write_versioned(spark, table_root, lambda p: table.write.parquet(p))
+
+
+def read_current_values(spark: SparkSession, version: str) -> DataFrame:
+    return spark.read.parquet(version).select(*LATEST_COLUMNS)
+
+
 def value_revisions(clean_rows: DataFrame) -> DataFrame:
     """How each key's value moved between the releases that carry it."""
     rows = clean_rows.where(F.col("value").isNotNull())

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeprep.operators import analysis, releases, reshape
+from lakeprep.session import lake_root
 from lakeprep.sources.tables import export_lines, read_table
 
 MAX_DATASETS = 10_000
@@ -15,9 +16,15 @@ def current_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return releases.latest_values(rows)
 
 
-def latest_indicator_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One current value per dataset, country and year."""
-    return current_values(spark, tables_dir)
+def latest_indicator_values(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Upsert every release into the persistent current-values table and return it.
+
+    The table lives under ``table`` (default ``<lake>/current_values``); a
+    rerun over files it has already merged leaves it unchanged.
+    """
+    rows, _ = reshape.clean_exports(export_lines(spark, tables_dir))
+    version = releases.upsert_current_values(spark, rows, table or f"{lake_root(spark)}/current_values")
+    return releases.read_current_values(spark, version)
 
 
 def value_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -128,3 +128,19 @@ def test_latest_values_order_independent(spark):
     revisions = releases.value_revisions(rows_all).first()
     assert (revisions["n_files"], revisions["first_value"], revisions["latest_value"]) == (3, 1.0, 2.0)
     assert (revisions["min_value"], revisions["max_value"]) == (1.0, 4.0)
+
+
+def test_upsert_into_current_values_table(spark, scratch_dir):
+    a = _export("a.csv", "2025-01-01", [2010, 2011], ['"A","AAA","P","X",1,5'])
+    b = _export("b.csv", "2025-06-01", [2010, 2011], ['"A","AAA","P","X",2,'])
+    table = f"{scratch_dir}/current"
+
+    def upsert(rows):
+        clean, _ = reshape.clean_exports(_lines(spark, rows), 2010, 2012)
+        version = releases.upsert_current_values(spark, clean, table)
+        return sorted(tuple(r) for r in releases.read_current_values(spark, version).collect())
+
+    expected = [("population_data", "AAA", 2010, 2.0, "A", "b.csv"), ("population_data", "AAA", 2011, 5.0, "A", "a.csv")]
+    assert upsert(b) == [("population_data", "AAA", 2010, 2.0, "A", "b.csv")]
+    assert upsert(a) == expected  # an older release fills a gap but replaces nothing
+    assert upsert(a + b) == expected  # re-applying merged files changes nothing
