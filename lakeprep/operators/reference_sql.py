@@ -314,6 +314,20 @@ SELECT m.file_name, m.dataset,
 FROM m LEFT JOIN e ON e.file_name = m.file_name
 """
 
+# Cleaned rows of the files staging lands, under the folder each is staged to.
+CLEAN_STAGED_FILES_SQL = _CLEAN_ROWS + """,
+m AS (
+  SELECT file_name, regexp_replace(arg_min(dataset, (listed_at, entry_id)), '/$', '') AS dataset
+  FROM file_manifest GROUP BY file_name
+),
+staged AS (
+  SELECT file_name, dataset FROM m
+  WHERE NOT (dataset = '' OR starts_with(dataset, '/') OR list_contains(string_split(dataset, '/'), '..'))
+)
+SELECT s.dataset, c.file_name, c.line_no, c.country_name, c.country_code, c.year, c.value
+FROM clean c JOIN staged s ON s.file_name = c.file_name
+"""
+
 ADDRESS_SITE_PAGES_SQL = """
 SELECT doc_id, CASE WHEN file_name IS NOT NULL THEN folder || file_name END AS key,
        coalesce(content_type, 'text/html') AS content_type,

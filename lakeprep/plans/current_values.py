@@ -80,13 +80,27 @@ def latest_values_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.latest_values_wide(current_values(spark, tables_dir))
 
 
+# The lake's indicator datasets in their standard column order: population
+# first, then GDP, then the other indicators as the exports list them.
+STANDARD_DATASETS = (
+    "population_data", "gdp_data", "gdp_per_capita_data", "population_growth_data", "urban_population_data",
+    "female_population_data", "life_expectancy_data", "birth_rate_data", "death_rate_data", "inflation_data",
+    "exports_data", "imports_data", "unemployment_data", "co2_data", "forest_area_data", "land_area_data",
+    "electricity_access_data", "internet_use_data", "literacy_data", "gni_per_capita_data",
+)
+
+
 def indicator_datasets(spark: SparkSession, tables_dir: str) -> list[str]:
-    """Dataset names of the indicator metadata, in its order (a small list)."""
-    meta = read_table(spark, tables_dir, "indicator_meta").select("dataset")
-    names = [r["dataset"] for r in meta.limit(MAX_DATASETS + 1).collect()]
+    """Dataset names of the indicator metadata (a small list), in a stable order.
+
+    The standard datasets come first in their standard order, then any other
+    dataset in name order, so the columns never depend on the table's row order.
+    """
+    meta = read_table(spark, tables_dir, "indicator_meta").select("dataset").distinct()
+    names = {r["dataset"] for r in meta.limit(MAX_DATASETS + 1).collect()}
     if len(names) > MAX_DATASETS:
         raise ValueError("too many indicator datasets for one column each")
-    return list(dict.fromkeys(names))
+    return [d for d in STANDARD_DATASETS if d in names] + sorted(names.difference(STANDARD_DATASETS))
 
 
 def country_year_panel(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -66,6 +66,20 @@ def stage_exports(spark: SparkSession, tables_dir: str, lake: str | None = None)
     return stage(spark, read_table(spark, tables_dir, "file_manifest"), export_lines(spark, tables_dir), _root(spark, lake))
 
 
+def clean_staged_files(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:
+    """Stage the listed export files, then clean the files the lake holds.
+
+    This is the lake's read path for raw files: each staged file under
+    ``<lake>/datasets/<dataset>/`` is read back from storage, its preamble
+    and header recovered from the bytes, and its body cleaned to long rows
+    as delivered lines are.  dataset is the folder the file was staged to.
+    """
+    root = _root(spark, lake)
+    stage(spark, read_table(spark, tables_dir, "file_manifest"), export_lines(spark, tables_dir), root)
+    rows, _ = reshape.clean_exports(read_export_lines(spark, f"{root}/datasets"))
+    return rows.select(*reshape.CLEAN_COLUMNS)
+
+
 # -- schema and catalog --------------------------------------------------------
 
 def infer_export_schema(spark: SparkSession, tables_dir: str) -> DataFrame:

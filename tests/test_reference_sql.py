@@ -1,4 +1,4 @@
-"""Every query with a statement in reference SQL returns the same rows at sf0.01."""
+"""Every query with a statement in reference SQL returns the same rows as it."""
 
 from __future__ import annotations
 
@@ -39,6 +39,7 @@ CASES = [
     (current_values.indicator_correlation, R.INDICATOR_CORRELATION_SQL),
     (checks.dataset_releases, R.DATASET_RELEASES_SQL),
     (lake.stage_exports, R.STAGE_EXPORTS_SQL),
+    (lake.clean_staged_files, R.CLEAN_STAGED_FILES_SQL),
     (lake.infer_export_schema, R.INFER_EXPORT_SCHEMA_SQL),
     (lake.catalog_datasets, R.CATALOG_DATASETS_SQL),
     (lake.preview_cataloged_table, R.PREVIEW_CATALOGED_TABLE_SQL),
@@ -49,18 +50,14 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, job, sql):
-    folder = tables_dir("sf0.01")
+def test_matches_reference_sql(spark, job, sql, tables):
+    """sf0.01, and the small copy with nulls, repeated rows and repeated keys."""
+    folder = tables_dir(tables)
     assert_same_rows(job(spark, folder), sql, folder, rel=1e-7)
 
 
-def test_odd_tables_clean_and_latest(spark):
-    folder = tables_dir("odd")
-    assert_same_rows(cleaning.clean_indicator_exports(spark, folder), R.CLEAN_INDICATOR_EXPORTS_SQL, folder)
-    assert_same_rows(current_values.latest_indicator_values(spark, folder), R.LATEST_INDICATOR_VALUES_SQL, folder)
-
-
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_approx_distinct_within_five_percent(spark, scale):
     folder = tables_dir(scale)
