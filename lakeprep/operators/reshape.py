@@ -106,13 +106,17 @@ def clean_wide(
     return long.withColumn("year", F.col("year").cast("int")).withColumn(value_name, value).withColumnsRenamed(renames)
 
 
-def clean_exports(lines: DataFrame, start: int = DEFAULT_START, stop: int = DEFAULT_STOP) -> tuple[DataFrame, DataFrame]:
+def clean_exports(
+    lines: DataFrame, start: int = DEFAULT_START, stop: int = DEFAULT_STOP, files: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Clean every export file stored in ``lines``.
 
     Returns ``(rows, rejected)``.  ``rows`` has the seven public columns plus
     ``release_date`` and ``first_received_at`` of the row's file, which the
     release-merging operators order by.  ``rejected`` lists each file whose
-    header lacks a year of the range, with the reason.
+    header lacks a year of the range, with the reason.  ``files`` may pass
+    in ``export_files(lines)`` already computed (say, persisted), so that
+    writing both outputs computes the per-file facts once.
 
     Each file's header positions of the years are one array column, so a
     filter on it stays a single expression when pushed down.  Body lines
@@ -122,7 +126,7 @@ def clean_exports(lines: DataFrame, start: int = DEFAULT_START, stop: int = DEFA
     if stop <= start:
         raise ValueError("stop must be greater than start")
     years = list(range(start, stop))
-    files = export_files(lines)
+    files = export_files(lines) if files is None else files
     labels = F.array(*[F.lit(str(y)) for y in years])
     positions = F.transform(labels, lambda y: F.coalesce(F.array_position(F.col("header_fields"), y), F.lit(0)).cast("int"))
     files_p = files.select("file_name", "dataset", "received_at", "release_date", "header", positions.alias("_pos"))

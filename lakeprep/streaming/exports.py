@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from lakeprep.operators import releases, reshape
 from lakeprep.sinks.versioned import _fs, read_text_file, write_text_file
+from lakeprep.sources.exports import export_files
 
 LINE_SCHEMA = "line_id bigint, dataset string, file_name string, line_no int, text string, received_at timestamp_ntz"
 LINE_COLUMNS = ("line_id", "dataset", "file_name", "line_no", "text", "received_at")
@@ -82,7 +83,8 @@ class CompletedFiles:
                 else:
                     complete = lines.where(F.col("received_at") < F.lit(watermark))
                     waiting = lines.where(F.col("received_at") >= F.lit(watermark))
-            fresh = complete.join(F.broadcast(done) if self._small(done) else done, "file_name", "left_anti")
+            # Adaptive execution broadcasts the done list while it is small.
+            fresh = complete.join(done, "file_name", "left_anti")
             fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
             extra = self.on_files(fresh, folder, history)
             done.unionByName(fresh.select("file_name").distinct()).distinct().write.parquet(f"{folder}/done")
@@ -94,10 +96,6 @@ class CompletedFiles:
                   "held": f"{folder}/held", "done": f"{folder}/done", **extra}
         write_text_file(spark, f"{self.root}/commits/{seq:012d}.json", json.dumps(record))
 
-    @staticmethod
-    def _small(done: DataFrame, max_rows: int = 1_000_000) -> bool:
-        return done.limit(max_rows + 1).count() <= max_rows
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.process(batch, batch_id)
 
@@ -143,9 +141,14 @@ def parquet_line_stream(spark: SparkSession, source_dir: str, files_per_batch: i
 # -- cleaning as files complete -------------------------------------------------
 
 def _write_clean(lines: DataFrame, folder: str, history: list) -> dict:
-    rows, rejected = reshape.clean_exports(lines)
-    rows.select(*reshape.CLEAN_COLUMNS).write.parquet(f"{folder}/rows")
-    rejected.write.parquet(f"{folder}/rejected")
+    # Both outputs need the batch's per-file facts; compute them once.
+    files = export_files(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows, rejected = reshape.clean_exports(lines, files=files)
+        rows.select(*reshape.CLEAN_COLUMNS).write.parquet(f"{folder}/rows")
+        rejected.write.parquet(f"{folder}/rejected")
+    finally:
+        files.unpersist()
     return {"rows": f"{folder}/rows", "rejected": f"{folder}/rejected"}
 
 
