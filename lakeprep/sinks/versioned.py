@@ -18,7 +18,8 @@ from pyspark.sql import SparkSession
 COMMIT_MARKER = "_COMMITTED"
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
+    """The cluster's Hadoop file system for ``path``, and the path as a Hadoop Path."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     conf = spark._jsparkSession.sessionState().newHadoopConf()
@@ -26,13 +27,13 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
+    fs, hpath = hadoop_fs(spark, path)
     return bool(fs.exists(hpath))
 
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file through the cluster's file system."""
-    fs, hpath = _fs(spark, path)
+    fs, hpath = hadoop_fs(spark, path)
     stream = fs.create(hpath, True)
     try:
         stream.write(bytearray(text.encode("utf-8")))
@@ -41,7 +42,7 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text_file(spark: SparkSession, path: str) -> str | None:
-    fs, hpath = _fs(spark, path)
+    fs, hpath = hadoop_fs(spark, path)
     if not fs.exists(hpath):
         return None
     jvm = spark.sparkContext._jvm
@@ -63,7 +64,7 @@ def mark_committed(spark: SparkSession, version_path: str) -> None:
 
 def current_version(spark: SparkSession, root: str) -> str | None:
     """The newest committed version folder under ``root``, or None."""
-    fs, hpath = _fs(spark, root)
+    fs, hpath = hadoop_fs(spark, root)
     if not fs.exists(hpath):
         return None
     names = sorted(

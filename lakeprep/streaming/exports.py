@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep.operators import releases, reshape
-from lakeprep.sinks.versioned import _fs, read_text_file, write_text_file
+from lakeprep.sinks.versioned import hadoop_fs, read_text_file, write_text_file
 from lakeprep.sources.exports import export_files
 
 LINE_SCHEMA = "line_id bigint, dataset string, file_name string, line_no int, text string, received_at timestamp_ntz"
@@ -36,7 +36,7 @@ LINE_COLUMNS = ("line_id", "dataset", "file_name", "line_no", "text", "received_
 
 def commits(spark: SparkSession, state_root: str) -> list[dict]:
     """Commit records of ``state_root``, oldest first."""
-    fs, path = _fs(spark, f"{state_root}/commits")
+    fs, path = hadoop_fs(spark, f"{state_root}/commits")
     if not fs.exists(path):
         return []
     names = sorted(s.getPath().getName() for s in fs.listStatus(path) if s.getPath().getName().endswith(".json"))
