@@ -14,6 +14,12 @@ everything into a fresh folder and then a commit record naming it; a batch
 replayed after a crash finds its record and does nothing, and a batch that
 crashed before its record is simply redone in a new folder.  Together with
 the stream's own checkpoint this neither loses nor repeats rows.
+
+Each commit record carries the whole current state as folder lists (held
+lines, done file names, current values), so a batch reads only the newest
+record.  Growing state is stored as per-batch deltas and folded into one
+snapshot once the list reaches ``COMPACT_EVERY`` folders, so a batch writes
+what it adds, not everything seen so far.
 """
 
 from __future__ import annotations
@@ -34,25 +40,55 @@ LINE_SCHEMA = "line_id bigint, dataset string, file_name string, line_no int, te
 LINE_COLUMNS = ("line_id", "dataset", "file_name", "line_no", "text", "received_at")
 
 
-def commits(spark: SparkSession, state_root: str) -> list[dict]:
-    """Commit records of ``state_root``, oldest first."""
+COMPACT_EVERY = 16
+
+
+def _commit_names(spark: SparkSession, state_root: str) -> list[str]:
     fs, path = hadoop_fs(spark, f"{state_root}/commits")
     if not fs.exists(path):
         return []
-    names = sorted(s.getPath().getName() for s in fs.listStatus(path) if s.getPath().getName().endswith(".json"))
-    return [json.loads(read_text_file(spark, f"{state_root}/commits/{n}")) for n in names]
+    return sorted(s.getPath().getName() for s in fs.listStatus(path) if s.getPath().getName().endswith(".json"))
+
+
+def commits(spark: SparkSession, state_root: str) -> list[dict]:
+    """Commit records of ``state_root``, oldest first."""
+    return [json.loads(read_text_file(spark, f"{state_root}/commits/{n}")) for n in _commit_names(spark, state_root)]
+
+
+def last_commit(spark: SparkSession, state_root: str) -> dict | None:
+    """The newest commit record of ``state_root``, or None."""
+    names = _commit_names(spark, state_root)
+    return json.loads(read_text_file(spark, f"{state_root}/commits/{names[-1]}")) if names else None
+
+
+def add_folder(
+    spark: SparkSession, paths: list[str], delta: DataFrame, folder: str, fold: Callable[[DataFrame], DataFrame]
+) -> list[str]:
+    """Store ``delta`` in ``folder`` and return the state's new folder list.
+
+    The state is the union of the folders in ``paths``.  While the list is
+    short the delta is written alone and appended; once it would reach
+    ``COMPACT_EVERY`` folders, ``fold`` of the whole state is written as one
+    snapshot instead.  ``fold`` must be idempotent, so the state means the
+    same either way.
+    """
+    if paths and len(paths) + 1 >= COMPACT_EVERY:
+        fold(spark.read.parquet(*paths).unionByName(delta)).write.parquet(folder)
+        return [folder]
+    delta.write.parquet(folder)
+    return [*paths, folder]
 
 
 class CompletedFiles:
     """``foreachBatch`` handler that hands each completed file to ``on_files``.
 
-    ``on_files(lines, folder, history)`` receives the lines of newly
-    completed deliveries (read back from storage), a fresh folder to write
-    into and the earlier commit records; it returns entries to store in
-    this batch's commit record.
+    ``on_files(lines, folder, last)`` receives the lines of newly completed
+    deliveries (read back from storage), a fresh folder to write into and
+    the newest earlier commit record (None at first); it returns entries to
+    store in this batch's commit record.
     """
 
-    def __init__(self, spark: SparkSession, state_root: str, on_files: Callable[[DataFrame, str, list], dict]):
+    def __init__(self, spark: SparkSession, state_root: str, on_files: Callable[[DataFrame, str, dict | None], dict]):
         self.spark = spark
         self.root = state_root.rstrip("/")
         self.on_files = on_files
@@ -62,14 +98,15 @@ class CompletedFiles:
 
     def process(self, batch: DataFrame, batch_id: int | None, final: bool = False) -> None:
         spark = self.spark
-        history = commits(spark, self.root)
-        if batch_id is not None and any(c.get("stream_batch") == batch_id for c in history):
-            return
-        last = history[-1] if history else None
-        seq = len(history)
+        last = last_commit(spark, self.root)
+        seen = last.get("last_stream_batch") if last else None
+        if batch_id is not None and seen is not None and batch_id <= seen:
+            return  # a replayed batch that was committed before a crash
+        seq = last["seq"] + 1 if last else 0
         folder = f"{self.root}/batches/{seq:012d}-{uuid.uuid4().hex[:8]}"
         held = spark.read.parquet(last["held"]) if last else self._empty_lines()
-        done = spark.read.parquet(last["done"]) if last else spark.createDataFrame([], "file_name string")
+        done_paths = last["done"] if last else []
+        done = spark.read.parquet(*done_paths) if done_paths else spark.createDataFrame([], "file_name string")
         # Cached for the batch: its lineage (the batch's source files and the
         # committed held lines) stays readable, so lost blocks are recomputed.
         lines = batch.select(*LINE_COLUMNS).unionByName(held).persist(StorageLevel.MEMORY_AND_DISK)
@@ -86,14 +123,15 @@ class CompletedFiles:
             # Adaptive execution broadcasts the done list while it is small.
             fresh = complete.join(done, "file_name", "left_anti")
             fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
-            extra = self.on_files(fresh, folder, history)
-            done.unionByName(fresh.select("file_name").distinct()).distinct().write.parquet(f"{folder}/done")
+            extra = self.on_files(fresh, folder, last)
+            new_done = fresh.select("file_name").distinct()
+            done_paths = add_folder(spark, done_paths, new_done, f"{folder}/done", lambda d: d.distinct())
             waiting.write.parquet(f"{folder}/held")
             fresh.unpersist()
         finally:
             lines.unpersist()
-        record = {"seq": seq, "stream_batch": batch_id, "final": final, "folder": folder,
-                  "held": f"{folder}/held", "done": f"{folder}/done", **extra}
+        record = {"seq": seq, "stream_batch": batch_id, "last_stream_batch": seen if batch_id is None else batch_id,
+                  "final": final, "folder": folder, "held": f"{folder}/held", "done": done_paths, **extra}
         write_text_file(spark, f"{self.root}/commits/{seq:012d}.json", json.dumps(record))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -140,7 +178,7 @@ def parquet_line_stream(spark: SparkSession, source_dir: str, files_per_batch: i
 
 # -- cleaning as files complete -------------------------------------------------
 
-def _write_clean(lines: DataFrame, folder: str, history: list) -> dict:
+def _write_clean(lines: DataFrame, folder: str, last: dict | None) -> dict:
     # Both outputs need the batch's per-file facts; compute them once.
     files = export_files(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -173,32 +211,12 @@ def stream_clean(spark: SparkSession, lines_stream: DataFrame, state_root: str,
 
 # -- current values as files complete --------------------------------------------
 
-COMPACT_EVERY = 16
-
-
-def _merge_state(spark: SparkSession, history: list) -> DataFrame | None:
-    """Newest snapshot merged with the deltas committed after it."""
-    start, paths = 0, []
-    for i, c in enumerate(history):
-        if "snapshot" in c:
-            start, paths = i, [c["snapshot"]]
-    paths += [c["delta"] for c in history[start:] if "delta" in c and "snapshot" not in c]
-    if not paths:
-        return None
-    return spark.read.parquet(*paths)
-
-
-def _upsert(lines: DataFrame, folder: str, history: list) -> dict:
+def _upsert(lines: DataFrame, folder: str, last: dict | None) -> dict:
     spark = lines.sparkSession
     rows, _ = reshape.clean_exports(lines)
     delta = releases.merge_candidates(rows.where(F.col("value").isNotNull()))
-    if (len(history) + 1) % COMPACT_EVERY == 0:
-        previous = _merge_state(spark, history)
-        merged = releases.merge_candidates(delta if previous is None else previous.unionByName(delta))
-        merged.write.parquet(f"{folder}/snapshot")
-        return {"snapshot": f"{folder}/snapshot"}
-    delta.write.parquet(f"{folder}/delta")
-    return {"delta": f"{folder}/delta"}
+    paths = last.get("state", []) if last else []
+    return {"state": add_folder(spark, paths, delta, f"{folder}/state", releases.merge_candidates)}
 
 
 def latest_handler(spark: SparkSession, state_root: str) -> CompletedFiles:
@@ -207,11 +225,12 @@ def latest_handler(spark: SparkSession, state_root: str) -> CompletedFiles:
 
 def current_values(spark: SparkSession, state_root: str) -> DataFrame:
     """The current-values table: one row per dataset, country and year."""
-    state = _merge_state(spark, commits(spark, state_root))
-    if state is None:
+    last = last_commit(spark, state_root)
+    paths = last.get("state", []) if last else []
+    if not paths:
         return spark.createDataFrame([], "dataset string, country_code string, year int, value double, "
                                          "country_name string, file_name string")
-    return releases.merge_candidates(state).select(*releases.LATEST_COLUMNS)
+    return releases.merge_candidates(spark.read.parquet(*paths)).select(*releases.LATEST_COLUMNS)
 
 
 def stream_latest(spark: SparkSession, lines_stream: DataFrame, state_root: str, flush: bool = True) -> DataFrame:

@@ -73,3 +73,17 @@ def test_stream_latest_keeps_newer_release(spark, scratch_dir):
     assert _sorted(got) == _sorted(releases.latest_values(clean))
     values = {(r["country_code"], r["year"]): r["value"] for r in got.where("dataset = 'population_data'").collect()}
     assert values[("AAA", 2010)] == 5.0 and values[("CCC", 2011)] == 3.0
+
+
+def test_stream_state_compacts_without_changing_results(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(streaming, "COMPACT_EVERY", 2)
+    rows = _arrivals()
+    source = f"{scratch_dir}/in"
+    _write_arrivals(spark, rows, source, 6)
+    clean, _ = reshape.clean_exports(_lines(spark, rows), 2010, 2025)
+    latest = streaming.stream_latest(spark, streaming.parquet_line_stream(spark, source), f"{scratch_dir}/latest")
+    assert _sorted(latest) == _sorted(releases.latest_values(clean))
+    cleaned = streaming.stream_clean(spark, streaming.parquet_line_stream(spark, source), f"{scratch_dir}/clean")
+    assert _sorted(cleaned) == _sorted(clean.select(*reshape.CLEAN_COLUMNS))
+    last = streaming.last_commit(spark, f"{scratch_dir}/latest")
+    assert len(last["state"]) == 1 and len(last["done"]) == 1
