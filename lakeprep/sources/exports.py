@@ -121,8 +121,11 @@ def classified_lines(lines: DataFrame, files: DataFrame, file_columns: Iterable[
     # Parse on the lines side, before the join, so that the join condition
     # the optimizer builds from a filter on ``reason`` reads columns instead
     # of repeating the parsing expressions.
-    raw = spread(lines.where(F.col("line_no") > HEADER_LINE).select("file_name", "received_at", "dataset", "line_no", "text"))
-    after_header = raw.withColumn("line", strip_line(F.col("text"))).withColumn("_code", second_field_raw(F.col("line")))
+    ids = ["file_name", "received_at", "dataset", "line_no", "text"]
+    raw = spread(lines.where(F.col("line_no") > HEADER_LINE).select(*ids))
+    # Two projections, so the stripped line is computed once and reused.
+    stripped = raw.select(*ids, strip_line(F.col("text")).alias("line"))
+    after_header = stripped.select("*", second_field_raw(F.col("line")).alias("_code"))
     # A sort-merge join on the file key: the per-file side grows with the
     # number of files, so it is never broadcast, and the lines are never
     # chosen as the side to broadcast either.
@@ -132,7 +135,7 @@ def classified_lines(lines: DataFrame, files: DataFrame, file_columns: Iterable[
         .when(F.col("line").eqNullSafe(F.col("header")), F.lit("repeated_header"))
         .when(is_blank(unquote(F.col("_code"))), F.lit("no_country_code"))
     )
-    return joined.withColumn("reason", reason).drop("_code")
+    return joined.select(*[c for c in joined.columns if c != "_code"], reason.alias("reason"))
 
 
 def body_lines(lines: DataFrame, files: DataFrame, file_columns: Iterable[str] = ()) -> DataFrame:
@@ -142,8 +145,7 @@ def body_lines(lines: DataFrame, files: DataFrame, file_columns: Iterable[str] =
     country_name, country_code, plus ``file_columns``.
     """
     classified = classified_lines(lines, files, file_columns)
-    body = classified.where(F.col("reason").isNull()).drop("reason", "header", "text")
-    parsed = body.withColumn("fields", split_fields(F.col("line")))
-    return parsed.withColumn("country_name", field(F.col("fields"), 1)).withColumn(
-        "country_code", field(F.col("fields"), 2)
-    )
+    kept = [c for c in classified.columns if c not in ("reason", "header", "text")]
+    parsed = classified.where(F.col("reason").isNull()).select(*kept, split_fields(F.col("line")).alias("fields"))
+    fields = F.col("fields")
+    return parsed.select("*", field(fields, 1).alias("country_name"), field(fields, 2).alias("country_code"))
