@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeprep.operators import checks
-from lakeprep.session import lake_root
+from lakeprep.session import source_lake
 from lakeprep.sinks.versioned import write_versioned
 from lakeprep.sources.tables import export_lines, read_table
 
@@ -23,13 +23,14 @@ def _side_table(spark: SparkSession, df: DataFrame, out: str) -> DataFrame:
 def stray_export_lines(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Quarantine non-country lines after each header into a side table."""
     stray = checks.stray_lines(export_lines(spark, tables_dir))
-    return _side_table(spark, stray, out or f"{lake_root(spark)}/quarantine/stray_lines")
+    return _side_table(spark, stray, out or f"{source_lake(spark, tables_dir)}/quarantine/stray_lines")
 
 
 def unknown_country_lines(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Set aside body lines with a country code that is not known."""
     unknown = checks.unknown_country_lines(export_lines(spark, tables_dir), read_table(spark, tables_dir, "country_meta"))
-    return _side_table(spark, unknown, out or f"{lake_root(spark)}/quarantine/unknown_country_lines")
+    target = out or f"{source_lake(spark, tables_dir)}/quarantine/unknown_country_lines"
+    return _side_table(spark, unknown, target)
 
 
 def repeated_body_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

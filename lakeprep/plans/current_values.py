@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeprep.operators import analysis, releases, reshape
-from lakeprep.session import lake_root
+from lakeprep.session import source_lake
 from lakeprep.sources.tables import export_lines, read_table
 
 MAX_DATASETS = 10_000
@@ -23,7 +23,7 @@ def latest_indicator_values(spark: SparkSession, tables_dir: str, table: str | N
     rerun over files it has already merged leaves it unchanged.
     """
     rows, _ = reshape.clean_exports(export_lines(spark, tables_dir))
-    version = releases.upsert_current_values(spark, rows, table or f"{lake_root(spark)}/current_values")
+    version = releases.upsert_current_values(spark, rows, table or f"{source_lake(spark, tables_dir)}/current_values")
     return releases.read_current_values(spark, version)
 
 

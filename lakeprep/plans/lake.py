@@ -14,7 +14,7 @@ from lakeprep.operators import checks, pages, reshape, saved_queries, staging
 from lakeprep.plans import catalog as catalog_jobs
 from lakeprep.plans import cleaning
 from lakeprep.plans import queries as query_jobs
-from lakeprep.session import lake_root
+from lakeprep.session import source_lake
 from lakeprep.sinks.jdbc import EMBEDDED_URL, load_jdbc, read_jdbc
 from lakeprep.sinks.objects import write_line_files, write_objects
 from lakeprep.sinks.versioned import read_text_file, write_text_file, write_versioned
@@ -26,8 +26,8 @@ PREVIEW_DATASET = "population_data"
 DATABASE_TABLE = "indicator_values"
 
 
-def _root(spark: SparkSession, lake: str | None) -> str:
-    return (lake or lake_root(spark)).rstrip("/")
+def _root(spark: SparkSession, lake: str | None, tables_dir: str) -> str:
+    return (lake or source_lake(spark, tables_dir)).rstrip("/")
 
 
 # -- staging -----------------------------------------------------------------
@@ -63,7 +63,8 @@ def stage_files(spark: SparkSession, manifest: DataFrame, source: str, lake: str
 
 def stage_exports(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:
     """Land every listed export file in its dataset folder; report each file."""
-    return stage(spark, read_table(spark, tables_dir, "file_manifest"), export_lines(spark, tables_dir), _root(spark, lake))
+    manifest = read_table(spark, tables_dir, "file_manifest")
+    return stage(spark, manifest, export_lines(spark, tables_dir), _root(spark, lake, tables_dir))
 
 
 def clean_staged_files(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:
@@ -74,7 +75,7 @@ def clean_staged_files(spark: SparkSession, tables_dir: str, lake: str | None =
     and header recovered from the bytes, and its body cleaned to long rows
     as delivered lines are.  dataset is the folder the file was staged to.
     """
-    root = _root(spark, lake)
+    root = _root(spark, lake, tables_dir)
     stage(spark, read_table(spark, tables_dir, "file_manifest"), export_lines(spark, tables_dir), root)
     rows, _ = reshape.clean_exports(read_export_lines(spark, f"{root}/datasets"))
     return rows.select(*reshape.CLEAN_COLUMNS)
@@ -93,7 +94,7 @@ def catalog(spark: SparkSession, clean_rows: DataFrame, manifest: DataFrame, lak
 def catalog_datasets(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:
     """Create the indicator database and one table per dataset."""
     rows, _ = reshape.clean_exports(export_lines(spark, tables_dir))
-    report = catalog(spark, rows, read_table(spark, tables_dir, "file_manifest"), _root(spark, lake))
+    report = catalog(spark, rows, read_table(spark, tables_dir, "file_manifest"), _root(spark, lake, tables_dir))
     return report.select("table_name", "dataset", "row_count", "n_columns")
 
 
@@ -105,7 +106,7 @@ def preview_table_name(report: DataFrame, dataset: str = PREVIEW_DATASET) -> str
 def preview_cataloged_table(spark: SparkSession, tables_dir: str, n: int = 10, lake: str | None = None) -> DataFrame:
     """First ``n`` rows of the population table in a fixed order."""
     rows, _ = reshape.clean_exports(export_lines(spark, tables_dir))
-    report = catalog(spark, rows, read_table(spark, tables_dir, "file_manifest"), _root(spark, lake))
+    report = catalog(spark, rows, read_table(spark, tables_dir, "file_manifest"), _root(spark, lake, tables_dir))
     table = preview_table_name(report)
     if table is None:
         return spark.createDataFrame([], "country_name string, country_code string, year int, value double")
@@ -120,7 +121,7 @@ def dedupe_saved_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_saved_queries(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:
     """Catalog the datasets, then run every saved query and store its result."""
-    root = _root(spark, lake)
+    root = _root(spark, lake, tables_dir)
     rows, _ = reshape.clean_exports(export_lines(spark, tables_dir))
     catalog(spark, rows, read_table(spark, tables_dir, "file_manifest"), root)
     report = query_jobs.run_saved_queries(spark, read_table(spark, tables_dir, "saved_queries"), f"{root}/results")
@@ -168,7 +169,7 @@ def publish(spark: SparkSession, site_pages: DataFrame, store: str, reports: str
 
 def publish_site_pages(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Write each page's newest version to its key; report every page row."""
-    root = _root(spark, None)
+    root = _root(spark, None, tables_dir)
     return publish(spark, read_table(spark, tables_dir, "site_pages"), store or f"{root}/site", f"{root}/_reports/publish")
 
 
@@ -185,7 +186,7 @@ def lake_refresh(spark: SparkSession, tables_dir: str, lake: str | None = None,
     steps and reuses their outputs, and an interrupted step is simply run
     again, so a resumed run ends in the same state as an uninterrupted one.
     """
-    root = _root(spark, lake)
+    root = _root(spark, lake, tables_dir)
     marks = f"{root}/_refresh/{run_id}"
     lines = export_lines(spark, tables_dir)
     manifest = read_table(spark, tables_dir, "file_manifest")

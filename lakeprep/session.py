@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+import re
+
 from pyspark.sql import SparkSession
 
 LAKE_DIR_CONF = "spark.lakeprep.lakeDir"
@@ -53,3 +56,17 @@ def lake_root(spark: SparkSession) -> str:
     if base:
         return base.rstrip("/") + "/lakeprep-lake"
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/lakeprep-lake"
+
+
+def source_lake(spark: SparkSession, tables_dir: str) -> str:
+    """The lake folder of one input source: lake root plus a stable source id.
+
+    Jobs fed from different input folders keep their state apart (staged
+    files, the current-values table, cleaned outputs), so one source never
+    merges into another's.  The id is the folder's last name and a short
+    hash of its full path.
+    """
+    source = tables_dir.rstrip("/")
+    name = re.sub(r"[^A-Za-z0-9_.-]", "_", source.rsplit("/", 1)[-1]) or "source"
+    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:10]
+    return f"{lake_root(spark)}/source={name}-{digest}"
