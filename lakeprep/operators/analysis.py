@@ -183,10 +183,13 @@ def indicator_forecast(latest: DataFrame, window_years: int = 10) -> DataFrame:
     past its latest year.  With one year only, the forecast repeats it.
     """
     key = ["dataset", "country_code"]
-    last = latest.groupBy(*key).agg(F.max(F.struct("year", "value")).alias("_last"))
-    recent = latest.join(last, key).where(F.col("year") > F.col("_last")["year"] - window_years)
+    # A window over one dataset and country (at most one row per year) finds
+    # its latest year; the fit then groups on the same key, so the current
+    # values are computed once and shuffled once.
+    last_year = F.max("year").over(Window.partitionBy(*key))
+    recent = latest.withColumn("_last_year", last_year).where(F.col("year") > F.col("_last_year") - window_years)
     fit = recent.groupBy(*key).agg(
-        F.first(F.col("_last")).alias("_last"),
+        F.max(F.struct("year", "value")).alias("_last"),
         F.regr_slope("value", "year").alias("slope"),
         F.regr_intercept("value", "year").alias("intercept"),
         F.count(F.lit(1)).alias("n_years"),
