@@ -115,23 +115,26 @@ def clean_exports(
     ``release_date`` and ``first_received_at`` of the row's file, which the
     release-merging operators order by.  ``rejected`` lists each file whose
     header lacks a year of the range, with the reason.  ``files`` may pass
-    in ``export_files(lines)`` already computed (say, persisted), so that
-    writing both outputs computes the per-file facts once.
-
-    Each file's header positions of the years are one array column, so a
-    filter on it stays a single expression when pushed down.  Body lines
-    take their year cells by position and one ``unpivot`` (an Expand, no
-    shuffle) makes the long rows.
+    in ``export_files(lines)`` already computed (say, persisted); it is
+    used for the rejected list, while the rows take their file's facts
+    through the window in ``body_lines``.
+
+    Each file's header positions of the years are one array column,
+    computed once per file on its header line.  Body lines take their year
+    cells by position and one ``unpivot`` (an Expand, no shuffle) makes the
+    long rows.
     """
     if stop <= start:
         raise ValueError("stop must be greater than start")
     years = list(range(start, stop))
     files = export_files(lines) if files is None else files
     labels = F.array(*[F.lit(str(y)) for y in years])
-    positions = F.transform(labels, lambda y: F.coalesce(F.array_position(F.col("header_fields"), y), F.lit(0)).cast("int"))
-    files_p = files.select("file_name", "dataset", "received_at", "release_date", "header", positions.alias("_pos"))
+
+    def positions(header_fields):
+        return F.transform(labels, lambda y: F.coalesce(F.array_position(header_fields, y), F.lit(0)).cast("int"))
+
+    files_p = files.select("file_name", "dataset", "header", positions(F.col("header_fields")).alias("_pos"))
     complete = F.coalesce(F.array_min("_pos") > 0, F.lit(False))
-    accepted = files_p.where(complete)
     missing = F.array_join(
         F.filter(F.arrays_zip(labels.alias("y"), F.col("_pos").alias("p")), lambda s: s["p"] == 0)["y"], ","
     )
@@ -142,7 +145,7 @@ def clean_exports(
         .otherwise(F.concat(F.lit("header lacks years "), missing))
         .alias("reason"),
     )
-    body = body_lines(lines, accepted, ["release_date", "_pos"])
+    body = body_lines(lines, {"_pos": positions}).where(complete)
     wide = body.select(
         "dataset",
         "file_name",
@@ -171,8 +174,7 @@ def clean_exports(
 
 def unpivot_all_years(lines: DataFrame) -> DataFrame:
     """One row per body line and year column of its file, no range, no rejection."""
-    files = export_files(lines).withColumn("year_cols", all_year_columns(F.col("header_fields")))
-    body = body_lines(lines, files, ["year_cols"])
+    body = body_lines(lines, {"year_cols": all_year_columns})
     cells = F.transform(
         F.col("year_cols"),
         lambda s: F.struct(s["year"].alias("year"), field(F.col("fields"), s["pos"]).alias("cell")),

@@ -6,19 +6,19 @@ file delivered more than once is read from its earliest delivery.  Lines 1-4
 are a preamble (line 3 carries the release date), line 5 is the header and
 the later lines are the body.
 
-Everything here is a DataFrame plan.  Per-file facts come from aggregations
-(partial aggregation runs map-side, so a file with very many lines never
-lands whole in one task) and reach the lines through one sort-merge join on
-the file key.  The per-file side is about 1/250 of the lines and grows with
-them, so it is not broadcast; a file holds at most a few hundred lines, so
-no join key is hot.
+Everything here is a DataFrame plan.  Lines reach their file's facts
+(earliest delivery, release date, header) through one window over the file
+name, so the lines are read once and shuffled once by file; a file holds at
+most a few hundred lines per delivery, so no window group is hot.  The
+per-file table (``export_files``) comes from grouped aggregations with
+map-side partial aggregation, for the reports that are one row per file.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeprep.functions.fields import (
@@ -91,60 +91,71 @@ def all_year_columns(header_fields: Column) -> Column:
     return F.transform(years, lambda s: F.struct(s["pos"].alias("pos"), s["label"].cast("int").alias("year")))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Deal rows over all cores when the scan is narrower than the cluster.
-
-    A table stored as a few large row groups is read by a few tasks, and the
-    line parsing that follows the scan would run in those tasks alone.  When
-    the scan has fewer partitions than the cluster has cores, the rows are
-    dealt round-robin to one partition per core first.  A scan of a large
-    table has more splits than cores already and is left as it is, so no
-    shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+FileFacts = Mapping[str, Callable[[Column], Column]]
 
 
-def classified_lines(lines: DataFrame, files: DataFrame, file_columns: Iterable[str] = ()) -> DataFrame:
+def classified_lines(lines: DataFrame, facts: FileFacts | None = None) -> DataFrame:
     """Lines after the header of each file's read delivery, classified.
 
-    Adds ``line`` (text without final carriage return or leading byte-order
-    mark) and ``reason``: null for a body line, else "blank",
-    "repeated_header" or "no_country_code" (first match wins).  Only the
-    second field is parsed here, so a filter on ``reason`` stays cheap when
-    the optimizer pushes it down.  Extra columns of ``files`` named in
-    ``file_columns`` are carried along.
+    Columns: file_name, received_at (the read delivery), dataset, line_no,
+    text, line (text without final carriage return or leading byte-order
+    mark), header, release_date, reason, and one column per entry of
+    ``facts``: a function of the header's fields (array<string>), computed
+    once per file.  reason is null for a body line, else "blank",
+    "repeated_header" or "no_country_code" (first match wins).
+
+    One scan and one shuffle: the lines are clustered by file name and one
+    window over each file finds its earliest delivery and that delivery's
+    preamble and header, which every line then carries.  The preamble and
+    header are parsed only on their own lines.  A window group is one
+    file's lines over its deliveries, a few hundred lines.
     """
-    keep = ["file_name", "received_at", "header", *file_columns]
-    # Parse on the lines side, before the join, so that the join condition
-    # the optimizer builds from a filter on ``reason`` reads columns instead
-    # of repeating the parsing expressions.
+    facts = dict(facts or {})
+    by_file = Window.partitionBy("file_name")
+    line_no = F.col("line_no")
+    stripped = strip_line(F.col("text"))
+    header_fields = split_fields(stripped)
+    header = F.struct(
+        F.col("received_at"),
+        stripped.alias("header"),
+        *[fn(header_fields).alias(name) for name, fn in facts.items()],
+    )
+    release = F.struct(F.col("received_at"), release_date(split_fields(stripped)).alias("release_date"))
     ids = ["file_name", "received_at", "dataset", "line_no", "text"]
-    raw = spread(lines.where(F.col("line_no") > HEADER_LINE).select(*ids))
-    # Two projections, so the stripped line is computed once and reused.
-    stripped = raw.select(*ids, strip_line(F.col("text")).alias("line"))
-    after_header = stripped.select("*", second_field_raw(F.col("line")).alias("_code"))
-    # A sort-merge join on the file key: the per-file side grows with the
-    # number of files, so it is never broadcast, and the lines are never
-    # chosen as the side to broadcast either.
-    joined = after_header.join(files.select(*keep).hint("merge"), ["file_name", "received_at"])
+    annotated = lines.select(*ids).select(
+        *ids,
+        F.min("received_at").over(by_file).alias("_first"),
+        F.min(F.when(line_no == HEADER_LINE, header)).over(by_file).alias("_h"),
+        F.min(F.when(line_no == RELEASE_LINE, release)).over(by_file).alias("_r"),
+    )
+    read = annotated.where((F.col("received_at") == F.col("_first")) & (line_no > HEADER_LINE))
+    # Facts of a later delivery count only if the read delivery lacks the line.
+    own_header = F.col("_h")["received_at"] == F.col("_first")
+    own_release = F.col("_r")["received_at"] == F.col("_first")
+    with_line = read.select(
+        *ids,
+        stripped.alias("line"),
+        F.when(own_header, F.col("_h")["header"]).alias("header"),
+        F.when(own_release, F.col("_r")["release_date"]).alias("release_date"),
+        *[F.when(own_header, F.col("_h")[name]).alias(name) for name in facts],
+    )
+    code = unquote(second_field_raw(F.col("line")))
     reason = (
         F.when(F.col("line") == "", F.lit("blank"))
         .when(F.col("line").eqNullSafe(F.col("header")), F.lit("repeated_header"))
-        .when(is_blank(unquote(F.col("_code"))), F.lit("no_country_code"))
+        .when(is_blank(code), F.lit("no_country_code"))
     )
-    return joined.select(*[c for c in joined.columns if c != "_code"], reason.alias("reason"))
+    return with_line.select("*", reason.alias("reason"))
 
 
-def body_lines(lines: DataFrame, files: DataFrame, file_columns: Iterable[str] = ()) -> DataFrame:
+def body_lines(lines: DataFrame, facts: FileFacts | None = None) -> DataFrame:
     """Country lines of each file's read delivery, with parsed fields.
 
-    Columns: file_name, received_at, dataset, line_no, line, fields,
-    country_name, country_code, plus ``file_columns``.
+    Columns: file_name, received_at, dataset, line_no, line, release_date,
+    fields, country_name, country_code, plus one column per entry of
+    ``facts`` (see ``classified_lines``).
     """
-    classified = classified_lines(lines, files, file_columns)
+    classified = classified_lines(lines, facts)
     kept = [c for c in classified.columns if c not in ("reason", "header", "text")]
     parsed = classified.where(F.col("reason").isNull()).select(*kept, split_fields(F.col("line")).alias("fields"))
     fields = F.col("fields")
