@@ -66,7 +66,7 @@ def test_parse_number(spark):
 
 
 def test_percent_encoding_matches_rfc3986_rule(spark):
-    keys = ["site/a b.html", "site00000/survey-übersicht.html", "x/(1)*~+.html", "../up.html", "a%20b"]
+    keys = ["site/a b.html", "site00000/bericht-übersicht.html", "x/(1)*~+.html", "../up.html", "a%20b"]
     df = spark.createDataFrame([(k,) for k in keys], "k string")
     got = [r[0] for r in df.select(percent_encode_key(F.col("k"))).collect()]
     assert got == [urllib.parse.quote(k, safe="/") for k in keys]
