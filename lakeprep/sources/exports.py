@@ -6,10 +6,10 @@ file delivered more than once is read from its earliest delivery.  Lines 1-4
 are a preamble (line 3 carries the release date), line 5 is the header and
 the later lines are the body.
 
-Everything here is a DataFrame plan.  Lines reach their file's facts
-(earliest delivery, release date, header) through one window over the file
-name, so the lines are read once and shuffled once by file; a file holds at
-most a few hundred lines per delivery, so no window group is hot.  The
+Everything here is a DataFrame plan.  Lines of each file's earliest
+delivery reach that delivery's facts (release date, header) through one
+window over the delivery, so the text is read once and shuffled once; a
+delivery holds a few hundred lines, so no window group is hot.  The
 per-file table (``export_files``) comes from grouped aggregations with
 map-side partial aggregation, for the reports that are one row per file.
 """
@@ -104,40 +104,35 @@ def classified_lines(lines: DataFrame, facts: FileFacts | None = None) -> DataFr
     once per file.  reason is null for a body line, else "blank",
     "repeated_header" or "no_country_code" (first match wins).
 
-    One scan and one shuffle: the lines are clustered by file name and one
-    window over each file finds its earliest delivery and that delivery's
-    preamble and header, which every line then carries.  The preamble and
-    header are parsed only on their own lines.  A window group is one
-    file's lines over its deliveries, a few hundred lines.
+    The text is scanned once.  A semi-join keeps the earliest delivery of
+    each file (its per-file side is a map-side aggregation of two narrow
+    columns), and one window over each delivery gives every line that
+    delivery's preamble and header, parsed only on their own lines.  The
+    window is partitioned like the join, so the lines are shuffled once,
+    and each group is one delivery of one file: a few hundred lines, however
+    often a file is delivered again.
     """
     facts = dict(facts or {})
-    by_file = Window.partitionBy("file_name")
+    by_delivery = Window.partitionBy("file_name", "received_at")
     line_no = F.col("line_no")
     stripped = strip_line(F.col("text"))
     header_fields = split_fields(stripped)
-    header = F.struct(
-        F.col("received_at"),
-        stripped.alias("header"),
-        *[fn(header_fields).alias(name) for name, fn in facts.items()],
-    )
-    release = F.struct(F.col("received_at"), release_date(split_fields(stripped)).alias("release_date"))
+    header = F.struct(stripped.alias("header"), *[fn(header_fields).alias(name) for name, fn in facts.items()])
     ids = ["file_name", "received_at", "dataset", "line_no", "text"]
-    annotated = lines.select(*ids).select(
+    firsts = lines.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
+    read = lines.select(*ids).join(firsts, ["file_name", "received_at"], "left_semi")
+    release = release_date(split_fields(stripped))
+    annotated = read.select(
         *ids,
-        F.min("received_at").over(by_file).alias("_first"),
-        F.min(F.when(line_no == HEADER_LINE, header)).over(by_file).alias("_h"),
-        F.min(F.when(line_no == RELEASE_LINE, release)).over(by_file).alias("_r"),
+        F.min(F.when(line_no == HEADER_LINE, header)).over(by_delivery).alias("_h"),
+        F.min(F.when(line_no == RELEASE_LINE, release)).over(by_delivery).alias("release_date"),
     )
-    read = annotated.where((F.col("received_at") == F.col("_first")) & (line_no > HEADER_LINE))
-    # Facts of a later delivery count only if the read delivery lacks the line.
-    own_header = F.col("_h")["received_at"] == F.col("_first")
-    own_release = F.col("_r")["received_at"] == F.col("_first")
-    with_line = read.select(
+    with_line = annotated.where(line_no > HEADER_LINE).select(
         *ids,
         stripped.alias("line"),
-        F.when(own_header, F.col("_h")["header"]).alias("header"),
-        F.when(own_release, F.col("_r")["release_date"]).alias("release_date"),
-        *[F.when(own_header, F.col("_h")[name]).alias(name) for name in facts],
+        F.col("_h")["header"].alias("header"),
+        "release_date",
+        *[F.col("_h")[name].alias(name) for name in facts],
     )
     code = unquote(second_field_raw(F.col("line")))
     reason = (
