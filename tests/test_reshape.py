@@ -144,3 +144,19 @@ def test_upsert_into_current_values_table(spark, scratch_dir):
     assert upsert(b) == [("population_data", "AAA", 2010, 2.0, "A", "b.csv")]
     assert upsert(a) == expected  # an older release fills a gap but replaces nothing
     assert upsert(a + b) == expected  # re-applying merged files changes nothing
+
+
+def test_clean_exports_reads_only_the_earliest_delivery(spark):
+    # Made-up deliveries of one name whose contents differ: only the earliest one is read.
+    first = _export("f.csv", "2025-01-01", [2010], ['"A","AAA","P","X",1'])
+    later = [_export("f.csv", "2025-02-01", [2010], ['"B","BBB","P","X",2'], received=T0 + dt.timedelta(days=d))
+             for d in range(1, 6)]
+    out, rejected = reshape.clean_exports(_lines(spark, first + [r for rows in later for r in rows]), 2010, 2011)
+    assert [(r["country_code"], r["value"]) for r in out.collect()] == [("AAA", 1.0)]
+    assert rejected.count() == 0
+    # An earliest delivery cut before its header is rejected, though later copies have one.
+    cut = _export("g.csv", "2025-01-01", [2010], [])[:3]
+    full = _export("g.csv", "2025-01-01", [2010], ['"C","CCC","P","X",3'], received=T0 + dt.timedelta(days=1))
+    out, rejected = reshape.clean_exports(_lines(spark, cut + full), 2010, 2011)
+    assert out.count() == 0
+    assert [(r["file_name"], r["reason"]) for r in rejected.collect()] == [("g.csv", "no header line")]
