@@ -12,6 +12,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Words remembered by a process, about 150 MB.  Then it keeps the short ones, which recur most.
 MAX_WORDS = 700_000
 SHORT_WORD = 8
+#: New words encoded in one text; longer texts take more time for each word.
+LINES = 24
 
 
 def tokenizer_text(folder: str | None = None) -> str:
@@ -39,6 +41,8 @@ class WordTokenizer:
         self.by_word = before.get("type") == "ByteLevel" and not before.get("add_prefix_space") and not kind.get("normalizer")
         self.newline = self._encode(["\n"])[0] if self.by_word else b""
         self.by_word = self.by_word and len(self.newline) == 4
+        #: Marks that are tokens of their own behind a letter, so that "word," needs no encoding beside "word".
+        self.stops = dict(zip(",.", self._encode([",", "."])))
         self.words: dict[str, bytes | None] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
@@ -46,9 +50,10 @@ class WordTokenizer:
         return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
 
     def _learn(self, words: list[str], start: str) -> None:
-        """Encode words that follow ``start`` (a space or a newline) in one text, a line for each."""
+        """Encode words that follow ``start`` (a space or a newline) in short texts, a line for each."""
         lines = [start + w for w in words] if start == " " else words
-        ids = np.frombuffer(self._encode(["\n".join(lines)])[0], dtype="<u4")
+        texts = ["\n".join(lines[k : k + LINES]) for k in range(0, len(lines), LINES)]
+        ids = np.frombuffer(self.newline.join(self._encode(texts)), dtype="<u4")
         cuts = np.flatnonzero(ids == np.frombuffer(self.newline, dtype="<u4")[0])
         if len(cuts) == len(words) - 1:
             found = [ids[s:e].tobytes() for s, e in zip([0, *(cuts + 1)], [*cuts, len(ids)])]
@@ -69,6 +74,8 @@ class WordTokenizer:
             short = {w: ids for w, ids in self.words.items() if len(w) <= SHORT_WORD}
             self.words = short if len(short) < MAX_WORDS // 2 else {}
         new = set().union(*cut).difference(self.words)
+        stopped = [w for w in new if w and w[-1] in self.stops and w[-2:-1].isalpha()]
+        new = new.difference(stopped).union({w[:-1] for w in stopped}.difference(self.words))
         inner, first = [], []
         for w in new:
             if not w or w[-1].isspace():
@@ -80,6 +87,7 @@ class WordTokenizer:
         for words, start in ((inner, " "), (first, "\n")):
             if words:
                 self._learn(words, start)
+        self.words.update((w, self.words[w[:-1]] + self.stops[w[-1]]) for w in stopped)
         out: list[bytes] = []
         whole = []
         for k, (text, words) in enumerate(zip(texts, cut)):
