@@ -85,7 +85,7 @@ def thresholds(measured: DataFrame) -> DataFrame:
     sketched = saved(measured.groupBy("lang", "source").agg(F.count("*").alias("n"), *(F.kll_sketch_agg_double(m).alias(m) for m in MEASURES)))
     merged = [F.kll_merge_agg_double(m).alias(m) for m in MEASURES]
     by_lang = sketched.groupBy("lang").agg(F.sum("n").alias("n"), *merged)
-    overall = sketched.agg(F.sum("n").alias("n"), *merged)
+    overall = sketched.agg(F.sum("n").alias("n"), *merged).where("n > 0")
 
     def bounds(sketches: DataFrame, name: str) -> DataFrame:
         columns = []
@@ -96,8 +96,12 @@ def thresholds(measured: DataFrame) -> DataFrame:
         return sketches.select(*(c for c in ("lang", "source") if c in sketches.columns), F.when(F.col("n") >= MIN_GROUP, F.struct(*columns)).alias(name) if name != "overall" else F.struct(*columns).alias(name))
 
     own, wider = bounds(sketched, "own"), bounds(by_lang, "by_lang").withColumnRenamed("lang", "_lang")
-    found = own.join(wider, F.col("lang").eqNullSafe(F.col("_lang"))).join(F.broadcast(bounds(overall, "overall")))
-    return found.select("lang", "source", F.coalesce("own", "by_lang", "overall").alias("accepted"))
+    widest = bounds(overall, "overall").first()
+    if widest is None:
+        return sketched.select("lang", "source", F.lit(None).cast(own.schema["own"].dataType).alias("accepted"))
+    fixed = F.struct(*(F.struct(*(F.lit(v).alias(k) for k, v in widest.overall[m].asDict().items())).alias(m) for m in MEASURES))
+    found = own.join(wider, F.col("lang").eqNullSafe(F.col("_lang")))
+    return found.select("lang", "source", F.coalesce("own", "by_lang", fixed).alias("accepted"))
 
 
 def judge(docs: DataFrame) -> DataFrame:
