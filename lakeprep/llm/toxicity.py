@@ -25,9 +25,10 @@ from lakeprep.llm.shared import in_batches, saved
 MAX_LABELLED = 10_000
 #: A term occurs in so many toxic documents, so much more often there than elsewhere (log odds),
 #: and so unlikely by chance (log-likelihood ratio; 25 is about one word in two million).
-MIN_DOCS, MIN_ODDS, MIN_RATIO = 3, 2.0, 25.0
-#: Edits allowed in a term from so many letters on.
-EDITS_FROM = ((9, 2), (5, 1))
+MIN_DOCS, MIN_ODDS, MIN_RATIO = 3, 3.5, 25.0
+#: Edits allowed in a term from so many letters on, if its log odds are at least ``STRONG``.
+EDITS_FROM = ((12, 2), (5, 1))
+STRONG = 6.0
 #: Words on each side of a match that tell its context.
 CONTEXT_WORDS = 6
 WORD = re.compile(r"[^\W\d_]+")
@@ -36,9 +37,15 @@ OPENING, CLOSING = "\"“«„‘", "\"”»“’"
 REPORTING = frozenset(
     "said says wrote writes quoted quote called calls dit écrit cité appelle sagte schrieb zitierte nannte dijo escribió citó llamó".split()
 )
+#: No examples make a match count less than this; the last is the bias.
+LEAST_WEIGHTS = np.array([1.0, 1.0, 0.0, 0.0, -np.inf])
 FEATURES = ("exact", "misspelled", "quoted", "dense")
 
 
+def _edits(term: str, weight: float) -> int:
+    return next((e for length, e in EDITS_FROM if len(term) >= length), 0) if weight >= STRONG else 0
+
+
 class FuzzyLexicon:
     """Terms with weights, matched with a few edits by an automaton that is built as words need it."""
 
@@ -48,7 +55,7 @@ class FuzzyLexicon:
         self.term: list[str | None] = [None]
         self.allowed = [0]
         for term in terms:
-            edits = next((e for length, e in EDITS_FROM if len(term) >= length), 0)
+            edits = _edits(term, terms[term])
             at = 0
             self.allowed[0] = max(self.allowed[0], edits)
             for letter in term:
@@ -81,7 +88,7 @@ class FuzzyLexicon:
         return frozenset(state.items())
 
     def _accepted(self, state: dict[int, int]) -> tuple[str, int] | None:
-        found = [(e, self.term[n]) for n, e in state.items() if self.term[n] and e <= next((x for k, x in EDITS_FROM if len(self.term[n]) >= k), 0)]
+        found = [(e, self.term[n]) for n, e in state.items() if self.term[n] and e <= _edits(self.term[n], self.weights[self.term[n]])]
         return min(found)[::-1] if found else None
 
     def _step(self, number: int, letter: str) -> int:
@@ -124,7 +131,8 @@ def _quoted(text: str, start: int, end: int, words: list[str]) -> bool:
 class ContextScorer:
     """Features of a text: summed weights of exact, misspelled and quoted matches, and how dense they are."""
 
-    def __init__(self, terms: dict[str, float]):
+    def __init__(self, lexicon: tuple[dict[str, float], frozenset[str]]):
+        terms, self.proper = lexicon
         self.lexicon = FuzzyLexicon(terms)
         self.known: dict[str, tuple[str, int] | None] = {}
 
@@ -134,7 +142,7 @@ class ContextScorer:
         if len(self.known) > 500_000:
             self.known.clear()
         for word in words.difference(self.known):
-            self.known[word] = self.lexicon.match(word)
+            self.known[word] = None if word in self.proper else self.lexicon.match(word)
         hits = {w for w in words if self.known[w]}
         if not hits:
             return [0.0] * len(FEATURES)
@@ -160,9 +168,13 @@ class ContextScorer:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Lexicon terms with their log odds, and the weight of each feature."""
+    """The lexicon and the weight of each feature.
 
-    terms: dict[str, float]
+    The lexicon has terms with their log odds, and words close to a term
+    that clean documents use, which are no misspellings.
+    """
+
+    lexicon: tuple[dict[str, float], frozenset[str]]
     weights: tuple[float, ...]
     bias: float
 
@@ -192,11 +204,18 @@ def _fit(features: np.ndarray, toxic: np.ndarray, prior: float) -> tuple[tuple[f
     x = np.column_stack([features, np.ones(len(features))])
     w, pull = expected.copy(), 1.0
     balance = np.where(toxic == 1, prior / max(toxic.mean(), 1e-9), (1 - prior) / max(1 - toxic.mean(), 1e-9))
-    for _ in range(30):
+
+    def cost(w: np.ndarray) -> float:
+        return balance @ np.logaddexp(0, np.where(toxic == 1, -1, 1) * (x @ w)) + pull / 2 * np.sum((w - expected) ** 2)
+
+    for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         gradient = x.T @ (balance * (p - toxic)) + pull * (w - expected)
         curve = (x * (balance * p * (1 - p))[:, None]).T @ x + pull * np.eye(len(w))
-        w = w - np.linalg.solve(curve, gradient)
+        step, size = np.linalg.solve(curve, gradient), 1.0
+        while cost(w - size * step) > cost(w) and size > 1e-6:
+            size /= 2
+        w = np.maximum(w - size * step, LEAST_WEIGHTS)
     return tuple(w[:-1]), float(w[-1])
 
 
@@ -209,7 +228,7 @@ def learn(docs: DataFrame, labels: DataFrame, most: int = MAX_LABELLED) -> Toxic
     sizes = {r.label: r["count"] for r in sample.groupBy("label").count().collect()}
     n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
     if not n_toxic or not n_clean:
-        return ToxicityModel({}, (0.0,) * len(FEATURES), -5.0)
+        return ToxicityModel(({}, frozenset()), (0.0,) * len(FEATURES), -5.0)
     share = labels.where("toxic in (0, 1)").agg(F.avg("toxic")).first()[0]
     words = sample.select("label", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))).alias("word"))
     counts = words.groupBy("word").agg(F.sum("label").alias("toxic"), F.count("*").alias("n")).where(F.col("toxic") >= MIN_DOCS)
@@ -220,13 +239,27 @@ def learn(docs: DataFrame, labels: DataFrame, most: int = MAX_LABELLED) -> Toxic
     )
     odds = F.log((F.col("toxic") + 0.5) / (n_toxic + 1)) - F.log((F.col("n") - F.col("toxic") + 0.5) / (n_clean + 1))
     terms = {r.word: r.odds for r in counts.where(ratio >= MIN_RATIO).select("word", odds.alias("odds")).where(F.col("odds") >= MIN_ODDS).toLocalIterator()}
-    found = _features(sample.withColumn("toxic", F.col("label")), terms, ["toxic"]).toPandas()
+    proper = frozenset(r.word for r in _close_words(words.where("label = 0").select("word").distinct(), terms).toLocalIterator())
+    lexicon = terms, proper
+    found = _features(sample.withColumn("toxic", F.col("label")), lexicon, ["toxic"]).toPandas()
     weights, bias = _fit(np.array(found.features.tolist()), found.toxic.to_numpy(dtype=float), share)
-    return ToxicityModel(terms, weights, bias)
+    return ToxicityModel(lexicon, weights, bias)
+
+
+def _close_words(words: DataFrame, terms: dict[str, float]) -> DataFrame:
+    """The ``words`` that match a term with edits."""
+
+    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicon = FuzzyLexicon(terms)
+        for batch in batches:
+            edited = [bool((m := lexicon.match(w)) and m[1]) for w in batch.column(0).to_pylist()]
+            yield batch.filter(pa.array(edited, pa.bool_()))
+
+    return in_batches(words, close, "word string")
 
 
-def _features(docs: DataFrame, terms: dict[str, float], keep: list[str]) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(terms)
+def _features(docs: DataFrame, lexicon: tuple[dict[str, float], frozenset[str]], keep: list[str]) -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast(lexicon)
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = ContextScorer(shared.value)
@@ -240,7 +273,7 @@ def _features(docs: DataFrame, terms: dict[str, float], keep: list[str]) -> Data
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """(doc_id, score, features) of every whole text; null and empty texts have no match and score low."""
-    found = _features(docs.select("doc_id", "text"), model.terms, ["doc_id"])
+    found = _features(docs.select("doc_id", "text"), model.lexicon, ["doc_id"])
     total = sum((F.col("features")[k] * w for k, w in enumerate(model.weights)), F.lit(model.bias))
     return found.select("doc_id", (1 / (1 + F.exp(-total))).alias("score"), "features")
 
@@ -251,7 +284,7 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5)
     at = docs.columns.index("text")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = ContextScorer(shared.value.terms)
+        scorer = ContextScorer(shared.value.lexicon)
         for batch in batches:
             features = np.array([scorer.features(t) for t in batch.column(at).to_pylist()]).reshape(-1, len(FEATURES))
             yield batch.filter(pa.array(shared.value.score(features) < threshold))
