@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 import zipfile
 from collections.abc import Callable
 from pathlib import Path
@@ -42,9 +43,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def saved(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the shared folder, so a lost executor costs no recomputation."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    """``df`` computed once and kept as a table in the shared folder, so a lost executor costs no recomputation.
+
+    Plans over it start from its true size; a checkpoint would keep the
+    estimate, which multiplies with every join of a loop.
+    """
+    path = f"{shared_folder(df.sparkSession)}/saved-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def prefix_sums(df: DataFrame, group: str, key: str, value: Column, name: str, per_bucket: int = 50_000) -> DataFrame:
