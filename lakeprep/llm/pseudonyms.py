@@ -59,7 +59,7 @@ def permuted_digits(digits: Column, key: str, tweak: str) -> Column:
     """Another string of as many digits, up to 36, each the pseudonym of one string."""
     n = F.length(digits)
     left = (n / 2).cast("int")
-    size = lambda k: F.pow(F.lit(10.0), k).cast("long")
+    size = lambda k: F.pow(F.lit(10.0), k).cast("long")
     pair = feistel(
         F.substr(digits, F.lit(1), left), F.substr(digits, left + 1, n - left), size(left), size(n - left),
         key, F.concat(F.lit(tweak), n.cast("string")),
@@ -109,7 +109,7 @@ def _date(found: Column, key: str) -> Column:
 
 
 def _ip(found: Column, key: str) -> Column:
-    part = lambda k: F.split_part(found, F.lit("."), F.lit(k)).cast("long")
+    part = lambda k: F.split_part(found, F.lit("."), F.lit(k)).cast("long")
     pair = feistel(part(1) * 256 + part(2), part(3) * 256 + part(4), F.lit(65536), F.lit(65536), key, F.lit("ip"))
     return _with(pair, lambda p: F.concat_ws(".", *((half / 256).cast("long").cast("string") if first else (half % 256).cast("string") for half in (p.high, p.low) for first in (True, False))))
 

@@ -74,7 +74,7 @@ def feature_groups(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.nda
     first = np.searchsorted(begins, starts) + np.arange(len(starts))
     words = np.insert(words, first - np.arange(len(starts)), np.uint64(0))
     yield _buckets(words), first
-    yield _buckets(np.r_[words[1:], np.uint64(1)] - words + np.uint64(7)), first
+    yield _buckets(np.r_[words[1:], np.uint64(0)] - words + np.uint64(7)), first
 
 
 @dataclass(frozen=True)

@@ -70,7 +70,7 @@ def measure(docs: DataFrame) -> DataFrame:
 
 
 def _measures() -> dict[str, Column]:
-    share = lambda part, whole: F.coalesce(F.col(part) / F.nullif(F.col(whole), F.lit(0)), F.lit(0.0))
+    share = lambda part, whole: F.coalesce(F.col(part) / F.nullif(F.col(whole), F.lit(0)), F.lit(0.0))
     return {
         "symbol_share": share("n_symbols", "word_chars"),
         "shout_share": share("n_capitals", "word_chars"),
