@@ -23,7 +23,7 @@ from lakeprep.llm.tokens import tokenizer_text, word_tokenizer
 WINDOW = 1024
 END_ID = 0
 #: Rests packed together: at most this many windows' tokens are held.
-BLOCK = 16_384
+BLOCK = 4096
 #: Where the rests fit badly, so many are cut that no more than this share of a block is padding.
 MAX_PADDING = 0.005
 
@@ -136,19 +136,19 @@ def pack(docs: DataFrame, tokenizer_folder: str | None = None, window: int = WIN
         def packed() -> Iterator[pa.RecordBatch]:
             nonlocal made
             placed = best_fit([len(r[2]) // 4 for r in rests], window)
-            for at in range(0, len(placed), 4096):
+            for at in range(0, len(placed), 2048):
                 yield rows([
                     (rests[k][0], rests[k][1] + start, length, rests[k][3], first_id + made + number, offset, rests[k][2][4 * start : 4 * (start + length)])
-                    for k, start, length, number, offset in placed[at : at + 4096]
+                    for k, start, length, number, offset in placed[at : at + 2048]
                 ])
             made += 1 + max(p[3] for p in placed)
             rests.clear()
 
         for batch in batches:
-            ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            for at in range(0, len(ids), 1024):
+            for at in range(0, batch.num_rows, 256):
+                ids, texts = (c.to_pylist() for c in batch.slice(at, 256).columns)
                 full = []
-                for doc_id, tokens in zip(ids[at : at + 1024], tokenizer.encode(texts[at : at + 1024])):
+                for doc_id, tokens in zip(ids, tokenizer.encode(texts)):
                     tokens += end
                     n = len(tokens) // 4
                     cut = n - n % window

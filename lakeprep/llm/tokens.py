@@ -9,8 +9,8 @@ from functools import lru_cache
 import numpy as np
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-#: Words remembered by a process, about 150 MB.  Then it keeps the short ones, which recur most.
-MAX_WORDS = 700_000
+#: Words remembered by a process, about 80 MB.  Then it keeps the short ones, which recur most.
+MAX_WORDS = 300_000
 SHORT_WORD = 8
 #: New words encoded in one text; longer texts take more time for each word.
 LINES = 24

@@ -139,7 +139,7 @@ class ContextScorer:
     def features(self, text: str | None) -> list[float]:
         low = (text or "").lower()
         words = set(WORD.findall(low))
-        if len(self.known) > 500_000:
+        if len(self.known) > 150_000:
             self.known.clear()
         for word in words.difference(self.known):
             self.known[word] = None if word in self.proper else self.lexicon.match(word)
