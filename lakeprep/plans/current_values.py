@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeprep.operators import analysis, releases, reshape
 from lakeprep.session import source_lake
@@ -11,8 +12,10 @@ from lakeprep.sources.tables import export_lines, read_table
 MAX_DATASETS = 10_000
 
 
-def current_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows, _ = reshape.clean_exports(export_lines(spark, tables_dir))
+def current_values(spark: SparkSession, tables_dir: str, *datasets: str) -> DataFrame:
+    """Current values of ``datasets``, or of all; only their lines are read."""
+    lines = export_lines(spark, tables_dir)
+    rows, _ = reshape.clean_exports(lines.where(F.col("dataset").isin(*datasets)) if datasets else lines)
     return releases.latest_values(rows)
 
 
@@ -33,15 +36,15 @@ def value_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gdp_per_capita_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis.gdp_per_capita_panel(current_values(spark, tables_dir))
+    return analysis.gdp_per_capita_panel(current_values(spark, tables_dir, analysis.POPULATION, analysis.GDP))
 
 
 def female_population_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis.female_population_share(current_values(spark, tables_dir))
+    return analysis.female_population_share(current_values(spark, tables_dir, analysis.POPULATION, analysis.FEMALE_POPULATION))
 
 
 def population_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis.population_growth(current_values(spark, tables_dir))
+    return analysis.population_growth(current_values(spark, tables_dir, analysis.POPULATION))
 
 
 def indicator_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,13 +53,13 @@ def indicator_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def regional_population_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.regional_population_totals(
-        current_values(spark, tables_dir), read_table(spark, tables_dir, "country_meta")
+        current_values(spark, tables_dir, analysis.POPULATION), read_table(spark, tables_dir, "country_meta")
     )
 
 
 def top_gdp_countries(spark: SparkSession, tables_dir: str, year: int = 2023, k: int = 25) -> DataFrame:
     return analysis.top_gdp_countries(
-        current_values(spark, tables_dir), read_table(spark, tables_dir, "country_meta"), year, k
+        current_values(spark, tables_dir, analysis.GDP), read_table(spark, tables_dir, "country_meta"), year, k
     )
 
 
@@ -65,11 +68,11 @@ def country_latest_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def income_group_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis.income_group_medians(current_values(spark, tables_dir), read_table(spark, tables_dir, "country_meta"))
+    return analysis.income_group_medians(current_values(spark, tables_dir, analysis.GDP_PER_CAPITA), read_table(spark, tables_dir, "country_meta"))
 
 
 def population_trend_slope(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis.population_trend_slope(current_values(spark, tables_dir))
+    return analysis.population_trend_slope(current_values(spark, tables_dir, analysis.POPULATION))
 
 
 def approx_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,4 +122,4 @@ def indicator_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def indicator_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cross-country correlation of GDP per capita and life expectancy per year."""
-    return analysis.indicator_correlation(current_values(spark, tables_dir), read_table(spark, tables_dir, "country_meta"))
+    return analysis.indicator_correlation(current_values(spark, tables_dir, analysis.GDP_PER_CAPITA, "life_expectancy_data"), read_table(spark, tables_dir, "country_meta"))

@@ -17,7 +17,7 @@ from lakeprep.plans import queries as query_jobs
 from lakeprep.session import source_lake
 from lakeprep.sinks.jdbc import EMBEDDED_URL, load_jdbc, read_jdbc
 from lakeprep.sinks.objects import write_line_files, write_objects
-from lakeprep.sinks.versioned import read_text_file, write_text_file, write_versioned
+from lakeprep.sinks.versioned import hadoop_fs, new_version_path, path_exists, read_text_file, write_text_file, write_versioned
 from lakeprep.sources.files import read_export_lines
 from lakeprep.sources.tables import export_lines, read_table
 
@@ -77,8 +77,8 @@ def clean_staged_files(spark: SparkSession, tables_dir: str, lake: str | None =
     """
     root = _root(spark, lake, tables_dir)
     stage(spark, read_table(spark, tables_dir, "file_manifest"), export_lines(spark, tables_dir), root)
-    rows, _ = reshape.clean_exports(read_export_lines(spark, f"{root}/datasets"))
-    return rows.select(*reshape.CLEAN_COLUMNS)
+    rows, _ = reshape.clean_exports(read_export_lines(spark, f"{root}/datasets", full_names=True))
+    return rows.withColumn("file_name", F.substring_index("file_name", "/", -1)).select(*reshape.CLEAN_COLUMNS)
 
 
 # -- schema and catalog --------------------------------------------------------
@@ -178,16 +178,17 @@ def publish_site_pages(spark: SparkSession, tables_dir: str, store: str | None =
 REFRESH_STEPS = ("check_manifest", "stage_exports", "clean_indicator_exports", "catalog_datasets", "run_saved_queries")
 
 
-def lake_refresh(spark: SparkSession, tables_dir: str, lake: str | None = None, run_id: str = "default") -> DataFrame:
+def lake_refresh(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:
     """Check the manifest, stage, clean, catalog and run the saved queries.
 
     Each finished step leaves a marker holding its committed output folder
-    under ``<lake>/_refresh/<run_id>/``; a restarted run skips finished
-    steps and reuses their outputs, and an interrupted step is simply run
-    again, so a resumed run ends in the same state as an uninterrupted one.
+    under ``<lake>/_refresh/<run>/``.  A run that was stopped is resumed: it
+    skips finished steps and reuses their outputs, and ends in the same state
+    as an uninterrupted one.  After a complete run the next call starts anew
+    from the current input.
     """
     root = _root(spark, lake, tables_dir)
-    marks = f"{root}/_refresh/{run_id}"
+    marks = _unfinished_run(spark, f"{root}/_refresh") or new_version_path(f"{root}/_refresh")
     lines = export_lines(spark, tables_dir)
     manifest = read_table(spark, tables_dir, "file_manifest")
 
@@ -221,6 +222,15 @@ def lake_refresh(spark: SparkSession, tables_dir: str, lake: str | None = None,
     return stored.select("query_id", "query_name", "status", "row_count", "error")
 
 
+def _unfinished_run(spark: SparkSession, refreshes: str) -> str | None:
+    """The newest run's folder, unless its last step is done."""
+    fs, path = hadoop_fs(spark, refreshes)
+    runs = sorted(s.getPath().getName() for s in fs.listStatus(path)) if fs.exists(path) else []
+    if not runs or path_exists(spark, f"{refreshes}/{runs[-1]}/{REFRESH_STEPS[-1]}.done"):
+        return None
+    return f"{refreshes}/{runs[-1]}"
+
+
 def _catalog_present(spark: SparkSession) -> bool:
     """The catalog lives in the session; a new session registers again."""
     return bool(spark.catalog.databaseExists(DATABASE)) and len(spark.catalog.listTables(DATABASE)) > 0

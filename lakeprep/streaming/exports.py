@@ -95,11 +95,11 @@ class CompletedFiles:
     def _empty_lines(self) -> DataFrame:
         return self.spark.createDataFrame([], LINE_SCHEMA)
 
-    def process(self, batch: DataFrame, batch_id: int | None, final: bool = False) -> None:
+    def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         last = last_commit(spark, self.root)
         seen = last.get("last_stream_batch") if last else None
-        if batch_id is not None and seen is not None and batch_id <= seen:
+        if seen is not None and batch_id <= seen:
             return  # a replayed batch that was committed before a crash
         seq = last["seq"] + 1 if last else 0
         folder = f"{self.root}/batches/{seq:012d}-{uuid.uuid4().hex[:8]}"
@@ -110,15 +110,12 @@ class CompletedFiles:
         # committed held lines) stays readable, so lost blocks are recomputed.
         lines = batch.select(*LINE_COLUMNS).unionByName(held).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            if final:
-                complete, waiting = lines, lines.limit(0)
+            watermark = lines.agg(F.max("received_at")).first()[0]
+            if watermark is None:
+                complete, waiting = lines.limit(0), lines
             else:
-                watermark = lines.agg(F.max("received_at")).first()[0]
-                if watermark is None:
-                    complete, waiting = lines.limit(0), lines
-                else:
-                    complete = lines.where(F.col("received_at") < F.lit(watermark))
-                    waiting = lines.where(F.col("received_at") >= F.lit(watermark))
+                complete = lines.where(F.col("received_at") < F.lit(watermark))
+                waiting = lines.where(F.col("received_at") >= F.lit(watermark))
             # Adaptive execution broadcasts the done list while it is small.
             fresh = complete.join(done, "file_name", "left_anti")
             fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
@@ -129,16 +126,23 @@ class CompletedFiles:
             fresh.unpersist()
         finally:
             lines.unpersist()
-        record = {"seq": seq, "stream_batch": batch_id, "last_stream_batch": seen if batch_id is None else batch_id,
-                  "final": final, "folder": folder, "held": f"{folder}/held", "done": done_paths, **extra}
+        record = {"seq": seq, "last_stream_batch": batch_id, "folder": folder, "held": f"{folder}/held", "done": done_paths, **extra}
         write_text_file(spark, f"{self.root}/commits/{seq:012d}.json", json.dumps(record))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.process(batch, batch_id)
 
-    def flush(self) -> None:
-        """At the end of the input: clean every delivery still held back."""
-        self.process(self._empty_lines(), None, final=True)
+
+def held_lines(spark: SparkSession, state_root: str) -> DataFrame:
+    """Lines of deliveries still held back, of files not cleaned yet.
+
+    Reading them commits nothing: lines that arrive later complete the same
+    deliveries.
+    """
+    last = last_commit(spark, state_root.rstrip("/"))
+    if last is None:
+        return spark.createDataFrame([], LINE_SCHEMA)
+    return spark.read.parquet(last["held"]).join(spark.read.parquet(*last["done"]), "file_name", "left_anti").select(*LINE_COLUMNS)
 
 
 def run_stream(
@@ -146,28 +150,17 @@ def run_stream(
     lines_stream: DataFrame,
     handler: CompletedFiles,
     checkpoint: str,
-    timeout_s: int = 3600,
-    flush: bool = True,
 ) -> None:
-    """Run the stream over all available input, then (by default) flush.
-
-    Without ``flush`` the last deliveries stay held back, as in a stream
-    that is stopped and started again later.
-    """
+    """Run the stream over all available input; deliveries that may go on stay held back."""
     query = (
         lines_stream.writeStream.foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination(timeout_s)
-    if query.isActive:
-        query.stop()
-        raise TimeoutError("stream did not finish in time")
+    query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    if flush:
-        handler.flush()
 
 
 def parquet_line_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -198,9 +191,17 @@ def cleaned_rows(spark: SparkSession, state_root: str) -> DataFrame:
 
 
 def stream_clean(spark: SparkSession, lines_stream: DataFrame, state_root: str, flush: bool = True) -> DataFrame:
-    """Clean a stream of export lines into the long table and return it."""
-    run_stream(spark, lines_stream, clean_handler(spark, state_root), f"{state_root}/_checkpoint", flush=flush)
-    return cleaned_rows(spark, state_root)
+    """Clean a stream of export lines into the long table and return it.
+
+    With ``flush`` the result also has the rows of deliveries held back so
+    far; a later run cleans them again once they are complete.
+    """
+    run_stream(spark, lines_stream, clean_handler(spark, state_root), f"{state_root}/_checkpoint")
+    rows = cleaned_rows(spark, state_root)
+    if not flush:
+        return rows
+    held, _ = reshape.clean_exports(held_lines(spark, state_root))
+    return rows.unionByName(held.select(*reshape.CLEAN_COLUMNS))
 
 
 # -- current values as files complete --------------------------------------------
@@ -228,6 +229,15 @@ def current_values(spark: SparkSession, state_root: str) -> DataFrame:
 
 
 def stream_latest(spark: SparkSession, lines_stream: DataFrame, state_root: str, flush: bool = True) -> DataFrame:
-    """Keep current values up to date from a stream of export lines."""
-    run_stream(spark, lines_stream, latest_handler(spark, state_root), f"{state_root}/_checkpoint", flush=flush)
-    return current_values(spark, state_root)
+    """Keep current values up to date from a stream of export lines.
+
+    With ``flush`` the result also counts deliveries held back so far.
+    """
+    run_stream(spark, lines_stream, latest_handler(spark, state_root), f"{state_root}/_checkpoint")
+    if not flush:
+        return current_values(spark, state_root)
+    held, _ = reshape.clean_exports(held_lines(spark, state_root))
+    new = releases.merge_candidates(held.where(F.col("value").isNotNull()))
+    last = last_commit(spark, state_root)
+    stored = spark.read.parquet(*last["state"]).unionByName(new) if last and last.get("state") else new
+    return releases.merge_candidates(stored).select(*releases.LATEST_COLUMNS)

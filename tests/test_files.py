@@ -111,3 +111,18 @@ def test_stage_files_from_disk(spark, scratch_dir):
     assert report == {"a.csv": ("population_data", "staged", 6), "b.csv": ("population_data", "missing", None)}
     with open(f"{scratch_dir}/lake/datasets/population_data/a.csv", encoding="utf-8") as fh:
         assert fh.read().splitlines()[4] == HEADER
+
+
+def test_same_named_files_and_special_characters(spark, scratch_dir):
+    root = f"{scratch_dir}/files"
+    names = ["gdp_data/export.csv", "population_data/export.csv", "gdp_data/a+b c%20d.csv", "gdp_data/50%.csv"]
+    for name in names:
+        os.makedirs(os.path.dirname(f"{root}/{name}"), exist_ok=True)
+        with open(f"{root}/{name}", "w", encoding="utf-8") as out:
+            out.write("one\ntwo\n")
+    lines = read_export_lines(spark, root, full_names=True)
+    assert {r["file_name"] for r in lines.collect()} == set(names)
+    assert {r["file_name"] for r in read_export_lines(spark, root).collect()} == {n.split("/")[1] for n in names}
+    manifest = spark.createDataFrame([(n, "d") for n in [*names, "gdp_data/none.csv"]], "file string, dataset string")
+    present = {r["file"]: r["present"] for r in check_input_files(spark, manifest, root).collect()}
+    assert present == {**dict.fromkeys(names, True), "gdp_data/none.csv": False}

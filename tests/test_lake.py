@@ -6,6 +6,7 @@ import datetime as dt
 import hashlib
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakeprep.operators import pages as page_ops
@@ -148,3 +149,34 @@ def test_stage_exports_writes_lines_in_order_and_reruns_cleanly(spark, scratch_d
                 .orderBy("line_no").collect()]
     with open(f"{lake_dir}/datasets/{dataset}/{name}", encoding="utf-8") as fh:
         assert fh.read() == "".join(t + "\n" for t in expected)
+
+
+def test_refresh_starts_anew_after_a_complete_run_and_resumes_a_stopped_one(spark, scratch_dir, monkeypatch):
+    source, tables = tables_dir("sf0.001"), f"{scratch_dir}/tables"
+    for name in ("export_lines", "file_manifest"):
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{tables}/{name}.parquet")
+    queries = spark.read.parquet(f"{source}/saved_queries.parquet")
+    queries.where("query_id <= 3").write.parquet(f"{tables}/saved_queries.parquet")
+    first = lake.lake_refresh(spark, tables, f"{scratch_dir}/lake").collect()
+
+    queries.where("query_id > 3").write.mode("append").parquet(f"{tables}/saved_queries.parquet")
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(lake.query_jobs, "run_saved_queries", stop)
+        with pytest.raises(RuntimeError):
+            lake.lake_refresh(spark, tables, f"{scratch_dir}/lake")
+    monkeypatch.setattr(lake, "stage", stop)
+    second = lake.lake_refresh(spark, tables, f"{scratch_dir}/lake").collect()
+    assert len(second) > len(first) > 0
+
+
+def test_tables_of_vanished_datasets_leave_the_catalog(spark, scratch_dir):
+    columns = "dataset string, file_name string, line_no int, country_name string, country_code string, year int, value double"
+    rows = spark.createDataFrame([(d, "f.csv", 6, "A", "AAA", 2020, 1.0) for d in ("old_data", "kept_data")], columns)
+    manifest = spark.createDataFrame([], "entry_id bigint, file_name string, dataset string, table_prefix string, listed_at timestamp_ntz")
+    for part in (rows, rows.where("dataset = 'kept_data'")):
+        catalog_jobs.register_datasets(spark, part, manifest, f"{scratch_dir}/catalog", "vanished_test")
+    assert [t.name for t in spark.catalog.listTables("vanished_test")] == ["kept_data"]

@@ -56,7 +56,7 @@ def test_stream_clean_equals_batch_and_survives_restart(spark, scratch_dir):
     rows = _arrivals()
     source, state = f"{scratch_dir}/in", f"{scratch_dir}/state"
     _write_arrivals(spark, rows[:17], source, 3)
-    streaming.stream_clean(spark, streaming.parquet_line_stream(spark, source), state, flush=False)
+    streaming.stream_clean(spark, streaming.parquet_line_stream(spark, source), state)
     _write_arrivals(spark, rows[17:], source, 2)
     got = streaming.stream_clean(spark, streaming.parquet_line_stream(spark, source), state)
     expected, _ = reshape.clean_exports(_lines(spark, rows), 2010, 2025)
