@@ -12,6 +12,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Words remembered by a process, about 80 MB.  Then it keeps the short ones, which recur most.
 MAX_WORDS = 300_000
 SHORT_WORD = 8
+#: Longer words hardly recur and are forgotten after each call.
+KEPT_WORD = 10
 #: New words encoded in one text; longer texts take more time for each word.
 LINES = 24
 
@@ -75,7 +77,9 @@ class WordTokenizer:
             self.words = short if len(short) < MAX_WORDS // 2 else {}
         new = set().union(*cut).difference(self.words)
         stopped = [w for w in new if w and w[-1] in self.stops and w[-2:-1].isalpha()]
+        learned = new
         new = new.difference(stopped).union({w[:-1] for w in stopped}.difference(self.words))
+        learned = learned | new
         inner, first = [], []
         for w in new:
             if not w or w[-1].isspace():
@@ -98,6 +102,9 @@ class WordTokenizer:
                 whole.append(k) if text else None
         for k, ids in zip(whole, self._encode([texts[k] for k in whole])):
             out[k] = ids
+        for w in learned:
+            if len(w) > KEPT_WORD:
+                del self.words[w]
         return out
 
 
