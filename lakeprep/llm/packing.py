@@ -145,8 +145,8 @@ def pack(docs: DataFrame, tokenizer_folder: str | None = None, window: int = WIN
             rests.clear()
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 512):
-                ids, texts = (c.to_pylist() for c in batch.slice(at, 512).columns)
+            for at in range(0, batch.num_rows, 1024):
+                ids, texts = (c.to_pylist() for c in batch.slice(at, 1024).columns)
                 full = []
                 for doc_id, tokens in zip(ids, tokenizer.encode(texts)):
                     tokens += end

@@ -56,8 +56,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_folder: str | None
                 ids_file = filesystem.open_output_stream(f"{base}/{name}.ids")
                 docs_file = filesystem.open_output_stream(f"{base}/{name}.docs")
             doc_ids = np.array([NO_DOC_ID if d is None else d for d in batch.column(0).to_pylist()], dtype="<i8")
-            for at in range(0, batch.num_rows, 512):
-                found = tokenizer.encode(batch.column(1).slice(at, 512).to_pylist())
+            for at in range(0, batch.num_rows, 1024):
+                found = tokenizer.encode(batch.column(1).slice(at, 1024).to_pylist())
                 lengths = np.array([len(x) // 4 + 1 for x in found], dtype="<i8")
                 tokens = np.full(lengths.sum(), end_id, dtype=f"<u{width}")
                 inside = np.ones(len(tokens), dtype=bool)
@@ -65,7 +65,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_folder: str | None
                 tokens[inside] = np.frombuffer(b"".join(found), dtype="<u4")
                 ids_file.write(tokens.tobytes())
                 ends = n_tokens + np.cumsum(lengths)
-                docs_file.write(np.column_stack([doc_ids[at : at + 512], ends]).astype("<i8").tobytes())
+                docs_file.write(np.column_stack([doc_ids[at : at + 1024], ends]).astype("<i8").tobytes())
                 n_docs += len(found)
                 n_tokens = int(ends[-1])
         if ids_file is not None:

@@ -9,11 +9,11 @@ from functools import lru_cache
 import numpy as np
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-#: Words remembered by a process, about 80 MB.  Then it keeps the short ones, which recur most.
-MAX_WORDS = 300_000
+#: Words remembered by a process, about 120 MB.  Then it keeps the short ones, which recur most.
+MAX_WORDS = 450_000
 SHORT_WORD = 8
 #: Longer words hardly recur and are forgotten after each call.
-KEPT_WORD = 10
+KEPT_WORD = 14
 #: New words encoded in one text; longer texts take more time for each word.
 LINES = 24
 
