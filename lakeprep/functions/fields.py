@@ -72,9 +72,9 @@ def field(fields: Column, position: int | Column) -> Column:
     return F.try_element_at(fields, pos)
 
 
-def parse_number(cell: Column) -> Column:
-    """A cell as a double: null for empty, "..", or anything not a number."""
-    return F.when(cell.rlike(NUMBER_PATTERN), cell.try_cast("double"))
+def parse_number(cell: Column, kind: str = "double") -> Column:
+    """A cell as a number of type ``kind``: null for empty, "..", or anything not a number."""
+    return F.when(cell.rlike(NUMBER_PATTERN), cell.try_cast(kind))
 
 
 def is_blank(cell: Column) -> Column:

@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeprep.sinks.broadcast import broadcast_if_small
 
 POPULATION = "population_data"
 GDP = "gdp_data"
@@ -77,7 +76,7 @@ def population_growth(latest: DataFrame) -> DataFrame:
 
 
 def _with_meta(latest: DataFrame, country_meta: DataFrame, how: str = "inner") -> DataFrame:
-    meta = broadcast_if_small(country_meta.select("country_code", "region", "income_group", "is_aggregate"))
+    meta = country_meta.select("country_code", "region", "income_group", "is_aggregate")
     return latest.join(meta, "country_code", how)
 
 
@@ -107,7 +106,7 @@ def regional_population_totals(latest: DataFrame, country_meta: DataFrame) -> Da
 
 def top_gdp_countries(latest: DataFrame, country_meta: DataFrame, year: int = 2023, k: int = 25) -> DataFrame:
     """The k largest current GDP values of one year, countries only."""
-    countries = broadcast_if_small(country_meta.where(~F.col("is_aggregate")).select("country_code").distinct())
+    countries = country_meta.where(~F.col("is_aggregate")).select("country_code").distinct()
     gdp = latest.where((F.col("dataset") == GDP) & (F.col("year") == year)).join(countries, "country_code", "left_semi")
     top = gdp.orderBy(F.col("value").desc(), F.col("country_code").asc()).limit(k)
     rank = F.row_number().over(Window.orderBy(F.col("value").desc(), F.col("country_code").asc()))
@@ -175,20 +174,21 @@ def country_year_panel(latest: DataFrame, datasets: Sequence[str]) -> DataFrame:
     return wide.select("country_code", "year", *[F.col(d).cast("double").alias(d) for d in datasets])
 
 
-def indicator_forecast(latest: DataFrame, window_years: int = 10) -> DataFrame:
+def indicator_forecast(latest: DataFrame, window_years: int | None = None) -> DataFrame:
     """Next-year forecast per dataset and country from a local linear trend.
 
-    Fits value = a + b * year by least squares over the country's most
-    recent ``window_years`` years with a value and extrapolates one year
-    past its latest year.  With one year only, the forecast repeats it.
+    Fits value = a + b * year by least squares over all years of the country
+    with a value, or only the last ``window_years``, and extrapolates one
+    year past its latest year.  With one year only, the forecast repeats it.
     """
     key = ["dataset", "country_code"]
-    # A window over one dataset and country (at most one row per year) finds
-    # its latest year; the fit then groups on the same key, so the current
-    # values are computed once and shuffled once.
-    last_year = F.max("year").over(Window.partitionBy(*key))
-    recent = latest.withColumn("_last_year", last_year).where(F.col("year") > F.col("_last_year") - window_years)
-    fit = recent.groupBy(*key).agg(
+    if window_years is not None:
+        # A window over one dataset and country (at most one row per year)
+        # finds its latest year; the fit then groups on the same key, so the
+        # current values are computed once and shuffled once.
+        last_year = F.max("year").over(Window.partitionBy(*key))
+        latest = latest.withColumn("_last_year", last_year).where(F.col("year") > F.col("_last_year") - window_years)
+    fit = latest.groupBy(*key).agg(
         F.max(F.struct("year", "value")).alias("_last"),
         F.regr_slope("value", "year").alias("slope"),
         F.regr_intercept("value", "year").alias("intercept"),
@@ -241,9 +241,30 @@ def indicator_correlation(
     both values.  Null when fewer than two countries or no variance.
     """
     pair = _pair(latest, x, y)
-    countries = broadcast_if_small(country_meta.where(~F.col("is_aggregate")).select("country_code").distinct())
+    countries = country_meta.where(~F.col("is_aggregate")).select("country_code").distinct()
     pair = pair.join(countries, "country_code", "left_semi")
     return pair.groupBy("year").agg(
         F.count(F.lit(1)).alias("n_countries"),
         F.corr("_a", "_b").alias("correlation"),
     )
+
+
+def fill_gaps(latest: DataFrame) -> DataFrame:
+    """Every country's series with the years between known values filled in.
+
+    A missing year lies on the straight line between the nearest known years
+    around it; nothing is added before the first or after the last.  filled
+    tells such rows from known ones.  Each window group is one dataset and
+    country: at most one row per year.
+    """
+    w = Window.partitionBy("dataset", "country_code").orderBy("year")
+    steps = latest.select(
+        "dataset", "country_code", F.col("year").alias("_from"), F.col("value").alias("_value"),
+        F.lead("year").over(w).alias("_to"), F.lead("value").over(w).alias("_next"),
+    )
+    years = F.sequence(F.col("_from"), F.coalesce(F.col("_to") - 1, F.col("_from")))
+    filled = F.col("year") != F.col("_from")
+    line = F.col("_value") + (F.col("_next") - F.col("_value")) * (F.col("year") - F.col("_from")) / (F.col("_to") - F.col("_from"))
+    return steps.select("*", F.explode(years).alias("year")).select(
+        "dataset", "country_code", "year", F.when(filled, line).otherwise(F.col("_value")).alias("value"), filled.alias("filled")
+    )

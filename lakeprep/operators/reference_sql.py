@@ -421,3 +421,42 @@ SELECT h.file_dataset AS dataset, h.release_date, count(*) AS n_files,
        min(h.first_received_at) AS first_received_at, max(h.first_received_at) AS last_received_at
 FROM hdr h GROUP BY h.file_dataset, h.release_date
 """
+
+INDICATOR_VALUE_HISTORY_SQL = _LATEST + """,
+arrivals AS (SELECT DISTINCT dataset, country_code, year, first_received_at AS t FROM ranked),
+then_current AS (
+  SELECT a.*, r.value, r.file_name
+  FROM arrivals a JOIN ranked r
+    ON r.dataset = a.dataset AND r.country_code = a.country_code AND r.year = a.year AND r.first_received_at <= a.t
+  QUALIFY row_number() OVER (PARTITION BY a.dataset, a.country_code, a.year, a.t ORDER BY r.rn) = 1
+),
+changed AS (
+  SELECT * FROM then_current
+  QUALIFY value IS DISTINCT FROM lag(value) OVER (PARTITION BY dataset, country_code, year ORDER BY t)
+)
+SELECT dataset, country_code, year, t AS valid_from,
+       lead(t) OVER (PARTITION BY dataset, country_code, year ORDER BY t) AS valid_to, value, file_name
+FROM changed
+"""
+
+FILL_INDICATOR_GAPS_SQL = _LATEST + """,
+spans AS (SELECT dataset, country_code, min(year) AS y0, max(year) AS y1 FROM latest GROUP BY ALL),
+years AS (SELECT dataset, country_code, CAST(unnest(range(y0, y1 + 1)) AS INTEGER) AS year FROM spans),
+around AS (
+  SELECT y.*, l.value,
+         (SELECT max(b.year) FROM latest b WHERE b.dataset = y.dataset AND b.country_code = y.country_code AND b.year <= y.year) AS b,
+         (SELECT min(a.year) FROM latest a WHERE a.dataset = y.dataset AND a.country_code = y.country_code AND a.year >= y.year) AS a
+  FROM years y LEFT JOIN latest l USING (dataset, country_code, year)
+)
+SELECT r.dataset, r.country_code, r.year,
+       coalesce(r.value, p.value + (n.value - p.value) * (r.year - r.b) / (r.a - r.b)) AS value, r.value IS NULL AS filled
+FROM around r
+JOIN latest p ON p.dataset = r.dataset AND p.country_code = r.country_code AND p.year = r.b
+JOIN latest n ON n.dataset = r.dataset AND n.country_code = r.country_code AND n.year = r.a
+"""
+
+PUBLISHED_OBJECTS_SQL = """
+WITH published AS (SELECT doc_id, key FROM (""" + PUBLISH_SITE_PAGES_SQL + """) WHERE status = 'published')
+SELECT p.key, octet_length(s.content) AS n_bytes, sha256(s.content) AS sha256
+FROM published p JOIN site_pages s USING (doc_id)
+"""

@@ -12,7 +12,7 @@ the order files arrive in.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeprep.sinks.versioned import current_version, write_versioned
@@ -90,3 +90,22 @@ def value_revisions(clean_rows: DataFrame) -> DataFrame:
         "min_value",
         "max_value",
     )
+
+
+def value_history(clean_rows: DataFrame) -> DataFrame:
+    """Each key's current value over time, with the period in which it was current.
+
+    A file counts from its first delivery on.  A row starts when the key's
+    value appears or becomes another number, and ends when the next one
+    starts (valid_to null: still current).  Candidates are reduced to one per
+    key and arrival time before the windows, whose groups hold one key.
+    """
+    arrivals = clean_rows.where(F.col("value").isNotNull()).groupBy(*KEY, F.col("first_received_at").alias("valid_from")).agg(
+        F.max(_ranked_struct()).alias("_best")
+    )
+    in_time = Window.partitionBy(*KEY).orderBy("valid_from")
+    current = arrivals.withColumn("_best", F.max("_best").over(in_time)).select(
+        *KEY, "valid_from", F.col("_best")["value"].alias("value"), F.col("_best")["file_name"].alias("file_name")
+    )
+    changed = current.withColumn("_before", F.lag("value").over(in_time)).where(~F.col("value").eqNullSafe(F.col("_before")))
+    return changed.select(*KEY, "valid_from", F.lead("valid_from").over(in_time).alias("valid_to"), "value", "file_name")

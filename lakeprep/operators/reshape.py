@@ -20,6 +20,8 @@ from lakeprep.sources.exports import all_year_columns, body_lines, export_files
 
 DEFAULT_START = 2010
 DEFAULT_STOP = 2025
+# Holds every bigint and ten decimal places.
+EXACT = "decimal(38,10)"
 CLEAN_COLUMNS = ("dataset", "file_name", "line_no", "country_name", "country_code", "year", "value")
 
 
@@ -62,15 +64,18 @@ def select_years(df: DataFrame, id_cols: Sequence[str], start: int = DEFAULT_STA
 def to_long(df: DataFrame, id_cols: Sequence[str], var_name: str = "Year", value_name: str = "value") -> DataFrame:
     """Unpivot every non-id column into rows; nulls are kept.
 
-    Output rows = input rows x value columns.  Value columns are cast to a
-    common type first when they differ, because unpivot needs one type.
+    Output rows = input rows x value columns.  Columns of different numeric
+    types get their widest common type.  Text beside numbers is read as
+    numbers, what is none becoming null: as double beside a floating-point
+    column, else as ``EXACT``, which keeps every bigint.
     """
     values = [c for c in df.columns if c not in id_cols]
     if not values:
         raise ValueError("no value columns to unpivot")
     types = {t for c, t in df.dtypes if c in values}
-    if len(types) > 1:
-        df = df.select(*[F.col(_q(c)) for c in id_cols], *[F.col(_q(c)).cast("double").alias(c) for c in values])
+    if len(types) > 1 and "string" in types:
+        common = "double" if types & {"double", "float"} else EXACT
+        df = df.select(*[F.col(_q(c)) for c in id_cols], *[F.col(_q(c)).try_cast(common).alias(c) for c in values])
     return df.unpivot([_q(c) for c in id_cols], [_q(c) for c in values], var_name, value_name)
 
 
@@ -87,19 +92,21 @@ def clean_wide(
 
     Returns ``(*id_cols renamed, year INT, <value_name>)`` where the first two
     ids are renamed to ``country_name`` and ``country_code``.  A cell that does
-    not parse becomes null.  Integer types are reached through a double and
-    kept only for whole numbers.
+    not parse becomes null.  Integer and decimal types are exact; an integer
+    type keeps only whole numbers.
     """
     cleaned = drop_metadata(df, id_cols, drop_cols)
     years = select_years(cleaned, id_cols, start, stop)
+    whole = value_type in ("bigint", "long", "int", "integer")
+    parsed_type = EXACT if whole else value_type if value_type.startswith("decimal") else "double"
     typed = years.select(
         *[F.col(_q(c)) for c in id_cols],
-        *[parse_number(F.col(_q(str(y))).cast("string")).alias(str(y)) for y in range(start, stop)],
+        *[parse_number(F.col(_q(str(y))).cast("string"), parsed_type).alias(str(y)) for y in range(start, stop)],
     )
     long = to_long(typed, id_cols, "year", value_name)
     value = F.col(value_name)
-    if value_type in ("bigint", "long", "int", "integer"):
-        value = F.when(value == F.floor(value), value.cast(value_type))
+    if whole:
+        value = F.when(value == F.floor(value), value.try_cast(value_type))
     else:
         value = value.cast(value_type)
     renames = dict(zip(id_cols[:2], ("country_name", "country_code")))

@@ -9,8 +9,6 @@ from lakeprep.operators import analysis, releases, reshape
 from lakeprep.session import source_lake
 from lakeprep.sources.tables import export_lines, read_table
 
-MAX_DATASETS = 10_000
-
 
 def current_values(spark: SparkSession, tables_dir: str, *datasets: str) -> DataFrame:
     """Current values of ``datasets``, or of all; only their lines are read."""
@@ -100,9 +98,7 @@ def indicator_datasets(spark: SparkSession, tables_dir: str) -> list[str]:
     dataset in name order, so the columns never depend on the table's row order.
     """
     meta = read_table(spark, tables_dir, "indicator_meta").select("dataset").distinct()
-    names = {r["dataset"] for r in meta.limit(MAX_DATASETS + 1).collect()}
-    if len(names) > MAX_DATASETS:
-        raise ValueError("too many indicator datasets for one column each")
+    names = {r["dataset"] for r in meta.collect()}
     return [d for d in STANDARD_DATASETS if d in names] + sorted(names.difference(STANDARD_DATASETS))
 
 
@@ -111,7 +107,7 @@ def country_year_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def indicator_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Next-year value per dataset and country from a recent linear trend."""
+    """Next-year value per dataset and country from its linear trend."""
     return analysis.indicator_forecast(current_values(spark, tables_dir))
 
 
@@ -123,3 +119,14 @@ def indicator_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
 def indicator_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cross-country correlation of GDP per capita and life expectancy per year."""
     return analysis.indicator_correlation(current_values(spark, tables_dir, analysis.GDP_PER_CAPITA, "life_expectancy_data"), read_table(spark, tables_dir, "country_meta"))
+
+
+def indicator_value_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every current value there has been, with the period in which it was current."""
+    rows, _ = reshape.clean_exports(export_lines(spark, tables_dir))
+    return releases.value_history(rows)
+
+
+def fill_indicator_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current values with the years missing between known ones filled in."""
+    return analysis.fill_gaps(current_values(spark, tables_dir))

@@ -15,8 +15,8 @@ from lakeprep.plans import catalog as catalog_jobs
 from lakeprep.plans import cleaning
 from lakeprep.plans import queries as query_jobs
 from lakeprep.session import source_lake
-from lakeprep.sinks.jdbc import EMBEDDED_URL, load_jdbc, read_jdbc
-from lakeprep.sinks.objects import write_line_files, write_objects
+from lakeprep.sinks.jdbc import EMBEDDED_URL, read_jdbc, replace_table
+from lakeprep.sinks.objects import copy_objects, object_digests, write_line_files, write_objects
 from lakeprep.sinks.versioned import hadoop_fs, new_version_path, path_exists, read_text_file, write_text_file, write_versioned
 from lakeprep.sources.files import read_export_lines
 from lakeprep.sources.tables import export_lines, read_table
@@ -61,6 +61,37 @@ def stage_files(spark: SparkSession, manifest: DataFrame, source: str, lake: str
     return stage(spark, manifest, read_export_lines(spark, source), lake)
 
 
+def stage_source_files(spark: SparkSession, manifest: DataFrame, source: str, lake: str) -> DataFrame:
+    """Copy the files of folder ``source`` to ``<lake>/datasets/<dataset>/<path>`` as the manifest says.
+
+    ``manifest`` has entry_id, path and dataset.  Bytes stay as they are.
+    Returns one row per entry: status ("refused" for an empty, absolute or
+    climbing path or dataset, "missing", "empty" or "staged"), the target
+    below ``lake``, and the copy's length and SHA-256.
+    """
+    dataset = F.regexp_replace("dataset", "/$", "")
+
+    def unsafe(path: F.Column) -> F.Column:
+        return path.isNull() | (path == "") | path.startswith("/") | F.array_contains(F.split(path, "/"), "..")
+
+    listed = manifest.select("entry_id", "path", dataset.alias("dataset")).select(
+        "*",
+        F.when(~unsafe(F.col("dataset")) & ~unsafe(F.col("path")), F.concat_ws("/", F.lit("datasets"), "dataset", "path")).alias("target"),
+    )
+    pairs = listed.where(F.col("target").isNotNull()).select(F.col("path").alias("source"), "target").distinct()
+    copied = copy_objects(pairs, source, lake).drop("source")
+    status = (
+        F.when(F.col("target").isNull(), "refused").when(F.col("n_bytes").isNull(), "missing")
+        .when(F.col("n_bytes") == 0, "empty").otherwise("staged")
+    )
+    report = listed.join(copied, "target", "left").select(
+        "entry_id", "path", "dataset", status.alias("status"),
+        F.when(F.col("n_bytes").isNotNull(), F.col("target")).alias("target"), "n_bytes", "sha256",
+    )
+    # The report is stored once, so the files are copied once.
+    return spark.read.parquet(write_versioned(spark, f"{lake}/_reports/source_files", lambda p: report.write.parquet(p)))
+
+
 def stage_exports(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:
     """Land every listed export file in its dataset folder; report each file."""
     manifest = read_table(spark, tables_dir, "file_manifest")
@@ -136,8 +167,9 @@ def load_clean_to_database(
     """Replace the database table with the cleaned rows and read it back."""
     rows, _ = reshape.clean_exports(export_lines(spark, tables_dir))
     public = rows.select(*reshape.CLEAN_COLUMNS)
-    load_jdbc(public, url, table, mode="overwrite")
-    back = read_jdbc(spark, url, table)
+    stored = write_versioned(spark, f"{source_lake(spark, tables_dir)}/database", lambda p: public.write.parquet(p))
+    replace_table(spark.read.parquet(stored), url, table)
+    back = read_jdbc(spark, url, table, split_by="line_no")
     return back.select(
         *[F.col(c.upper()).alias(c) if c.upper() in back.columns else F.col(c) for c in reshape.CLEAN_COLUMNS]
     )
@@ -173,6 +205,14 @@ def publish_site_pages(spark: SparkSession, tables_dir: str, store: str | None =
     return publish(spark, read_table(spark, tables_dir, "site_pages"), store or f"{root}/site", f"{root}/_reports/publish")
 
 
+def published_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish all pages to a new store, then list what it holds, with each object's length and SHA-256."""
+    root = _root(spark, None, tables_dir)
+    store = new_version_path(f"{root}/stores")
+    publish(spark, read_table(spark, tables_dir, "site_pages"), store, f"{root}/_reports/publish")
+    return object_digests(spark, store)
+
+
 # -- the whole flow -----------------------------------------------------------------
 
 REFRESH_STEPS = ("check_manifest", "stage_exports", "clean_indicator_exports", "catalog_datasets", "run_saved_queries")

@@ -13,12 +13,12 @@ import re
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from lakeprep.operators.saved_queries import TRAILING
 from lakeprep.sinks.csv import write_csv
 from lakeprep.sinks.versioned import mark_committed, new_version_path
 
-MAX_SAVED_QUERIES = 100_000
 REPORT_SCHEMA = "query_id bigint, query_name string, status string, row_count bigint, error string, location string"
 
 
@@ -44,6 +44,21 @@ def _first_line(message: str) -> str:
     return message.strip().splitlines()[0] if message.strip() else message
 
 
+def _storable(result: DataFrame) -> DataFrame:
+    """``result`` as CSV can hold it: nested values as JSON text, repeated column names numbered."""
+    names: list[str] = []
+    for name in result.columns:
+        taken, k, new = {n.lower() for n in names}, 2, name
+        while new.lower() in taken:
+            new, k = f"{name}_{k}", k + 1
+        names.append(new)
+    plain = result.toDF(*[f"_{i}" for i in range(len(names))])
+    nested = (ArrayType, MapType, StructType)
+    return plain.select(
+        *[(F.to_json(f.name) if isinstance(f.dataType, nested) else F.col(f.name)).alias(n) for f, n in zip(plain.schema, names)]
+    )
+
+
 def run_one(spark: SparkSession, sql_text: str, database: str, location: str) -> tuple[str, int | None, str | None]:
     """Run one statement in ``database`` and store its result at ``location``."""
     statement = re.sub(TRAILING, "", sql_text)
@@ -54,7 +69,7 @@ def run_one(spark: SparkSession, sql_text: str, database: str, location: str) ->
         spark.catalog.setCurrentDatabase(database)
         result = spark.sql(statement)
         seen = Observation()
-        write_csv(result.observe(seen, F.count(F.lit(1)).alias("rows")), location)
+        write_csv(_storable(result).observe(seen, F.count(F.lit(1)).alias("rows")), location)
         return "succeeded", int(seen.get["rows"]), None
     except (PySparkException, ValueError) as exc:
         return "failed", None, _first_line(str(exc))
@@ -70,12 +85,9 @@ def run_saved_queries(spark: SparkSession, saved: DataFrame, results_root: str)
     results.
     """
     rows = saved.select("query_id", "query_name", "database_name", "sql_text").orderBy("query_id")
-    queries = rows.limit(MAX_SAVED_QUERIES + 1).collect()
-    if len(queries) > MAX_SAVED_QUERIES:
-        raise ValueError("too many saved queries for one run")
     run = new_version_path(results_root)
     report = []
-    for q in queries:
+    for q in rows.toLocalIterator():
         location = f"{run}/query_id={q['query_id']}"
         status, count, error = run_one(spark, q["sql_text"], q["database_name"], location)
         report.append((q["query_id"], q["query_name"], status, count, error, location if status == "succeeded" else None))

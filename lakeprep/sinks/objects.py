@@ -9,12 +9,15 @@ bytes to the same keys again, so retries and reruns are idempotent.
 
 from __future__ import annotations
 
+import hashlib
 import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from lakeprep.sinks.versioned import hadoop_fs
 
 # Ship this module's functions with the tasks, so executors need no
 # installed copy of the package to run the writers.
@@ -22,6 +25,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 OBJECT_REPORT_SCHEMA = "key string, n_bytes bigint, written boolean, error string"
 FILE_REPORT_SCHEMA = "key string, n_lines bigint, n_bytes bigint"
+CHUNK = 1 << 20
+
+
+def qualified(spark: SparkSession, root: str) -> str:
+    """``root`` with the file system that Spark resolves it on."""
+    filesystem, path = hadoop_fs(spark, root)
+    return filesystem.makeQualified(path).toString()
 
 
 def filesystem_for(root: str):
@@ -49,6 +59,7 @@ def write_objects(df: DataFrame, root: str) -> DataFrame:
     row per input row; a row whose write fails reports the error instead of
     failing the job.
     """
+    root = qualified(df.sparkSession, root)
 
     def _write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = filesystem_for(root)
@@ -60,7 +71,7 @@ def write_objects(df: DataFrame, root: str) -> DataFrame:
                 data = content or b""
                 try:
                     _ensure_parent(filesystem, path)
-                    with filesystem.open_output_stream(path, metadata={"Content-Type": content_type}) as out:
+                    with filesystem.open_output_stream(path, compression=None, metadata={"Content-Type": content_type}) as out:
                         out.write(data)
                     keys.append(key), sizes.append(len(data)), oks.append(True), errors.append(None)
                 except (OSError, ValueError) as exc:
@@ -82,6 +93,7 @@ def write_line_files(lines: DataFrame, root: str) -> DataFrame:
     and sorted within partitions, so each task streams its files one after
     another and holds no file in memory.  Returns key, n_lines, n_bytes.
     """
+    root = qualified(lines.sparkSession, root)
     ordered = lines.select("key", "line_no", "text").repartition("key").sortWithinPartitions("key", "line_no")
     schema = pa.schema([("key", pa.string()), ("n_lines", pa.int64()), ("n_bytes", pa.int64())])
 
@@ -118,3 +130,93 @@ def write_line_files(lines: DataFrame, root: str) -> DataFrame:
             yield pa.RecordBatch.from_pydict(done, schema=schema)
 
     return ordered.mapInArrow(_write, FILE_REPORT_SCHEMA)
+
+
+def list_objects(spark: SparkSession, root: str) -> DataFrame:
+    """Every file under ``root``: key (its path below ``root``) and n_bytes.
+
+    The folders right under ``root`` are listed by different tasks.
+    """
+    root = qualified(spark, root)
+
+    def listing(recursive: bool):
+        def _list(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            from pyarrow import fs as pafs
+
+            filesystem, base = filesystem_for(root)
+            for batch in batches:
+                for folder in batch.column(0).to_pylist():
+                    selector = pafs.FileSelector(f"{base}/{folder}".rstrip("/"), allow_not_found=True, recursive=recursive)
+                    found = [i for i in filesystem.get_file_info(selector) if i.is_file or not recursive]
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            pa.array([i.path[len(base) + 1 :] for i in found], pa.string()),
+                            pa.array([i.size if i.is_file else None for i in found], pa.int64()),
+                        ],
+                        ["key", "n_bytes"],
+                    )
+
+        return _list
+
+    schema = "key string, n_bytes bigint"
+    top = spark.createDataFrame([("",)], "key string").mapInArrow(listing(False), schema)
+    folders = top.where("n_bytes IS NULL").select("key").repartition(spark.sparkContext.defaultParallelism)
+    return top.where("n_bytes IS NOT NULL").unionByName(folders.mapInArrow(listing(True), schema))
+
+
+def _digest(filesystem, path: str) -> tuple[int, str]:
+    """Length and SHA-256 of a stored file, read in chunks."""
+    n_bytes, digest = 0, hashlib.sha256()
+    with filesystem.open_input_stream(path, compression=None) as stored:
+        while chunk := stored.read(CHUNK):
+            n_bytes += len(chunk)
+            digest.update(chunk)
+    return n_bytes, digest.hexdigest()
+
+
+def object_digests(spark: SparkSession, root: str) -> DataFrame:
+    """key, n_bytes and sha256 (lower-case hex) of every file under ``root``, from its stored bytes."""
+    keys = list_objects(spark, root).select("key").repartition(spark.sparkContext.defaultParallelism)
+    root = qualified(spark, root)
+
+    def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, base = filesystem_for(root)
+        for batch in batches:
+            rows = [{"key": k, **dict(zip(("n_bytes", "sha256"), _digest(filesystem, f"{base}/{k}")))} for k in batch.column(0).to_pylist()]
+            yield pa.RecordBatch.from_pylist(rows, pa.schema([("key", pa.string()), ("n_bytes", pa.int64()), ("sha256", pa.string())]))
+
+    return keys.mapInArrow(_read, "key string, n_bytes bigint, sha256 string")
+
+
+def copy_objects(pairs: DataFrame, source_root: str, target_root: str) -> DataFrame:
+    """Copy files byte for byte: ``pairs`` has source and target, paths below the two roots.
+
+    Returns source, target, and n_bytes and sha256 of the copy as read back;
+    both are null where the source is no file.
+    """
+    spark = pairs.sparkSession
+    source_root, target_root = qualified(spark, source_root), qualified(spark, target_root)
+    schema = pa.schema([("source", pa.string()), ("target", pa.string()), ("n_bytes", pa.int64()), ("sha256", pa.string())])
+
+    def _copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sources, source_base = filesystem_for(source_root)
+        targets, target_base = filesystem_for(target_root)
+        for batch in batches:
+            rows = []
+            for source, target in zip(*[c.to_pylist() for c in batch.columns]):
+                n_bytes = digest = None
+                if sources.get_file_info(f"{source_base}/{source}").is_file:
+                    path = f"{target_base}/{target}"
+                    _ensure_parent(targets, path)
+                    with (
+                        sources.open_input_stream(f"{source_base}/{source}", compression=None) as read,
+                        targets.open_output_stream(path, compression=None) as out,
+                    ):
+                        while chunk := read.read(CHUNK):
+                            out.write(chunk)
+                    n_bytes, digest = _digest(targets, path)
+                rows.append({"source": source, "target": target, "n_bytes": n_bytes, "sha256": digest})
+            yield pa.RecordBatch.from_pylist(rows, schema)
+
+    spread = pairs.select("source", "target").repartition(spark.sparkContext.defaultParallelism)
+    return spread.mapInArrow(_copy, "source string, target string, n_bytes bigint, sha256 string")

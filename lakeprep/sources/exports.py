@@ -16,7 +16,7 @@ map-side partial aggregation, for the reports that are one row per file.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -76,11 +76,6 @@ def export_files(lines: DataFrame) -> DataFrame:
     )
 
 
-def year_positions(header_fields: Column, years: Iterable[int]) -> dict[int, Column]:
-    """1-based position of each year's label in the header, 0 when absent."""
-    return {y: F.coalesce(F.array_position(header_fields, str(y)).cast("int"), F.lit(0)) for y in years}
-
-
 def all_year_columns(header_fields: Column) -> Column:
     """array<struct<pos int, year int>> of every four-digit header field."""
     indexed = F.transform(

@@ -13,7 +13,7 @@ from tests.conftest import tables_dir
 LATEST = "dataset string, country_code string, year int, value double, country_name string, file_name string"
 
 
-def _brute_force(rows, window_years=10):
+def _brute_force(rows, window_years=100):
     series: dict[tuple, dict[int, float]] = {}
     for r in rows:
         series.setdefault((r["dataset"], r["country_code"]), {})[r["year"]] = r["value"]
@@ -48,7 +48,9 @@ def test_forecast_small_cases(spark):
     rows += [("d", "BBB", 2015, 7.0, "B", "f")]  # one year only: the forecast repeats it
     rows += [("d", "CCC", 2010, 1.0, "C", "f"), ("d", "CCC", 2012, 5.0, "C", "f")]  # a gap year
     out = {r["country_code"]: r for r in analysis.indicator_forecast(spark.createDataFrame(rows, LATEST)).collect()}
-    assert (out["AAA"]["forecast_year"], out["AAA"]["n_years"]) == (2024, 10)
+    assert (out["AAA"]["forecast_year"], out["AAA"]["n_years"]) == (2024, 24)
     assert math.isclose(out["AAA"]["forecast_value"], 10.0 + 2.0 * 2024)
     assert (out["BBB"]["forecast_year"], out["BBB"]["forecast_value"], out["BBB"]["slope"]) == (2016, 7.0, None)
     assert math.isclose(out["CCC"]["forecast_value"], 7.0)
+    recent = analysis.indicator_forecast(spark.createDataFrame(rows, LATEST), window_years=10)
+    assert {r["country_code"]: r["n_years"] for r in recent.collect()} == {"AAA": 10, "BBB": 1, "CCC": 2}

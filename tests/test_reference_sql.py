@@ -47,6 +47,9 @@ CASES = [
     (lake.load_clean_to_database, R.CLEAN_INDICATOR_EXPORTS_SQL),
     (lake.address_site_pages, R.ADDRESS_SITE_PAGES_SQL),
     (lake.publish_site_pages, R.PUBLISH_SITE_PAGES_SQL),
+    (lake.published_objects, R.PUBLISHED_OBJECTS_SQL),
+    (current_values.indicator_value_history, R.INDICATOR_VALUE_HISTORY_SQL),
+    (current_values.fill_indicator_gaps, R.FILL_INDICATOR_GAPS_SQL),
 ]
 
 
