@@ -16,6 +16,9 @@ SHORT_WORD = 8
 KEPT_WORD = 14
 #: New words encoded in one text; longer texts take more time for each word.
 LINES = 24
+#: Up to this many marks behind a word are encoded apart from it.
+MARKS = r"""!"#$%&()*+,-./:;<=>?@[\]^_`{|}~"""
+MAX_MARKS = 3
 
 
 def tokenizer_text(folder: str | None = None) -> str:
@@ -43,8 +46,8 @@ class WordTokenizer:
         self.by_word = before.get("type") == "ByteLevel" and not before.get("add_prefix_space") and not kind.get("normalizer")
         self.newline = self._encode(["\n"])[0] if self.by_word else b""
         self.by_word = self.by_word and len(self.newline) == 4
-        #: Marks that are tokens of their own behind a letter, so that "word," needs no encoding beside "word".
-        self.stops = dict(zip(",.", self._encode([",", "."])))
+        #: Ids of the marks behind a letter, which never join it, so that "word," needs no encoding beside "word".
+        self.ends: dict[str, bytes] = {}
         self.words: dict[str, bytes | None] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
@@ -76,9 +79,12 @@ class WordTokenizer:
             short = {w: ids for w, ids in self.words.items() if len(w) <= SHORT_WORD}
             self.words = short if len(short) < MAX_WORDS // 2 else {}
         new = set().union(*cut).difference(self.words)
-        stopped = [w for w in new if w and w[-1] in self.stops and w[-2:-1].isalpha()]
+        cores = ((w, w.rstrip(MARKS)) for w in new if w and w[-1] in MARKS)
+        marked = {w: core for w, core in cores if core[-1:].isalpha() and len(w) - len(core) <= MAX_MARKS}
+        ends = list({w[len(core) :] for w, core in marked.items()}.difference(self.ends))
+        self.ends.update(zip(ends, self._encode(ends)))
         learned = new
-        new = new.difference(stopped).union({w[:-1] for w in stopped}.difference(self.words))
+        new = new.difference(marked).union(set(marked.values()).difference(self.words))
         learned = learned | new
         inner, first = [], []
         for w in new:
@@ -91,7 +97,7 @@ class WordTokenizer:
         for words, start in ((inner, " "), (first, "\n")):
             if words:
                 self._learn(words, start)
-        self.words.update((w, self.words[w[:-1]] + self.stops[w[-1]]) for w in stopped)
+        self.words.update((w, self.words[core] + self.ends[w[len(core) :]]) for w, core in marked.items())
         out: list[bytes] = []
         whole = []
         for k, (text, words) in enumerate(zip(texts, cut)):
