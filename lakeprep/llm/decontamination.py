@@ -6,9 +6,11 @@
    The benchmark's own passages weigh as much as the corpus, so that the
    latent space keeps them apart even if they are rare in it.
 2. Overlapping windows of every document are compared with every item by the
-   cosine in that space.
-3. A candidate counts if most of the item's words appear in order (longest
-   common subsequence) and so do its rarest terms, which carry its answer.
+   cosine in that space.  A window holds little of a long item, so long items
+   are compared in overlapping parts of a window's size.
+3. A candidate counts if most of the whole item's words appear in order
+   (longest common subsequence) and so do its rarest terms, which carry its
+   answer.
 
 Items are searched in blocks of ``BLOCK_ITEMS``, each against all documents.
 """
@@ -30,11 +32,13 @@ from lakeprep.llm.shared import in_batches
 BLOCK_ITEMS = 256
 #: Words of half a window; a passage to count is one whole window.
 HALF_WINDOW = 20
+#: Items of more words are compared in parts.
+LONG_ITEM = 3 * HALF_WINDOW
 #: Size of the latent space, and of the random matrix that finds it.
 RANK, SKETCH = 96, 112
-#: A word in more than this share of the items, and in more than 3, tells none of them apart.
+#: A word in more than this share of the items' parts, and in more than 3 items, tells none of them apart.
 COMMON_TERM = 0.05
-#: Least cosine of a candidate, and least part of an item's vector that its window holds.
+#: Least cosine of a candidate, and least share of the vector of an item, or of its part, that the window holds.
 MIN_COSINE, MIN_HELD = 0.35, 0.35
 #: Share of an item's words that must follow in order; all of them in items under SHORT_ITEM words.
 MIN_COMMON, SHORT_ITEM = 0.7, 10
@@ -43,6 +47,8 @@ ANSWER_TERMS = 0.25
 #: Documents are read in groups of about so many words.
 GROUP_WORDS = 60_000
 TERMS_IN_ROW = 1024
+#: Windows and parts are compared in blocks of about so many pairs.
+BLOCK_PAIRS = 4_000_000
 
 _SPACES = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 MATCHES = "item_id long, common_share double, word long"
@@ -53,9 +59,17 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").lower().encode().translate(_SPACES).split()
 
 
+def parts_of(words: list[bytes]) -> list[list[bytes]]:
+    """Overlapping parts of a window's size that cover a long item; a short one is its only part."""
+    if len(words) <= LONG_ITEM:
+        return [words]
+    last = len(words) - 2 * HALF_WINDOW
+    return [words[at : at + 2 * HALF_WINDOW] for at in (*range(0, last, HALF_WINDOW), last)]
+
+
 @dataclass
 class Items:
-    """A block of benchmark items and, once fitted, their place in the latent space."""
+    """A block of benchmark items and, once fitted, the place of their parts in the latent space."""
 
     ids: list[int]
     words: list[list[bytes]]
@@ -64,13 +78,18 @@ class Items:
     vectors: np.ndarray | None = None
     answers: list[frozenset[bytes]] = field(default_factory=list)
     bits: list[dict[bytes, int]] = field(default_factory=list)
+    #: The item that each part belongs to.
+    owners: list[int] = field(default_factory=list)
 
     def __post_init__(self) -> None:
-        found = Counter(w for words in self.words for w in set(words))
-        common = {w for w, n in found.items() if n > max(3, COMMON_TERM * len(self.ids))}
-        for words in self.words:
-            own = set(words) - common
-            for w in sorted(own if len(own) >= len(set(words)) / 4 else set(words)):
+        parts = [(k, part) for k, words in enumerate(self.words) for part in parts_of(words)]
+        self.owners = [k for k, _ in parts]
+        in_items = Counter(w for words in self.words for w in set(words))
+        in_parts = Counter(w for _, part in parts for w in set(part))
+        common = {w for w, n in in_parts.items() if in_items[w] > 3 and n > COMMON_TERM * len(parts)}
+        for _, part in parts:
+            own = set(part) - common
+            for w in sorted(own if len(own) >= len(set(part)) / 4 else set(part)):
                 self.terms.setdefault(w, len(self.terms))
         for words in self.words:
             bits: dict[bytes, int] = {}
@@ -78,13 +97,9 @@ class Items:
                 bits[w] = bits.get(w, 0) | 1 << k
             self.bits.append(bits)
 
-    def counts(self) -> np.ndarray:
-        out = np.zeros((len(self.ids), len(self.terms)), dtype=np.float32)
-        for row, words in zip(out, self.words):
-            for w in words:
-                if w in self.terms:
-                    row[self.terms[w]] += 1
-        return out
+    def part_terms(self) -> list[list[int]]:
+        """The terms of each part, repeated ones too."""
+        return [[self.terms[w] for w in part if w in self.terms] for words in self.words for part in parts_of(words)]
 
     def random(self) -> np.ndarray:
         return np.random.default_rng(0).standard_normal((len(self.terms), SKETCH), dtype=np.float32)
@@ -180,12 +195,14 @@ def fit(docs: DataFrame, items: Items) -> None:
     found = np.concatenate([np.frombuffer(r.found, dtype=np.int64) for r in sums]) if sums else np.zeros(len(items.terms))
     products = np.concatenate([np.frombuffer(r.products, dtype=np.float32) for r in sums]).reshape(-1, SKETCH) if sums else 0 * items.random()
     rarity = np.log((1 + (sums[0].passages if sums else 0)) / (1 + found)) + 1
-    counts = items.counts()
-    own = counts.T @ (counts @ items.random())
+    parts, matrix = items.part_terms(), items.random()
+    own = np.zeros_like(matrix)
+    for part in parts:
+        np.add.at(own, part, matrix[part].sum(axis=0))
     own *= max(1.0, np.linalg.norm(products) / max(1e-9, np.linalg.norm(own)))
     axes = np.linalg.svd(rarity[:, None] * (products + own), full_matrices=False)[0][:, :RANK]
     items.places = (rarity[:, None] * axes).astype(np.float32)
-    items.vectors = counts @ items.places
+    items.vectors = np.array([items.places[part].sum(axis=0) for part in parts])
     weight = dict(zip(items.terms, rarity))
     for words in items.words:
         rarest = sorted({w for w in words if w in weight}, key=lambda w: (-weight[w], w))
@@ -206,21 +223,28 @@ def matches(texts: list[str | None], items: Items) -> Iterator[tuple[int, int, f
         last = np.zeros(len(halves), dtype=bool)
         last[firsts[1:] - 1] = True
         windows = halves[:-1] + np.where(last[:-1, None], 0, halves[1:])
-        along = windows @ directions
-        near = (along >= MIN_HELD * size) & (along >= MIN_COSINE * np.linalg.norm(windows, axis=1)[:, None]) & (size > 0)
-        done = set()
-        for window, item in np.argwhere(near):
-            doc = int(np.searchsorted(firsts, window, side="right")) - 1
-            if (doc, item) in done:
-                continue
-            n = len(items.words[item])
-            start = int(window - firsts[doc]) * HALF_WINDOW
-            region = group[doc][max(0, start - n) : start + 2 * HALF_WINDOW + n]
-            common = common_words(items.bits[item], n, region)
-            answer = items.answers[item]
-            if common >= (MIN_COMMON * n if n >= SHORT_ITEM else n) and 2 * len(answer.intersection(region)) >= len(answer):
-                done.add((doc, item))
-                yield first + doc, items.ids[item], common / n, start
+        lengths = np.linalg.norm(windows, axis=1)[:, None]
+        done, tried = set(), None
+        step = max(1, BLOCK_PAIRS // len(size))
+        for at in range(0, len(windows), step):
+            along = windows[at : at + step] @ directions
+            near = (along >= MIN_HELD * size) & (along >= MIN_COSINE * lengths[at : at + step]) & (size > 0)
+            for window, part in np.argwhere(near):
+                window, item = at + int(window), items.owners[part]
+                doc = int(np.searchsorted(firsts, window, side="right")) - 1
+                if (doc, item) in done or (window, item) == tried:
+                    continue
+                tried = window, item
+                n = len(items.words[item])
+                start = (window - int(firsts[doc])) * HALF_WINDOW
+                region = group[doc][max(0, start - n) : start + 2 * HALF_WINDOW + n]
+                answer = items.answers[item]
+                if 2 * len(answer.intersection(region)) < len(answer):
+                    continue
+                common = common_words(items.bits[item], n, region)
+                if common >= (MIN_COMMON * n if n >= SHORT_ITEM else n):
+                    done.add((doc, item))
+                    yield first + doc, items.ids[item], common / n, start
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[Items]:

@@ -314,6 +314,22 @@ def test_benchmark_items_are_found_whole_and_reworded(spark):
     assert clean == {r[0] for r in docs} - {d for d, _ in found} | {900}
 
 
+def test_long_benchmark_items_are_found(spark):
+    rng = random.Random(7)
+    # Made up: items of 61 to 500 words among short ones, each hidden whole, reworded and cut in half.
+    items = [(k, prose(rng, (200, 500, 61, 120, 30)[k % 5])) for k in range(40)]
+    docs, hidden = [], set()
+    for k, (item, text) in enumerate(items * 3):
+        put = text.split()
+        for at in rng.sample(range(len(put)), len(put) // 10 if k // 40 == 1 else 0):
+            put[at] = prose(rng, 1)
+        put = put[: len(put) // 2] if k // 40 == 2 else put
+        docs.append((k, " ".join([prose(rng, rng.randint(0, 300)), *put, prose(rng, rng.randint(0, 300))])))
+        hidden |= {(k, item)} if k // 40 < 2 else set()
+    found = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == hidden
+
+
 def test_common_words_equal_a_plain_subsequence():
     rng = random.Random(0)
     for _ in range(300):
