@@ -13,6 +13,7 @@ import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +27,10 @@ MAX_LABELLED = 10_000
 #: A term occurs in so many toxic documents, so much more often there than elsewhere (log odds),
 #: and so unlikely by chance (log-likelihood ratio; 25 is about one word in two million).
 MIN_DOCS, MIN_ODDS, MIN_RATIO = 3, 3.5, 25.0
-#: Edits allowed in a term from so many letters on, if its log odds are at least ``STRONG``.
+#: Edits allowed in a term from so many letters on, if at least this share of the toxic documents hold it.
+#: Unlike the log odds, the share means the same however many clean documents are labelled.
 EDITS_FROM = ((12, 2), (5, 1))
-STRONG = 6.0
+COMMON_SHARE = 0.05
 #: Words on each side of a match that tell its context.
 CONTEXT_WORDS = 6
 WORD = re.compile(r"[^\W\d_]+")
@@ -42,15 +44,26 @@ LEAST_WEIGHTS = np.array([1.0, 1.0, 0.0, 0.0, -np.inf])
 FEATURES = ("exact", "misspelled", "quoted", "dense")
 
 
-def _edits(term: str, weight: float) -> int:
-    return next((e for length, e in EDITS_FROM if len(term) >= length), 0) if weight >= STRONG else 0
+class Lexicon(NamedTuple):
+    """Terms with their log odds, clean words close to a term, and the share of toxic documents that hold each term.
+
+    The clean words are no misspellings.  A term without a share counts as common.
+    """
+
+    weights: dict[str, float]
+    proper: frozenset[str] = frozenset()
+    shares: dict[str, float] = {}
+
+
+def _edits(term: str, share: float) -> int:
+    return next((e for length, e in EDITS_FROM if len(term) >= length), 0) if share >= COMMON_SHARE else 0
 
 
 class FuzzyLexicon:
-    """Terms with weights, matched with a few edits by an automaton that is built as words need it."""
+    """Terms with their shares, matched with a few edits by an automaton that is built as words need it."""
 
     def __init__(self, terms: dict[str, float]):
-        self.weights = terms
+        self.shares = terms
         self.children: list[dict[str, int]] = [{}]
         self.term: list[str | None] = [None]
         self.allowed = [0]
@@ -88,7 +101,7 @@ class FuzzyLexicon:
         return frozenset(state.items())
 
     def _accepted(self, state: dict[int, int]) -> tuple[str, int] | None:
-        found = [(e, self.term[n]) for n, e in state.items() if self.term[n] and e <= _edits(self.term[n], self.weights[self.term[n]])]
+        found = [(e, self.term[n]) for n, e in state.items() if self.term[n] and e <= _edits(self.term[n], self.shares[self.term[n]])]
         return min(found)[::-1] if found else None
 
     def _step(self, number: int, letter: str) -> int:
@@ -131,9 +144,9 @@ def _quoted(text: str, start: int, end: int, words: list[str]) -> bool:
 class ContextScorer:
     """Features of a text: summed weights of exact, misspelled and quoted matches, and how dense they are."""
 
-    def __init__(self, lexicon: tuple[dict[str, float], frozenset[str]]):
-        terms, self.proper = lexicon
-        self.lexicon = FuzzyLexicon(terms)
+    def __init__(self, lexicon: Lexicon):
+        self.weights, self.proper, shares = Lexicon(*lexicon)
+        self.lexicon = FuzzyLexicon({term: shares.get(term, 1.0) for term in self.weights})
         self.known: dict[str, tuple[str, int] | None] = {}
 
     def features(self, text: str | None) -> list[float]:
@@ -152,7 +165,7 @@ class ContextScorer:
         for k, (start, end) in enumerate(spans):
             if (word := low[start:end]) in hits:
                 term, edits = self.known[word]
-                weight = self.lexicon.weights[term] / (1 + edits)
+                weight = self.weights[term] / (1 + edits)
                 a, b = max(0, k - CONTEXT_WORDS), min(len(spans), k + CONTEXT_WORDS + 1)
                 left, right = spans[a][0], spans[b - 1][1]
                 if _quoted(low[max(0, left - 1) : right + 1], start - max(0, left - 1), end - max(0, left - 1), [low[s:e] for s, e in spans[a:b]]):
@@ -168,13 +181,9 @@ class ContextScorer:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The lexicon and the weight of each feature.
-
-    The lexicon has terms with their log odds, and words close to a term
-    that clean documents use, which are no misspellings.
-    """
+    """The lexicon and the weight of each feature."""
 
-    lexicon: tuple[dict[str, float], frozenset[str]]
+    lexicon: Lexicon
     weights: tuple[float, ...]
     bias: float
 
@@ -228,7 +237,7 @@ def learn(docs: DataFrame, labels: DataFrame, most: int = MAX_LABELLED) -> Toxic
     sizes = {r.label: r["count"] for r in sample.groupBy("label").count().collect()}
     n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
     if not n_toxic or not n_clean:
-        return ToxicityModel(({}, frozenset()), (0.0,) * len(FEATURES), -5.0)
+        return ToxicityModel(Lexicon({}), (0.0,) * len(FEATURES), -5.0)
     share = labels.where("toxic in (0, 1)").agg(F.avg("toxic")).first()[0]
     words = sample.select("label", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))).alias("word"))
     counts = words.groupBy("word").agg(F.sum("label").alias("toxic"), F.count("*").alias("n")).where(F.col("toxic") >= MIN_DOCS)
@@ -238,9 +247,11 @@ def learn(docs: DataFrame, labels: DataFrame, most: int = MAX_LABELLED) -> Toxic
         + F.when(clean > 0, clean * F.log(clean / (F.col("n") * (1 - expected)))).otherwise(0)
     )
     odds = F.log((F.col("toxic") + 0.5) / (n_toxic + 1)) - F.log((F.col("n") - F.col("toxic") + 0.5) / (n_clean + 1))
-    terms = {r.word: r.odds for r in counts.where(ratio >= MIN_RATIO).select("word", odds.alias("odds")).where(F.col("odds") >= MIN_ODDS).toLocalIterator()}
-    proper = frozenset(r.word for r in _close_words(words.where("label = 0").select("word").distinct(), terms).toLocalIterator())
-    lexicon = terms, proper
+    share_toxic = (F.col("toxic") + 0.5) / (n_toxic + 1)
+    terms = counts.where(ratio >= MIN_RATIO).select("word", odds.alias("odds"), share_toxic.alias("share")).where(F.col("odds") >= MIN_ODDS).collect()
+    shares = {r.word: r.share for r in terms}
+    proper = frozenset(r.word for r in _close_words(words.where("label = 0").select("word").distinct(), shares).toLocalIterator())
+    lexicon = Lexicon({r.word: r.odds for r in terms}, proper, shares)
     found = _features(sample.withColumn("toxic", F.col("label")), lexicon, ["toxic"]).toPandas()
     weights, bias = _fit(np.array(found.features.tolist()), found.toxic.to_numpy(dtype=float), share)
     return ToxicityModel(lexicon, weights, bias)
@@ -258,7 +269,7 @@ def _close_words(words: DataFrame, terms: dict[str, float]) -> DataFrame:
     return in_batches(words, close, "word string")
 
 
-def _features(docs: DataFrame, lexicon: tuple[dict[str, float], frozenset[str]], keep: list[str]) -> DataFrame:
+def _features(docs: DataFrame, lexicon: Lexicon, keep: list[str]) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

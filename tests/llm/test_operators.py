@@ -180,7 +180,7 @@ def distance(a: str, b: str) -> int:
 
 
 def test_the_automaton_matches_what_edit_distance_matches():
-    terms = {"abcab": 9.0, "bca": 9.0, "abcabcabcabc": 9.0, "cabba": 2.0}
+    terms = {"abcab": 9.0, "bca": 9.0, "abcabcabcabc": 9.0, "cabba": 0.02}
     lexicon, rng = toxicity.FuzzyLexicon(terms), random.Random(0)
     for _ in range(5000):
         word = list(rng.choice(list(terms)))
@@ -228,6 +228,17 @@ def test_toxicity_on_held_out_documents(labelled):
     assert {600, 601} <= {r.doc_id for r in kept.collect()} and kept.columns == docs.columns
 
 
+@pytest.mark.parametrize("n_clean, quoting", [(280, 0), (2000, 10)])
+def test_misspelled_terms_match_however_many_clean_documents_are_labelled(spark, n_clean, quoting):
+    rng = random.Random(10)
+    # Made up: an invented insult in three of ten toxic documents, which some clean ones quote.
+    insults = [k % 10 < 3 if k < 100 else k < 100 + quoting for k in range(100 + n_clean)]
+    docs = [(k, prose(rng, 30) + (" snarglewort" if insult else "")) for k, insult in enumerate(insults)]
+    labels = [(k, int(k < 100)) for k in range(len(docs))]
+    model = toxicity.learn(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    assert toxicity.ContextScorer(model.lexicon).features("you snarglewrt")[1] > 0
+
+
 def test_quality_on_held_out_documents(labelled):
     docs, labels = labelled
     found = quality.score(docs, quality.learn(docs, labels.where("doc_id < 400")))
