@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 #: What is looked for, first match first.
 PATTERNS = {
-    "email": r"(?<![\w.+-])[\w.+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
+    "email": r"(?<![\w\p{L}\p{M}.+-])[\w\p{L}\p{M}.+-]++@[\p{IsLatin}\p{M}\d-]++(?:\.[\p{IsLatin}\p{M}\d-]++)+",
     "secret": r"(?i:(?:token|secret|password|api_?key)\s?[=:]\s?[\"'])[A-Za-z0-9+/_=-]{16,}+",
     "date": r"(?<![\d.-])(?:19|20)\d\d-[01]\d-[0-3]\d(?![\d-])",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\.?\d)",
@@ -28,6 +28,12 @@ PATTERNS = {
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "card": r"(?<![\d.-])\d(?:[ -]?\d){12,18}(?![\d-])",
 }
+#: Digits that may hold a card number and others beside it, with the characters around them.
+DIGITS = r"(?<!\d)[.-]?\d(?:[ -]?\d){12,}+-?"
+#: How card numbers are usually written.
+CARD_GROUPS = (r"\d{4}([ -])\d{4}\2\d{4}\2\d{4}\2\d{3}", r"\d{4}([ -])\d{4}\2\d{4}\2\d{4}", r"\d{4}([ -])\d{6}\2\d{4,5}", r"\d{13,19}")
+#: What may stand around one: no further digits, but a short number joined by a hyphen.
+CARD_START, CARD_END = r"(?:(?<![\d.-])|(?<=(?<![\d.-])\d{1,4}-))", r"(?!\d|-(?!\d{1,4}(?![\d-])))"
 #: Days from 1900-01-01 to 2099-12-31, the product of the two halves that are permuted.
 FIRST_DAY, DAYS = "1900-01-01", (17, 4297)
 
@@ -130,11 +136,27 @@ def _number(found: Column, key: str) -> Column:
 
 
 PSEUDONYMS = {"email": _email, "secret": _secret, "date": _date, "ip": _ip, "phone": _phone, "ssn": _number, "card": _card}
-ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+NO_CARDS = "|".join(f"(?:{p})" for kind, p in PATTERNS.items() if kind != "card")
+
+
+def pattern_for(text: Column) -> Column:
+    """What to look for in ``text``: ``NO_CARDS``, and the valid card numbers it holds.
+
+    A pattern can't test check digits, and a short number beside a card looks
+    like a part of it; so every reading of the digits is tried first.
+    """
+    def readings(digits: Column) -> Column:
+        usual = (F.regexp_extract_all(digits, F.lit(f"{CARD_START}(?=({g}){CARD_END})"), F.lit(1)) for g in CARD_GROUPS)
+        return F.concat(F.regexp_extract_all(digits, F.lit(PATTERNS["card"]), F.lit(0)), *usual)
+
+    found = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(DIGITS), F.lit(0)), readings))
+    valid = F.array_distinct(F.filter(found, lambda c: check_sum(F.regexp_replace(c, r"\D", "")) == 0))
+    with_cards = lambda v: F.concat(F.lit(f"{NO_CARDS}|{CARD_START}(?:"), F.array_join(v, "|"), F.lit(f"){CARD_END}"))
+    return _with(valid, lambda v: F.when(F.size(v) > 0, with_cards(v)).otherwise(NO_CARDS))
 
 
 def pseudonym(found: Column, key: str) -> Column:
-    """What replaces one match of ``ANY``."""
+    """What replaces one match of the pattern for a text."""
     kinds = [(found.rlike(f"^(?:{PATTERNS[kind]})$"), PSEUDONYMS[kind](found, key)) for kind in PATTERNS]
     return reduce(lambda rest, k: F.when(k[0], k[1]).otherwise(rest), reversed(kinds), found)
 
@@ -146,13 +168,13 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     The same ``key`` gives the same pseudonyms; keep it secret.
     """
     names = {c.lower() for c in docs.columns}
-    found, made = (next(f"_{n}{k}" for k in range(len(names) + 1) if f"_{n}{k}" not in names) for n in ("found", "made"))
-    matched = docs.withColumn(found, F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))
+    sought, found, made = (next(f"_{n}{k}" for k in range(len(names) + 1) if f"_{n}{k}" not in names) for n in ("sought", "found", "made"))
+    matched = docs.withColumn(sought, pattern_for(F.col("text"))).withColumn(found, F.regexp_extract_all("text", F.col(sought), F.lit(0)))
     changed = matched.withColumn(made, F.when(F.size(found) > 0, F.transform(found, lambda m: pseudonym(m, key))))
-    gaps = F.split("text", ANY, -1)
+    gaps = F.split("text", F.col(sought), -1)
     joined = F.array_join(F.flatten(F.zip_with(gaps, made, lambda gap, new: F.array(gap, F.coalesce(new, F.lit(""))))), "")
     replaced = F.size(F.filter(F.arrays_zip(F.col(found).alias("a"), F.col(made).alias("b")), lambda m: m.a != m.b))
     return changed.withColumns({
         "text": F.when(F.col(made).isNotNull(), joined).otherwise(F.col("text")),
         "n_replaced": F.when(F.col(made).isNotNull(), replaced).otherwise(0),
-    }).drop(found, made)
+    }).drop(sought, found, made)

@@ -295,6 +295,21 @@ def test_pseudonyms_keep_format_and_links(spark, docs):
     assert sorted(plain.drop("n_replaced").collect(), key=str) == sorted(docs.drop("n_replaced").collect(), key=str)
 
 
+def test_cards_beside_short_numbers_and_mail_names_with_accents(spark):
+    # Made up: test card numbers that no bank issues, and invented addresses.
+    card = "4111 1111 1111 1111"
+    texts = [
+        f"{card} 12/27", "4111111111111111 123", "3 4111111111111111", f"1234 {card} 12/27", "4111-1111-1111-1111-123", "3782 822463 10005 12",
+        f"{card} 803-555-0151", f"{card} 5500 0000 0000 0004", "mail rené@example.com", "mail muñoz@example.com", "mail info@müller.example",
+    ]
+    kept = [r" 12/27$", r" 123$", r"^3 ", r"^1234 .* 12/27$", r"-123$", r" 12$", "", "", "^mail user", "^mail user", "^mail user"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = pseudonyms.pseudonymize(df, "key").orderBy("doc_id").collect()
+    assert [r.n_replaced for r in out] == [1] * 6 + [2, 2] + [1] * 3
+    for r, pattern in zip(out, kept):
+        assert re.search(pattern, r.text) and not re.search("1111.?1111|822463|555-0151|0000 0004|ren|mu|info|müller", r.text)
+
+
 def test_digits_are_permuted(spark):
     df = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("d"))
     found = [r[0] for r in df.select(pseudonyms.permuted_digits(F.col("d"), "k", "t")).collect()]
