@@ -415,6 +415,14 @@ def test_shards_are_even_and_keep_equal_texts(spark):
     assert all(len(places[texts[k]]) == 1 for k in range(40))
 
 
+def test_a_group_that_fits_into_a_shard_stays_whole(spark):
+    rng = random.Random(11)
+    texts = [prose(rng, 50) for _ in range(2000)]
+    copies = sum(len(t) + 1 for t in texts) // 4 // 2 // 200
+    found = sharding.assign_shards(spark.createDataFrame(list(enumerate(texts + ["x" * 199] * copies)), "doc_id long, text string"), 4).collect()
+    assert len({r.shard for r in found if r.doc_id >= 2000}) == 1 and len(found) == 2000 + copies
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
