@@ -423,6 +423,18 @@ def test_a_group_that_fits_into_a_shard_stays_whole(spark):
     assert len({r.shard for r in found if r.doc_id >= 2000}) == 1 and len(found) == 2000 + copies
 
 
+def test_groups_stay_whole_where_nearly_all_texts_repeat(spark):
+    rng = random.Random(12)
+    texts = [prose(rng, 50) for _ in range(400)] * 5
+    found = sharding.assign_shards(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 4).collect()
+    places, sizes = {}, [0] * 4
+    for r in found:
+        places.setdefault(r.doc_id % 400, set()).add(r.shard)
+        sizes[r.shard] += r.size
+    assert len(found) == 2000 and sum(len(p) > 1 for p in places.values()) < 4
+    assert max(sizes) - min(sizes) < 0.02 * sum(sizes) / 4
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
