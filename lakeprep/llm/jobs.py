@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeprep.llm import decontamination, packing, pseudonyms, quality, quality_rules, sharding, simhash, token_files, toxicity
+from lakeprep.llm import byte_pairs, decontamination, packing, pseudonyms, quality, quality_rules, sharding, simhash, token_files, toxicity
 from lakeprep.llm.shared import shared_folder
 from lakeprep.sources.tables import read_table
 
@@ -81,3 +81,14 @@ def documents_without_personal_data(spark: SparkSession, tables_dir: str) -> Dat
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that contain benchmark items, reworded ones included, and where."""
     return decontamination.find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def byte_pair_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every document by byte pairs and decode it again, with a digest of the ids and of the decoded bytes."""
+    encoded = byte_pairs.encode(read_table(spark, tables_dir, "documents"))
+    return byte_pairs.decode(encoded).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("bytes", 256).alias("decoded_sha256"),
+    )

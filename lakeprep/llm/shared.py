@@ -10,6 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakeprep.session import checkpoint_dir
 
@@ -17,9 +18,9 @@ PACKAGE = Path(__file__).resolve().parent.parent
 _shipped: set[str] = set()
 
 
-def in_batches(df: DataFrame, function: Callable, schema: str) -> DataFrame:
-    """``df.mapInArrow`` for a function of this package, which is sent to the workers once per application."""
-    context = df.sparkSession.sparkContext
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the workers, once per application, so that tasks can call its functions."""
+    context = spark.sparkContext
     if context.applicationId not in _shipped and PACKAGE.is_dir():
         archive = Path(tempfile.mkdtemp(prefix="package-")) / f"{PACKAGE.name}.zip"
         with zipfile.ZipFile(archive, "w") as out:
@@ -27,6 +28,11 @@ def in_batches(df: DataFrame, function: Callable, schema: str) -> DataFrame:
                 out.write(path, path.relative_to(PACKAGE.parent))
         context.addPyFile(str(archive))
         _shipped.add(context.applicationId)
+
+
+def in_batches(df: DataFrame, function: Callable, schema: str | StructType) -> DataFrame:
+    """``df.mapInArrow`` for a function of this package."""
+    ship_package(df.sparkSession)
     return df.mapInArrow(function, schema)
 
 

@@ -32,9 +32,10 @@ class WordTokenizer:
 
     A byte-level tokenizer never joins a word to the white space after it, so
     a text is cut before single spaces and newlines and each word is encoded
-    once.  White space in longer runs is not independent of its neighbours: a
-    text with such a run is encoded in one piece, as is every text when the
-    tokenizer is of another kind.
+    once.  White space in longer runs is not independent of its neighbours, and
+    an added token such as an end mark is found before words are: a text with
+    either is encoded in one piece, as is every text when the tokenizer is of
+    another kind.
     """
 
     def __init__(self, definition: str):
@@ -44,6 +45,7 @@ class WordTokenizer:
         kind = json.loads(definition)
         before = kind.get("pre_tokenizer") or {}
         self.by_word = before.get("type") == "ByteLevel" and not before.get("add_prefix_space") and not kind.get("normalizer")
+        self.added = [token["content"] for token in kind.get("added_tokens") or []]
         self.newline = self._encode(["\n"])[0] if self.by_word else b""
         self.by_word = self.by_word and len(self.newline) == 4
         #: Ids of the marks behind a letter, which never join it, so that "word," needs no encoding beside "word".
@@ -74,7 +76,10 @@ class WordTokenizer:
         texts = [t or "" for t in texts]
         if not self.by_word:
             return self._encode(texts)
-        cut = [("\n" + t).replace("\n", " \n").split(" ")[1:] for t in texts]
+        cut = [
+            [""] if any(token in t for token in self.added) else ("\n" + t).replace("\n", " \n").split(" ")[1:]
+            for t in texts
+        ]
         if len(self.words) > MAX_WORDS:
             short = {w: ids for w, ids in self.words.items() if len(w) <= SHORT_WORD}
             self.words = short if len(short) < MAX_WORDS // 2 else {}
