@@ -50,44 +50,50 @@ def usable_rows(embeddings: DataFrame) -> DataFrame:
 
 @dataclass
 class Candidates:
-    """One block's rows of one dimension count, with a sorted list for each dimension and direction."""
+    """One block's rows of one dimension count, by id, with a sorted list for each dimension and direction."""
 
     ids: np.ndarray
     labels: np.ndarray
     vectors: np.ndarray
 
     def __post_init__(self) -> None:
-        rising = np.argsort(self.vectors, axis=0, kind="stable").T
+        rising = np.argsort(self.vectors, axis=0, kind="stable").T.astype(np.int32)
         #: lists[0] starts with the largest components, lists[1] with the smallest.
         self.lists = np.stack([rising[:, ::-1], rising])
         self.values = np.take_along_axis(self.vectors.T[None], self.lists, axis=2)
+        # Sums of products that stay below these limits are exact, and faster, as floating-point numbers.
+        most = int(np.abs(self.vectors).max(initial=0)) ** 2 * self.vectors.shape[1]
+        self.factors = self.vectors.astype(np.float32 if most < 2**24 else np.float64 if most < 2**53 else np.int64)
 
     def best(self, anchor: np.ndarray, allowed: np.ndarray, windows: Sequence[tuple[int, int]], k: int) -> list[np.ndarray]:
         """For each window (least and most score), positions of its first ``k`` allowed rows by score, then id."""
         dims, n = np.arange(len(anchor)), len(self.ids)
         side = (anchor < 0).astype(int)
-        lists, values = self.lists[side, dims], self.values[side, dims]
+        factors = anchor.astype(self.factors.dtype)
         seen = ~allowed
         scores = np.zeros(n, dtype=np.int64)
         held = [np.empty(0, dtype=np.int64) for _ in windows]
         start, stop = 0, min(FIRST_DEPTH, n)
         while start < n:
             met = np.zeros(n, dtype=bool)
-            met[lists[:, start:stop]] = True
+            met[self.lists[side, dims, start:stop]] = True
             new = np.flatnonzero(met & ~seen)
             seen[new] = True
-            scores[new] = self.vectors[new] @ anchor
-            threshold = int(values[:, stop - 1] @ anchor)
+            scores[new] = self.factors[new] @ factors
+            threshold = int(self.values[side, dims, stop - 1] @ anchor)
+            by_score = new[np.argsort(-scores[new], kind="stable")]
+            falling = -scores[by_score]
             needed = False
             for w, (least, most) in enumerate(windows):
-                inside = new[(scores[new] >= least) & (scores[new] <= most)]
+                first = falling.searchsorted(-most)
+                inside = by_score[first : min(first + k, falling.searchsorted(-least, side="right"))]
                 if len(inside):
                     rows = np.r_[held[w], inside]
-                    held[w] = rows[np.lexsort((self.ids[rows], -scores[rows]))[:k]]
+                    held[w] = rows[np.lexsort((rows, -scores[rows]))[:k]]
                 last = scores[held[w][-1]] if len(held[w]) == k else least
                 # A row not met yet may still tie with the last one and have a smaller id.
                 needed |= threshold >= last
-            if not needed:
+            if not needed or seen.all():
                 break
             start, stop = stop, min(2 * stop, n)
         return [np.column_stack([self.ids[rows], scores[rows]]) for rows in held]
@@ -124,6 +130,7 @@ def _search(anchors: DataFrame, rows: DataFrame, same_label: bool, k: int) -> Da
             at = np.flatnonzero(~is_anchor & (sizes == size))
             if not len(at):
                 continue
+            at = at[np.argsort(ids[at])]
             block = Candidates(ids[at], labels[at], flat[starts[at][:, None] + np.arange(size)])
             for a in np.flatnonzero(is_anchor & (sizes == size)):
                 allowed = (block.labels == labels[a]) == same_label
@@ -156,7 +163,7 @@ def mine(rows: DataFrame, anchors: DataFrame, positives: int = POSITIVES, negati
     """
     rows = saved(rows)
     chosen = rows.join(anchors.select("vec_id").distinct(), "vec_id", "left_semi")
-    any_score = F.array(F.struct(F.lit(-(2**63)).alias("least"), F.lit(2**63 - 1).alias("most")))
+    any_score = F.array(F.struct(F.lit(-(2**62)).alias("least"), F.lit(2**62).alias("most")))
     near = saved(_search(chosen.withColumn("windows", any_score), rows, True, positives))
     least, most = F.expr(f"({LEAST_SHARE} * score + 99) DIV 100"), F.expr(f"({MOST_SHARE} * score) DIV 100")
     pairs = near.where("score >= 0").groupBy(F.col("anchor_id").alias("vec_id")).agg(
