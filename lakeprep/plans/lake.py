@@ -16,8 +16,8 @@ from lakeprep.plans import cleaning
 from lakeprep.plans import queries as query_jobs
 from lakeprep.session import source_lake
 from lakeprep.sinks.jdbc import EMBEDDED_URL, read_jdbc, replace_table
-from lakeprep.sinks.objects import copy_objects, object_digests, write_line_files, write_objects
-from lakeprep.sinks.versioned import hadoop_fs, new_version_path, path_exists, read_text_file, write_text_file, write_versioned
+from lakeprep.sinks.objects import copy_objects, list_objects, object_digests, write_line_files, write_objects
+from lakeprep.sinks.versioned import current_version, hadoop_fs, new_version_path, path_exists, read_text_file, write_text_file, write_versioned
 from lakeprep.sources.files import read_export_lines
 from lakeprep.sources.tables import export_lines, read_table
 
@@ -64,7 +64,8 @@ def stage_files(spark: SparkSession, manifest: DataFrame, source: str, lake: str
 def stage_source_files(spark: SparkSession, manifest: DataFrame, source: str, lake: str) -> DataFrame:
     """Copy the files of folder ``source`` to ``<lake>/datasets/<dataset>/<path>`` as the manifest says.
 
-    ``manifest`` has entry_id, path and dataset.  Bytes stay as they are.
+    ``manifest`` has entry_id, path, dataset and perhaps listed_at.  Bytes stay as
+    they are.  Where two files have one target, the one listed last is copied.
     Returns one row per entry: status ("refused" for an empty, absolute or
     climbing path or dataset, "missing", "empty" or "staged"), the target
     below ``lake``, and the copy's length and SHA-256.
@@ -74,19 +75,22 @@ def stage_source_files(spark: SparkSession, manifest: DataFrame, source: str, la
     def unsafe(path: F.Column) -> F.Column:
         return path.isNull() | (path == "") | path.startswith("/") | F.array_contains(F.split(path, "/"), "..")
 
-    listed = manifest.select("entry_id", "path", dataset.alias("dataset")).select(
+    order = [c for c in ("listed_at", "entry_id") if c in manifest.columns]
+    there = list_objects(spark, source).select(F.col("key").alias("path"), F.col("n_bytes").alias("_size"))
+    listed = manifest.select(*order, "path", dataset.alias("dataset")).join(there, "path", "left").select(
         "*",
         F.when(~unsafe(F.col("dataset")) & ~unsafe(F.col("path")), F.concat_ws("/", F.lit("datasets"), "dataset", "path")).alias("target"),
     )
-    pairs = listed.where(F.col("target").isNotNull()).select(F.col("path").alias("source"), "target").distinct()
-    copied = copy_objects(pairs, source, lake).drop("source")
+    found = listed.where(F.col("target").isNotNull() & F.col("_size").isNotNull())
+    last = found.groupBy("target").agg(F.max_by("path", F.struct(*order)).alias("source"))
+    copied = copy_objects(last, source, lake).drop("source")
     status = (
-        F.when(F.col("target").isNull(), "refused").when(F.col("n_bytes").isNull(), "missing")
-        .when(F.col("n_bytes") == 0, "empty").otherwise("staged")
+        F.when(F.col("target").isNull(), "refused").when(F.col("_size").isNull(), "missing")
+        .when(F.col("_size") == 0, "empty").otherwise("staged")
     )
     report = listed.join(copied, "target", "left").select(
         "entry_id", "path", "dataset", status.alias("status"),
-        F.when(F.col("n_bytes").isNotNull(), F.col("target")).alias("target"), "n_bytes", "sha256",
+        F.when(F.col("_size").isNotNull(), F.col("target")).alias("target"), "n_bytes", "sha256",
     )
     # The report is stored once, so the files are copied once.
     return spark.read.parquet(write_versioned(spark, f"{lake}/_reports/source_files", lambda p: report.write.parquet(p)))
@@ -107,8 +111,11 @@ def clean_staged_files(spark: SparkSession, tables_dir: str, lake: str | None =
     as delivered lines are.  dataset is the folder the file was staged to.
     """
     root = _root(spark, lake, tables_dir)
-    stage(spark, read_table(spark, tables_dir, "file_manifest"), export_lines(spark, tables_dir), root)
-    rows, _ = reshape.clean_exports(read_export_lines(spark, f"{root}/datasets", full_names=True))
+    report = stage(spark, read_table(spark, tables_dir, "file_manifest"), export_lines(spark, tables_dir), root)
+    # Other jobs may keep files under the same folder.
+    staged = report.where("status = 'staged'").select(F.concat_ws("/", "dataset", "file_name").alias("file_name"))
+    lines = read_export_lines(spark, f"{root}/datasets", full_names=True).join(staged, "file_name", "left_semi")
+    rows, _ = reshape.clean_exports(lines)
     return rows.withColumn("file_name", F.substring_index("file_name", "/", -1)).select(*reshape.CLEAN_COLUMNS)
 
 
@@ -249,7 +256,7 @@ def lake_refresh(spark: SparkSession, tables_dir: str, lake: str | None = None)
         rows, rejected = reshape.clean_exports(lines)
         clean_version = cleaning.write_clean_output(spark, rows, rejected, f"{root}/clean")
         finish("clean_indicator_exports", clean_version)
-    if done("catalog_datasets") is None or not _catalog_present(spark):
+    if done("catalog_datasets") is None or not _catalog_present(spark, f"{root}/catalog"):
         cleaned = cleaning.read_clean_output(spark, clean_version)
         catalog(spark, cleaned, manifest, root)
         finish("catalog_datasets", f"{root}/catalog")
@@ -271,6 +278,10 @@ def _unfinished_run(spark: SparkSession, refreshes: str) -> str | None:
     return f"{refreshes}/{runs[-1]}"
 
 
-def _catalog_present(spark: SparkSession) -> bool:
-    """The catalog lives in the session; a new session registers again."""
-    return bool(spark.catalog.databaseExists(DATABASE)) and len(spark.catalog.listTables(DATABASE)) > 0
+def _catalog_present(spark: SparkSession, catalog_root: str) -> bool:
+    """Whether the session's catalog holds the tables of the newest version; a new session registers them again."""
+    version = current_version(spark, catalog_root)
+    if version is None or not spark.catalog.databaseExists(DATABASE):
+        return False
+    tables = [t.name for t in spark.catalog.listTables(DATABASE) if t.tableType == "EXTERNAL"]
+    return any(catalog_jobs.lies_under(spark, DATABASE, name, version) for name in tables)

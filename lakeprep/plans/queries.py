@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
 from lakeprep.operators.saved_queries import TRAILING
+from lakeprep.plans.catalog import distinct_names
 from lakeprep.sinks.csv import write_csv
 from lakeprep.sinks.versioned import mark_committed, new_version_path
 
@@ -46,12 +47,7 @@ def _first_line(message: str) -> str:
 
 def _storable(result: DataFrame) -> DataFrame:
     """``result`` as CSV can hold it: nested values as JSON text, repeated column names numbered."""
-    names: list[str] = []
-    for name in result.columns:
-        taken, k, new = {n.lower() for n in names}, 2, name
-        while new.lower() in taken:
-            new, k = f"{name}_{k}", k + 1
-        names.append(new)
+    names = distinct_names(result.columns)
     plain = result.toDF(*[f"_{i}" for i in range(len(names))])
     nested = (ArrayType, MapType, StructType)
     return plain.select(

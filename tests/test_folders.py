@@ -13,7 +13,7 @@ import pytest
 
 from lakeprep.operators import reference_sql as R
 from lakeprep.operators import reshape
-from lakeprep.plans import checks, current_values, lake
+from lakeprep.plans import catalog, checks, current_values, lake
 from lakeprep.plans.queries import run_saved_queries
 from lakeprep.sinks.jdbc import load_jdbc, move_rows, read_jdbc, replace_table
 from lakeprep.sources.folders import clean_export_folder, economic_records
@@ -83,6 +83,51 @@ def test_source_files_are_staged_byte_for_byte(spark, scratch_dir):
         assert sum(len(files) for _, _, files in os.walk(f"{target}/datasets")) == 3
 
 
+def test_of_two_files_with_one_target_the_last_listed_is_staged(spark, scratch_dir):
+    source, target = f"{scratch_dir}/in", f"{scratch_dir}/lake"
+    _put(f"{source}/c", "first"), _put(f"{source}/b/c", "second")
+    entries = [(1, "b/c", "a", 2), (2, "c", "a/b", 1), (3, "c", "a", 1)]
+    manifest = spark.createDataFrame(entries, "entry_id long, path string, dataset string, listed_at int")
+    report = lake.stage_source_files(spark, manifest, source, target).orderBy("entry_id").collect()
+    assert [(r["entry_id"], r["target"], r["n_bytes"]) for r in report] == [
+        (1, "datasets/a/b/c", 6), (2, "datasets/a/b/c", 6), (3, "datasets/a/c", 5)
+    ]
+
+
+def test_crawled_folders_become_tables_and_follow_their_files(spark, scratch_dir):
+    source, root = f"{scratch_dir}/tables", f"{scratch_dir}/lake"
+    _put(f"{source}/Trade_data/a.csv", "﻿code,n,Year\r\nAAA,1,..\r\n\r\nBBB,,2020\r\n")
+    _put(f"{source}/Trade_data/b.csv.gz", 'year,n,code,\n7,"9223372036854775807",CCC,\n7,3,CCC,')
+    _put(f"{source}/Trade_data/empty.csv", "")
+    _put(f"{source}/plain/c.csv", "x,unused\n1.5,\n2,\n")
+    _put(f"{source}/plain/notes.txt", "no table")
+    _put(f"{source}/loose.csv", "x\n1")
+    expected = {
+        ("Trade_crawler_Trade_data", "Year", "string", 4, 2), ("Trade_crawler_Trade_data", "code", "string", 4, 4),
+        ("Trade_crawler_Trade_data", "n", "bigint", 4, 3), ("Trade_crawler_Trade_data", "year", "bigint", 4, 2),
+        ("plain_crawler_plain", "x", "double", 2, 2), ("plain_crawler_plain", "unused", "string", 2, 0),
+    }
+    for _ in range(2):
+        assert set(map(tuple, catalog.crawl_folders(spark, source, root, "crawled_test").collect())) == expected
+    trade = spark.table("crawled_test.trade_crawler_trade_data")
+    assert trade.columns == ["Year", "code", "n", "year_2"] and trade.where("n = 9223372036854775807 AND year_2 = 7").count() == 1
+    _put(f"{source}/plain/d.csv", "x\nword")
+    found = {r["column_name"]: r for r in catalog.crawl_folders(spark, source, root, "crawled_test").where("table_name = 'plain_crawler_plain'").collect()}
+    assert (found["x"]["data_type"], found["x"]["n_rows"]) == ("string", 3)
+    assert spark.table("crawled_test.plain_crawler_plain").count() == 3
+
+
+def test_dataset_names_with_capitals_survive_a_rerun(spark, scratch_dir):
+    rows = spark.createDataFrame(
+        [("Population_Data", "f.csv", 6, "A", "AAA", 2020, 1.0)],
+        "dataset string, file_name string, line_no int, country_name string, country_code string, year int, value double",
+    )
+    manifest = spark.createDataFrame([], "entry_id bigint, dataset string, table_prefix string")
+    for _ in range(2):
+        catalog.register_datasets(spark, rows, manifest, f"{scratch_dir}/catalog", "capitals_test")
+    assert spark.table("capitals_test.Population_Data").count() == 1
+
+
 @pytest.fixture()
 def made_up_tables(scratch_dir):
     """Two female population values without and one with a total, a file delivered twice alike, one changed, one unlisted."""
