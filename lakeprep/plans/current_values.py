@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeprep.operators import analysis, releases, reshape
+from lakeprep.operators import analysis, grouping, releases, reshape
 from lakeprep.session import source_lake
 from lakeprep.sources.tables import export_lines, read_table
 
@@ -130,3 +130,8 @@ def indicator_value_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fill_indicator_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current values with the years missing between known ones filled in."""
     return analysis.fill_gaps(current_values(spark, tables_dir))
+
+
+def country_trend_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Countries grouped by how their population and GDP grew."""
+    return grouping.country_trend_groups(gdp_per_capita_panel(spark, tables_dir), read_table(spark, tables_dir, "country_meta"))
