@@ -15,8 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeprep.functions.fields import BLANK_PATTERN, field, parse_number
-from lakeprep.sources.exports import all_year_columns, body_lines, export_files
+from lakeprep.functions.fields import BLANK_PATTERN, field, is_blank, parse_number, split_fields, strip_line
+from lakeprep.sources.exports import HEADER_LINE, all_year_columns, body_lines, export_files
 
 DEFAULT_START = 2010
 DEFAULT_STOP = 2025
@@ -191,3 +191,34 @@ def unpivot_all_years(lines: DataFrame) -> DataFrame:
         "dataset", "file_name", "line_no", "country_name", "country_code", "year",
         parse_number(F.col("cell")).alias("value"),
     )
+
+
+def clean_bulk_lines(
+    lines: DataFrame, header: Sequence[str], indicator_meta: DataFrame, start: int = DEFAULT_START, stop: int = DEFAULT_STOP
+) -> tuple[DataFrame, DataFrame]:
+    """Clean the lines (line_no, text) of one export file that holds many indicators.
+
+    ``header`` has the labels of its header line, and body lines follow
+    after that line.  Returns ``(rows, set_aside)``: rows has line_no,
+    dataset, country_name, country_code, year and value, with the dataset of
+    the line's indicator; set_aside has line_no, text and reason of all other
+    lines below the header that are not blank.
+    """
+    at = {label: len(header) - k for k, label in enumerate(reversed(header))}
+    missing = [c for c in ("Country Name", "Country Code", "Indicator Code", *map(str, range(start, stop))) if c not in at]
+    if missing:
+        raise ValueError(f"the header lacks {missing}")
+    line = strip_line(F.col("text"))
+    body = lines.where((F.col("line_no") > HEADER_LINE) & (line != "")).withColumn("_fields", split_fields(line))
+    labels = {"country_name": "Country Name", "country_code": "Country Code", "indicator_code": "Indicator Code"}
+    named = body.select("line_no", "text", "_fields", *[field(F.col("_fields"), at[label]).alias(name) for name, label in labels.items()])
+    joined = named.join(indicator_meta.select("indicator_code", "dataset"), "indicator_code", "left")
+    reason = (
+        F.when(F.col("_fields") == F.array(*map(F.lit, header)), "repeated header")
+        .when(is_blank(F.col("country_code")), "no country code")
+        .when(F.col("dataset").isNull(), "unknown indicator")
+    )
+    cells = F.array(*[F.struct(F.lit(y).alias("year"), field(F.col("_fields"), at[str(y)]).alias("cell")) for y in range(start, stop)])
+    rows = joined.where(reason.isNull()).select("line_no", "dataset", "country_name", "country_code", F.inline(cells))
+    set_aside = joined.where(reason.isNotNull()).select("line_no", "text", reason.alias("reason"))
+    return rows.withColumn("value", parse_number(F.col("cell"))).drop("cell"), set_aside

@@ -10,12 +10,15 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from lakeprep.operators import reference_sql as R
 from lakeprep.operators import reshape
-from lakeprep.plans import catalog, checks, current_values, lake
+from lakeprep.plans import catalog, checks, cleaning, current_values, lake
 from lakeprep.plans.queries import run_saved_queries
 from lakeprep.sinks.jdbc import load_jdbc, move_rows, read_jdbc, replace_table
+from lakeprep.sinks.versioned import current_version
+from lakeprep.sources.files import read_numbered_lines
 from lakeprep.sources.folders import clean_export_folder, economic_records
 from tests.compare import assert_same_rows
 
@@ -198,3 +201,34 @@ def test_saved_queries_with_nested_and_repeated_columns(spark, scratch_dir):
     assert [(r["status"], r["row_count"]) for r in report] == [("succeeded", 1)] * 2
     stored = [tuple(spark.read.csv(r["location"], header=True, escape='"').first()) for r in report]
     assert stored == [("[1,2]", '{"x":1}'), ("1", "2")]
+
+
+def test_lines_of_large_files_are_numbered_over_all_splits(spark, scratch_dir):
+    texts = [f"{k},é{'x' * (k % 90)}" if k % 7 else "" for k in range(20_000)]
+    _put(f"{scratch_dir}/in/a.csv", "\n".join(texts) + "\n")
+    _put(f"{scratch_dir}/in/b.csv", "\r\n".join(texts[:3000]))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50k")
+    try:
+        lines = read_numbered_lines(spark, f"{scratch_dir}/in", f"{scratch_dir}/lines").cache()
+        assert spark.read.parquet(f"{scratch_dir}/lines").where("file LIKE '%a.csv'").select("split").distinct().count() > 10
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    found = {name: [r.text for r in lines.where(F.col("file").endswith(name)).orderBy("line_no").collect()] for name in ("a.csv", "b.csv")}
+    assert found == {"a.csv": texts, "b.csv": [t + "\r" for t in texts[:2999]] + [texts[2999]]}
+    assert {tuple(r)[1:] for r in lines.groupBy("file").agg(F.min("line_no"), F.max("line_no")).collect()} == {(1, 20_000), (1, 3000)}
+
+
+def test_bulk_lines_go_to_the_dataset_of_their_indicator(spark, scratch_dir):
+    years = ",".join(map(str, range(2010, 2025)))
+    cells = ",".join(["..", "1e3", *["7"] * 12])
+    head = f"Country Code,Country Name,Indicator Name,Indicator Code,{years}"
+    body = [f'AAA," A ",n,P,{cells}', "", f"AAA,A,n,Q,{cells}", f" ,B,n,P,{cells}", head, "note"]
+    _put(f"{scratch_dir}/bulk.csv", "﻿" + "\r\n".join([*PREAMBLE, head, *body]))
+    meta = spark.createDataFrame([("P", "population_data")], "indicator_code string, dataset string")
+    rows = cleaning.clean_bulk_export(spark, f"{scratch_dir}/bulk.csv", meta, f"{scratch_dir}/out")
+    found = sorted(map(tuple, rows.collect()), key=lambda r: r[4])
+    assert [r[:5] for r in found] == [(6, "population_data", " A ", "AAA", y) for y in range(2010, 2025)]
+    assert [r[5] for r in found] == [None, 1000.0, *[7.0] * 12, None]
+    version = current_version(spark, f"{scratch_dir}/out")
+    aside = {r.line_no: r.reason for r in spark.read.parquet(f"{version}/set_aside").collect()}
+    assert aside == {8: "unknown indicator", 9: "no country code", 10: "repeated header", 11: "unknown indicator"}
