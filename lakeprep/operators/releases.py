@@ -12,7 +12,7 @@ the order files arrive in.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeprep.sinks.versioned import current_version, write_versioned
@@ -26,15 +26,17 @@ def _ranked_struct() -> F.Column:
     return F.struct(*[F.col(c) for c in ORDER_FIELDS], F.col("value"), F.col("country_name"))
 
 
-def merge_candidates(rows: DataFrame) -> DataFrame:
+def merge_candidates(rows: DataFrame, **more: Column) -> DataFrame:
     """Reduce candidate rows to the winner per key, keeping the order fields.
 
+    ``more`` names further aggregates over a key's candidates.
+
     ``rows`` carries the key, the order fields, value and country_name.  The
     output has the same columns, so it can be merged again with newer rows:
     merging is associative, commutative and idempotent.
     """
-    best = rows.groupBy(*KEY).agg(F.max(_ranked_struct()).alias("w"))
-    return best.select(*KEY, *[F.col("w")[c].alias(c) for c in (*ORDER_FIELDS, "value", "country_name")])
+    best = rows.groupBy(*KEY).agg(F.max(_ranked_struct()).alias("w"), *[c.alias(name) for name, c in more.items()])
+    return best.select(*KEY, *[F.col("w")[c].alias(c) for c in (*ORDER_FIELDS, "value", "country_name")], *more)
 
 
 def latest_values(clean_rows: DataFrame) -> DataFrame:
