@@ -10,7 +10,7 @@ pair meets in one of its buckets.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import repeat
 
 import numpy as np
@@ -48,15 +48,17 @@ def fingerprint(text: str | None, words_per_shingle: int = SHINGLE_WORDS) -> int
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, fingerprint long) of every whole text; a null text counts as empty."""
+def fingerprints(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS, keep: Sequence[str] = ()) -> DataFrame:
+    """(doc_id, fingerprint long) of every whole text, and the long columns ``keep``; a null text counts as empty."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = np.array([fingerprint(t, words_per_shingle) for t in batch.column(1).to_pylist()], dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], ["doc_id", "fingerprint"])
+            columns = [batch.column(0), pa.array(prints.view(np.int64)), *batch.columns[2:]]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "fingerprint", *keep])
 
-    return in_batches(docs.select(F.col("doc_id").cast("long"), "text"), compute, "doc_id long, fingerprint long")
+    schema = ", ".join(f"{c} long" for c in ("doc_id", "fingerprint", *keep))
+    return in_batches(docs.select(F.col("doc_id").cast("long"), "text", *keep), compute, schema)
 
 
 def covering_masks(radius: int = RADIUS, turn: int = 0) -> list[int]:
@@ -186,23 +188,46 @@ def near_links(prints: DataFrame, radius: int = RADIUS, limit: int = BUCKET_LIMI
         turn += 1
 
 
+def _groups(prints: DataFrame, radius: int) -> DataFrame:
+    """(fingerprint, group) of all fingerprints in ``prints`` (doc_id, fingerprint); those without any doc_id stand alone.
+
+    A group is named by its smallest fingerprint, as several texts may share a doc_id.
+    """
+    firsts = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
+    nodes = firsts.where("first is not null").select(F.col("fingerprint").alias("node"), "fingerprint")
+    linked = linked_groups(near_links(nodes, radius))
+    return firsts.join(linked, firsts.fingerprint == linked.node, "left").select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("group"))
+
+
 def near_duplicates(docs: DataFrame, radius: int = RADIUS, words_per_shingle: int = SHINGLE_WORDS) -> DataFrame:
     """(doc_id, fingerprint long, component_id) for every document.
 
     component_id is the smallest doc_id reachable over links.  Texts without
     words have fingerprint 0 and are linked like any other; repeated rows
-    stay; rows without a doc_id keep their fingerprint and get the component
-    of the documents that they are linked to, or null.
+    stay, and different texts with one doc_id are linked only if they are
+    near; rows without a doc_id keep their fingerprint and get the component
+    of the documents with the same one, or null.
     """
     prints = saved(fingerprints(docs, words_per_shingle))
-    firsts = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    groups = linked_groups(near_links(firsts.where("node is not null"), radius))
-    component = firsts.join(groups, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
+    groups = saved(_groups(prints, radius))
+    smallest = groups.groupBy("group").agg(F.min("first").alias("component_id"))
+    component = groups.join(smallest, "group").select("fingerprint", "component_id")
     return prints.join(component, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
-def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest id; rows without an id stay."""
-    kept = near_duplicates(docs).where("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
-    once = docs.join(kept, docs.doc_id == F.col("_kept"), "left_semi").dropDuplicates(["doc_id"])
-    return once.union(docs.where("doc_id is null"))
+def keep_one_of_each_group(docs: DataFrame, radius: int = RADIUS, words_per_shingle: int = SHINGLE_WORDS) -> DataFrame:
+    """One document of each near-duplicate group, the one with the smallest id; rows without an id stay.
+
+    Of different texts with one id, each stays unless it is a near-duplicate.
+    All columns stay as they are.
+    """
+    digest = F.xxhash64("text")
+    texts = docs.select(F.col("doc_id").cast("long"), "text", digest.alias("digest"))
+    prints = saved(fingerprints(texts, words_per_shingle, ["digest"]))
+    groups = _groups(prints, radius).select("fingerprint", "group")
+    first = F.min(F.struct("doc_id", "digest"))
+    kept = prints.where("doc_id is not null").join(groups, "fingerprint").groupBy("group").agg(first.alias("row")).select("row.*")
+    name = next(n for n in (f"digest_{k}" for k in range(len(docs.columns) + 1)) if n not in {c.lower() for c in docs.columns})
+    rows = docs.withColumn(name, digest)
+    chosen = rows.join(kept, (rows["doc_id"] == kept["doc_id"]) & (rows[name] == kept["digest"]), "left_semi")
+    return chosen.dropDuplicates(["doc_id", name]).drop(name).union(docs.where("doc_id is null"))

@@ -4,7 +4,8 @@ The lexicon is learned from labelled documents.  Its trie is intersected with
 Levenshtein automata: a state is the set of trie nodes that a prefix reaches
 with each number of edits, so a word is read once, letter by letter, and most
 words die after a few letters.  Every match is scored in its context window:
-one inside quotation marks or beside a verb of saying is quoted, not abuse.
+one inside quotation marks, or right after a verb of saying, is quoted, not
+abuse.
 """
 
 from __future__ import annotations
@@ -34,7 +35,9 @@ COMMON_SHARE = 0.05
 #: Words on each side of a match that tell its context.
 CONTEXT_WORDS = 6
 WORD = re.compile(r"[^\W\d_]+")
-OPENING, CLOSING = "\"“«„‘", "\"”»“’"
+#: Quotation marks: those that only open, only close, or do either; between letters they are apostrophes.
+OPENING, CLOSING = "„‘", "”’"
+MARK = re.compile(r"(?<![^\W\d_])[\"“”«»„‘’]|[\"“”«»„‘’](?![^\W\d_])")
 #: Verbs and nouns that introduce somebody else's words, in English, French, German and Spanish.
 REPORTING = frozenset(
     "said says wrote writes quoted quote called calls dit écrit cité appelle sagte schrieb zitierte nannte dijo escribió citó llamó".split()
@@ -134,11 +137,17 @@ class FuzzyLexicon:
         return self.accepts[at]
 
 
-def _quoted(text: str, start: int, end: int, words: list[str]) -> bool:
-    """Whether a match stands inside quotation marks of its window, or beside a reporting word."""
-    before, after = text[:start], text[end:]
-    marks = sum(before.count(c) for c in set(OPENING + CLOSING))
-    return (marks % 2 == 1 and any(c in after for c in CLOSING)) or not REPORTING.isdisjoint(words)
+def _quoted(text: str, start: int, end: int) -> bool:
+    """Whether a match stands inside quotation marks of its window, or right after a reporting word, a colon or an opening mark between them."""
+    opened, at = False, 0
+    for mark in MARK.finditer(text, 0, start):
+        opened = mark[0] in OPENING or mark[0] not in CLOSING and not opened
+        at = mark.end()
+    if opened and any(mark[0] not in OPENING for mark in MARK.finditer(text, end)):
+        return True
+    introduced, colon, _ = text[:start].rpartition(":")
+    spoken = introduced if colon else text[: at - 1] if opened else text[:start]
+    return not REPORTING.isdisjoint(WORD.findall(spoken)[-1:])
 
 
 class ContextScorer:
@@ -168,7 +177,8 @@ class ContextScorer:
                 weight = self.weights[term] / (1 + edits)
                 a, b = max(0, k - CONTEXT_WORDS), min(len(spans), k + CONTEXT_WORDS + 1)
                 left, right = spans[a][0], spans[b - 1][1]
-                if _quoted(low[max(0, left - 1) : right + 1], start - max(0, left - 1), end - max(0, left - 1), [low[s:e] for s, e in spans[a:b]]):
+                first = max(0, left - 1)
+                if _quoted(low[first : right + 1], start - first, end - first):
                     quoted += weight
                 elif edits:
                     misspelled += weight

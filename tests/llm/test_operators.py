@@ -107,6 +107,16 @@ def test_one_document_of_each_group_stays(docs, rows):
     assert 0 in ids and not {60, 61, 62, 63, 64} & set(ids)
 
 
+def test_different_texts_with_one_id_both_stay_unless_near(spark):
+    rng = random.Random(9)
+    one, two, three = (prose(rng, 300) for _ in range(3))
+    texts = [(1, one), (1, two), (1, one), (1, one + " x"), (2, two), (3, three), (None, three)]
+    docs = spark.createDataFrame([(*t, "kept") for t in texts], "doc_id long, text string, digest_0 string")
+    kept = sorted(simhash.keep_one_of_each_group(docs).collect(), key=lambda r: (r.doc_id or 0, r.text))
+    assert [r.doc_id for r in kept] == [None, 1, 1, 3] and {r.digest_0 for r in kept} == {"kept"}
+    assert {r.text.removesuffix(" x") for r in kept} == {one, two, three}
+
+
 def test_word_by_word_encoding_equals_the_tokenizer():
     tokenizer = WordTokenizer(tokenizer_text())
     rng = random.Random(2)
@@ -199,8 +209,10 @@ def test_quoted_terms_count_apart():
     assert scorer.features("you GRUMBLER, go")[exact] > 0
     assert scorer.features("you grumblerr, go")[misspelled] > 0
     assert scorer.features("they grumble")[misspelled] == 0
-    for text in ('the word "grumbler" is old', "she said grumbler once"):
+    for text in ('the word "grumbler" is old', "she said grumbler once", "she said ‘grumbler’ once", "il a dit : « grumbler »", "»grumbler« steht da"):
         assert scorer.features(text)[quoted] > 0 and scorer.features(text)[exact] == 0
+    for text in ("you are a grumbler", "you’re a grumbler, that’s what you are", "you said it, you grumbler", "the dogs’ owner is a grumbler, isn’t he"):
+        assert scorer.features(text)[quoted] == 0 and scorer.features(text)[exact] > 0
 
 
 @pytest.fixture(scope="module")
