@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import secrets
 import uuid
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +16,18 @@ from lakeprep.sources.tables import read_table
 PSEUDONYM_KEY_CONF = "spark.lakeprep.pseudonymKey"
 
 
+@lru_cache
+def _random_key(application: str) -> str:
+    return secrets.token_hex(32)
+
+
 def pseudonym_key(spark: SparkSession) -> str:
-    """The secret key of pseudonyms, from ``spark.lakeprep.pseudonymKey``."""
-    return spark.conf.get(PSEUDONYM_KEY_CONF, "lakeprep")
+    """The secret key of pseudonyms, from ``spark.lakeprep.pseudonymKey``.
+
+    Without one, each application makes a random key: its pseudonyms can't be
+    traced back, and agree only with each other.
+    """
+    return spark.conf.get(PSEUDONYM_KEY_CONF, None) or _random_key(spark.sparkContext.applicationId)
 
 
 def _held_out(folds: int, fold: int) -> Column:

@@ -22,8 +22,6 @@ from lakeprep.llm.toxicity import bounded_sample
 
 #: Labelled documents to learn from: at most so many of each label, the first by a hash of their id.
 MAX_LABELLED = 2_500
-#: Of a training text (never of a text to score) only so many characters are learned from.
-TRAINING_CHARS = 50_000
 BUCKET_BITS = 17
 DIMENSIONS = 12
 EPOCHS = 6
@@ -92,37 +90,51 @@ class QualityModel:
         return 1 / (1 + np.exp(-total))
 
 
-def _train(texts: list[str], labels: np.ndarray, share: float) -> QualityModel:
+def _examples(sample: DataFrame) -> list[tuple[np.ndarray, np.ndarray, int]]:
+    """(buckets, share of each in its group, label) of every whole text of ``sample`` (text, label).
+
+    The features are counted where the texts are; what comes back for a text
+    is bounded by the number of buckets, however long the text is.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text, label in zip(*(c.to_pylist() for c in batch.columns)):
+                buckets, weights = [], []
+                for g, (found, _) in enumerate(feature_groups([text])):
+                    values, counts = np.unique(found, return_counts=True)
+                    buckets.append(values.astype(np.int32) + (g << BUCKET_BITS))
+                    weights.append((counts / len(found)).astype(np.float32))
+                columns = (pa.array([np.concatenate(c)]) for c in (buckets, weights))
+                yield pa.RecordBatch.from_arrays([*columns, pa.array([label], pa.int32())], ["buckets", "weights", "label"])
+
+    rows = in_batches(sample, count, "buckets array<int>, weights array<float>, label int").toArrow()
+    return [(b.values.to_numpy(), w.values.to_numpy(), y) for b, w, y in zip(rows["buckets"], rows["weights"], rows["label"].to_pylist())]
+
+
+def _train(examples: list[tuple[np.ndarray, np.ndarray, int]], share: float) -> QualityModel:
     groups = len(CHAR_GRAMS) + 2
     rng = np.random.default_rng(0)
     vectors = rng.uniform(-1 / DIMENSIONS, 1 / DIMENSIONS, (groups << BUCKET_BITS, DIMENSIONS)).astype(np.float32)
     output = np.zeros((2, DIMENSIONS), dtype=np.float32)
-    examples = []
-    for text in texts:
-        buckets, weights = [], []
-        for g, (found, _) in enumerate(feature_groups([text[:TRAINING_CHARS]])):
-            values, counts = np.unique(found, return_counts=True)
-            buckets.append(values.astype(np.int32) + (g << BUCKET_BITS))
-            weights.append((counts / len(found)).astype(np.float32))
-        examples.append((np.concatenate(buckets), np.concatenate(weights)))
-    steps = EPOCHS * len(texts)
+    steps = EPOCHS * len(examples)
     for step in range(steps):
-        if step % len(texts) == 0:
-            order = rng.permutation(len(texts))
-        k = order[step % len(texts)]
-        buckets, weights = examples[k]
+        if step % len(examples) == 0:
+            order = rng.permutation(len(examples))
+        k = order[step % len(examples)]
+        buckets, weights, label = examples[k]
         rate = LEARNING_RATE * (1 - step / steps)
         rows = vectors[buckets]
         mean = weights @ rows
         logits = output @ mean
         p = np.exp(logits - logits.max())
         error = p / p.sum()
-        error[labels[k]] -= 1
+        error[label] -= 1
         back = error @ output
         output -= rate * np.outer(error, mean)
         vectors[buckets] = rows - (rate * 20 * weights)[:, None] * back
     tables = (vectors @ (output[1] - output[0])).reshape(groups, -1)
-    seen = labels.mean()
+    seen = np.mean([label for *_, label in examples])
     bias = np.log(share / (1 - share)) - np.log(seen / (1 - seen))
     return QualityModel(tables, float(bias))
 
@@ -132,13 +144,13 @@ def learn(docs: DataFrame, labels: DataFrame, most: int = MAX_LABELLED) -> Quali
 
     With examples of one label only, every text scores as the share of label 1.
     """
-    sample = bounded_sample(docs, labels, "quality", most).select(F.substring("text", 1, TRAINING_CHARS).alias("text"), "label")
-    rows = sample.where("text is not null").toPandas()
+    sample = bounded_sample(docs, labels, "quality", most).where("text is not null").select("text", "label")
+    examples = _examples(sample)
     share = labels.where("quality in (0, 1)").agg(F.avg("quality")).first()[0]
-    if rows.label.nunique() < 2:
+    if len({label for *_, label in examples}) < 2:
         share = min(max(0.5 if share is None else share, 0.01), 0.99)
         return QualityModel(np.zeros((len(CHAR_GRAMS) + 2, 1 << BUCKET_BITS)), float(np.log(share / (1 - share))))
-    return _train(list(rows.text), rows.label.to_numpy(), share)
+    return _train(examples, share)
 
 
 def score(docs: DataFrame, model: QualityModel) -> DataFrame:

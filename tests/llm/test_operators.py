@@ -322,6 +322,28 @@ def test_cards_beside_short_numbers_and_mail_names_with_accents(spark):
         assert re.search(pattern, r.text) and not re.search("1111.?1111|822463|555-0151|0000 0004|ren|mu|info|müller", r.text)
 
 
+def test_quality_is_learned_from_the_end_of_long_texts(spark):
+    """Made-up texts that differ after 60,000 characters only."""
+    rng = random.Random(8)
+    ends = {0: "zzz qqq xxx " * 1500, 1: "fine calm words " * 1500}
+    same = prose(rng, 12_000)
+    docs = spark.createDataFrame([(k, same + " " + ends[k % 2]) for k in range(40)], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(30)], "doc_id long, quality int")
+    assert len(same) > 60_000
+    found = quality.score(docs, quality.learn(docs, labels)).where("doc_id >= 30").collect()
+    assert all((r.score > 0.5) == (r.doc_id % 2 == 1) for r in found)
+
+
+def test_all_spellings_of_a_phone_number_stay_linked(spark):
+    # Made up: numbers reserved for fiction, and an invented foreign one.
+    texts = ["+1 803 555 0151", "+18035550151", "+1 (803) 555-0151", "(803) 555-0151", "+49 30 1234567", "+49301234567"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = pseudonyms.pseudonymize(df, "open sesame")
+    digits = [re.sub(r"\D", "", r.text) for r in found.orderBy("doc_id").collect()]
+    assert digits[0] == digits[1] == digits[2] == "1" + digits[3] != "18035550151" and digits[4] == digits[5] != "49301234567"
+    assert "sesame" not in found._jdf.queryExecution().toString()
+
+
 def test_digits_are_permuted(spark):
     df = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("d"))
     found = [r[0] for r in df.select(pseudonyms.permuted_digits(F.col("d"), "k", "t")).collect()]
