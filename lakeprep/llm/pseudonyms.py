@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROUNDS = 8
@@ -163,6 +163,12 @@ def pseudonym(found: Column, key: Column) -> Column:
     return reduce(lambda rest, k: F.when(k[0], k[1]).otherwise(rest), reversed(kinds), found)
 
 
+def _one_value(spark: SparkSession, value: str) -> DataFrame:
+    """``value`` as a table of one row, which plans do not print and no Python worker reads."""
+    jvm = spark.sparkContext._jvm
+    return DataFrame(spark._jsparkSession.createDataset(jvm.java.util.List.of(value), jvm.org.apache.spark.sql.Encoders.STRING()).toDF(), spark)
+
+
 def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with the personal data in ``text`` replaced, and n_replaced, how many values were.
 
@@ -173,7 +179,7 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     names = {c.lower() for c in docs.columns}
     sought, found, made = (next(f"_{n}{k}" for k in range(len(names) + 1) if f"_{n}{k}" not in names) for n in ("sought", "found", "made"))
     secret = next(f"_key{k}" for k in range(len(names) + 1) if f"_key{k}" not in names)
-    docs = docs.withColumn(secret, docs.sparkSession.createDataFrame([(key,)], "key string").scalar())
+    docs = docs.withColumn(secret, _one_value(docs.sparkSession, key).scalar())
     matched = docs.withColumn(sought, pattern_for(F.col("text"))).withColumn(found, F.regexp_extract_all("text", F.col(sought), F.lit(0)))
     changed = matched.withColumn(made, F.when(F.size(found) > 0, F.transform(found, lambda m: pseudonym(m, F.col(secret)))))
     gaps = F.split("text", F.col(sought), -1)
