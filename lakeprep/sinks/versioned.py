@@ -5,6 +5,9 @@ output root and marks it committed only after every file is written.
 Readers take the newest committed version.  A run stopped half-way leaves an
 uncommitted folder that no reader sees, so a rerun replaces the output
 without ever duplicating it, and nothing has to be deleted.
+
+``remove_made`` frees storage, but only under version folders that this
+process named itself; folders of other runs are left to their owner.
 """
 
 from __future__ import annotations
@@ -17,6 +20,9 @@ from pyspark.sql import SparkSession
 
 COMMIT_MARKER = "_COMMITTED"
 
+# Version folders that this process named; nobody else can have made them.
+_made: set[str] = set()
+
 
 def hadoop_fs(spark: SparkSession, path: str):
     """The cluster's Hadoop file system for ``path``, and the path as a Hadoop Path."""
@@ -55,7 +61,24 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
 
 def new_version_path(root: str) -> str:
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return f"{root.rstrip('/')}/v={stamp}-{uuid.uuid4().hex[:8]}"
+    path = f"{root.rstrip('/')}/v={stamp}-{uuid.uuid4().hex[:8]}"
+    _made.add(path)
+    return path
+
+
+def made_here(path: str) -> bool:
+    """Whether ``path`` is, or lies in, a version folder that this process named."""
+    inside = ".." not in path.split("/")
+    return inside and any(path == made or path.startswith(f"{made}/") for made in _made)
+
+
+def remove_made(spark: SparkSession, path: str) -> bool:
+    """Remove a file or folder that this process made; anything else stays and gives False."""
+    if not made_here(path):
+        return False
+    fs, hpath = hadoop_fs(spark, path)
+    fs.delete(hpath, True)
+    return True
 
 
 def mark_committed(spark: SparkSession, version_path: str) -> None:
