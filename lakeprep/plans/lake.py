@@ -70,27 +70,16 @@ def stage_source_files(spark: SparkSession, manifest: DataFrame, source: str, la
     climbing path or dataset, "missing", "empty" or "staged"), the target
     below ``lake``, and the copy's length and SHA-256.
     """
-    dataset = F.regexp_replace("dataset", "/$", "")
-
-    def unsafe(path: F.Column) -> F.Column:
-        return path.isNull() | (path == "") | path.startswith("/") | F.array_contains(F.split(path, "/"), "..")
-
-    order = [c for c in ("listed_at", "entry_id") if c in manifest.columns]
-    there = list_objects(spark, source).select(F.col("key").alias("path"), F.col("n_bytes").alias("_size"))
-    listed = manifest.select(*order, "path", dataset.alias("dataset")).join(there, "path", "left").select(
-        "*",
-        F.when(~unsafe(F.col("dataset")) & ~unsafe(F.col("path")), F.concat_ws("/", F.lit("datasets"), "dataset", "path")).alias("target"),
-    )
-    found = listed.where(F.col("target").isNotNull() & F.col("_size").isNotNull())
-    last = found.groupBy("target").agg(F.max_by("path", F.struct(*order)).alias("source"))
+    listed = staging.source_routes(manifest, list_objects(spark, source))
+    last = staging.last_listed(listed).select("target", "source")
     copied = copy_objects(last, source, lake).drop("source")
     status = (
-        F.when(F.col("target").isNull(), "refused").when(F.col("_size").isNull(), "missing")
-        .when(F.col("_size") == 0, "empty").otherwise("staged")
+        F.when(F.col("target").isNull(), "refused").when(F.col("size").isNull(), "missing")
+        .when(F.col("size") == 0, "empty").otherwise("staged")
     )
     report = listed.join(copied, "target", "left").select(
         "entry_id", "path", "dataset", status.alias("status"),
-        F.when(F.col("_size").isNotNull(), F.col("target")).alias("target"), "n_bytes", "sha256",
+        F.when(F.col("size").isNotNull(), F.col("target")).alias("target"), "n_bytes", "sha256",
     )
     # The report is stored once, so the files are copied once.
     return spark.read.parquet(write_versioned(spark, f"{lake}/_reports/source_files", lambda p: report.write.parquet(p)))

@@ -174,20 +174,43 @@ def _digest(filesystem, path: str) -> tuple[int, str]:
     return n_bytes, digest.hexdigest()
 
 
-def object_digests(spark: SparkSession, root: str) -> DataFrame:
-    """key, n_bytes and sha256 (lower-case hex) of every file under ``root``, from its stored bytes."""
-    keys = list_objects(spark, root).select("key").repartition(spark.sparkContext.defaultParallelism)
+def object_digests(spark: SparkSession, root: str, keys: DataFrame | None = None) -> DataFrame:
+    """key, n_bytes and sha256 (lower-case hex) of files under ``root``, from their stored bytes.
+
+    ``keys`` names the files in its column key; without it, all are read.
+    Both facts are null for a key that is no file.
+    """
+    keys = (list_objects(spark, root) if keys is None else keys).select("key").repartition(spark.sparkContext.defaultParallelism)
     root = qualified(spark, root)
 
     def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = filesystem_for(root)
         for batch in batches:
-            rows = [{"key": k, **dict(zip(("n_bytes", "sha256"), _digest(filesystem, f"{base}/{k}")))} for k in batch.column(0).to_pylist()]
+            rows = []
+            for key in batch.column(0).to_pylist():
+                path = f"{base}/{key}"
+                n_bytes, digest = _digest(filesystem, path) if filesystem.get_file_info(path).is_file else (None, None)
+                rows.append({"key": key, "n_bytes": n_bytes, "sha256": digest})
             yield pa.RecordBatch.from_pylist(rows, pa.schema([("key", pa.string()), ("n_bytes", pa.int64()), ("sha256", pa.string())]))
 
     return keys.mapInArrow(_read, "key string, n_bytes bigint, sha256 string")
 
 
+def remove_objects(keys: DataFrame, root: str) -> int:
+    """Remove the files ``<root>/<key>``, which the caller must have written itself; returns how many were there."""
+    root = qualified(keys.sparkSession, root)
+
+    def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, base = filesystem_for(root)
+        for batch in batches:
+            there = [k for k in batch.column(0).to_pylist() if filesystem.get_file_info(f"{base}/{k}").is_file]
+            for key in there:
+                filesystem.delete_file(f"{base}/{key}")
+            yield pa.RecordBatch.from_pydict({"key": there}, schema=pa.schema([("key", pa.string())]))
+
+    return keys.select("key").mapInArrow(_remove, "key string").count()
+
+
 def copy_objects(pairs: DataFrame, source_root: str, target_root: str) -> DataFrame:
     """Copy files byte for byte: ``pairs`` has source and target, paths below the two roots.
 
