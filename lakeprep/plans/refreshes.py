@@ -17,13 +17,15 @@ version, so the next run takes the same files again and merges them once.
 from __future__ import annotations
 
 import datetime as dt
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep.operators import releases, reshape
 from lakeprep.session import source_lake
-from lakeprep.sinks.versioned import current_version, write_versioned
+from lakeprep.sinks.retention import MonthlyVersions
+from lakeprep.sinks.versioned import current_version, remove_made, write_versioned
 from lakeprep.sources.tables import export_lines
 
 VALUES = (
@@ -66,8 +68,11 @@ def clean_new_files(spark: SparkSession, lines: DataFrame, root: str) -> str | N
     return write_versioned(spark, f"{root}-new", write)
 
 
-def refresh(spark: SparkSession, new: str, month: dt.date, root: str) -> str:
-    """Merge the files of ``new`` that arrived in ``month`` into the newest version under ``root``; returns the next one."""
+def refresh(spark: SparkSession, new: str, month: dt.date, root: str, versions: MonthlyVersions | None = None) -> str:
+    """Merge the files of ``new`` that arrived in ``month`` into the newest version under ``root``; returns the next one.
+
+    With ``versions``, it becomes the version of its month.
+    """
     previous = current_version(spark, root)
     arrived = F.col("month") == F.lit(month)
     held = _part(spark, previous, "values", VALUES).withColumn("before", F.col("value"))
@@ -85,6 +90,8 @@ def refresh(spark: SparkSession, new: str, month: dt.date, root: str) -> str:
         counts = taken.groupBy("dataset").agg(F.count(F.lit(1)).alias("new_files"), F.count_if("rejected").alias("rejected_files"))
         report = counts.join(values, "dataset", "left").na.fill(0).select(F.lit(month).alias("month"), *_columns(REPORT)[1:])
         _part(spark, previous, "report", REPORT).unionByName(report).coalesce(1).write.parquet(f"{path}/report")
+        if versions:
+            versions.publish(month, path)
 
     return write_versioned(spark, root, write)
 
@@ -93,12 +100,15 @@ def _columns(schema: str) -> list[str]:
     return [column.split()[0] for column in schema.split(", ")]
 
 
-def refresh_by_month(spark: SparkSession, lines: DataFrame, root: str) -> str | None:
+def refresh_by_month(spark: SparkSession, lines: DataFrame, root: str, versions: MonthlyVersions | None = None) -> str | None:
     """One refresh for each calendar month in which new files arrived, oldest first; returns the newest version."""
     new = clean_new_files(spark, lines, root)
     if new is not None:
         for month in _part(spark, new, "files", FILES).select("month").distinct().orderBy("month").collect():
-            refresh(spark, new, month[0], root)
+            refresh(spark, new, month[0], root, versions)
+            if versions:
+                versions.clean()
+        remove_made(spark, new)
     return current_version(spark, root)
 
 
@@ -106,3 +116,27 @@ def refresh_new_deliveries(spark: SparkSession, tables_dir: str, root: str | Non
     """Refresh the current values month by month, and report what each refresh so far changed."""
     version = refresh_by_month(spark, export_lines(spark, tables_dir), root or f"{source_lake(spark, tables_dir)}/refreshes")
     return _part(spark, version, "report", REPORT)
+
+
+def keep_monthly_versions(spark: SparkSession, tables_dir: str, keep: int = 12, root: str | None = None) -> DataFrame:
+    """Publish the current values of every month with new files, and keep the newest ``keep`` versions.
+
+    Returns each published month (version), whether it can still be opened
+    (kept), and how many values and source files its version holds.
+    """
+    root = root or f"{source_lake(spark, tables_dir)}/monthly_versions"
+    versions = MonthlyVersions(spark, root, keep)
+    refresh_by_month(spark, export_lines(spark, tables_dir), root, versions)
+    with ExitStack() as readers:
+        held = spark.createDataFrame([], f"{VALUES}, version date")
+        kept = list(versions.kept())
+        for month in kept:
+            held = held.unionByName(_part(spark, readers.enter_context(versions.open(month)), "values", VALUES).withColumn("version", F.lit(month)))
+        counts = held.groupBy("version").agg(F.count(F.lit(1)).alias("n_values"), F.count_distinct("file_name").alias("n_files"))
+        months = spark.createDataFrame([(m, m in kept) for m in versions.months()], "version date, kept boolean")
+        report = months.join(counts, "version", "left").select(
+            "version", "kept", *(F.when(F.col("kept"), F.coalesce(n, F.lit(0))).alias(n) for n in ("n_values", "n_files"))
+        )
+        # Stored while the versions are held open.
+        stored = write_versioned(spark, f"{root}-report", lambda p: report.coalesce(1).write.parquet(p))
+    return spark.read.parquet(stored)
