@@ -15,30 +15,34 @@ replayed after a crash finds its record and does nothing, and a batch that
 crashed before its record is simply redone in a new folder.  Together with
 the stream's own checkpoint this neither loses nor repeats rows.
 
-Each commit record carries the whole current state as folder lists (held
-lines, done file names, current values), so a batch reads only the newest
-record.  Growing state is stored as per-batch deltas and folded into one
-snapshot once the list reaches ``COMPACT_EVERY`` folders, so a batch writes
-what it adds, not everything seen so far.
+Each commit record carries the whole current state as folder lists, so a
+batch reads only the newest record.  Growing state (done file names, current
+values) lies in key buckets: a batch reads the buckets that its files touch,
+adds what is new to them, and rewrites a bucket only once that bucket has
+``COMPACT_EVERY`` folders.  Current values are bucketed by dataset, as a file
+belongs to one dataset but holds all its countries and years.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakeprep.operators import releases, reshape
-from lakeprep.sinks.versioned import hadoop_fs, read_text_file, write_text_file
+from lakeprep.sinks.versioned import hadoop_fs, path_exists, read_text_file, write_text_file
 
 LINE_SCHEMA = "line_id bigint, dataset string, file_name string, line_no int, text string, received_at timestamp_ntz"
+DONE_SCHEMA = "file_name string"
 LINE_COLUMNS = ("line_id", "dataset", "file_name", "line_no", "text", "received_at")
 
-
+# Buckets of growing state, and the folders a bucket may have before they are folded into one.
+BUCKETS = 64
 COMPACT_EVERY = 16
 
 
@@ -49,33 +53,47 @@ def _commit_names(spark: SparkSession, state_root: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(path) if s.getPath().getName().endswith(".json"))
 
 
-def commits(spark: SparkSession, state_root: str) -> list[dict]:
-    """Commit records of ``state_root``, oldest first."""
-    return [json.loads(read_text_file(spark, f"{state_root}/commits/{n}")) for n in _commit_names(spark, state_root)]
-
-
 def last_commit(spark: SparkSession, state_root: str) -> dict | None:
     """The newest commit record of ``state_root``, or None."""
     names = _commit_names(spark, state_root)
     return json.loads(read_text_file(spark, f"{state_root}/commits/{names[-1]}")) if names else None
 
 
-def add_folder(
-    spark: SparkSession, paths: list[str], delta: DataFrame, folder: str, fold: Callable[[DataFrame], DataFrame]
-) -> list[str]:
-    """Store ``delta`` in ``folder`` and return the state's new folder list.
+def bucket_of(column: str) -> Column:
+    return F.pmod(F.hash(column), F.lit(BUCKETS))
+
 
-    The state is the union of the folders in ``paths``.  While the list is
-    short the delta is written alone and appended; once it would reach
-    ``COMPACT_EVERY`` folders, ``fold`` of the whole state is written as one
-    snapshot instead.  ``fold`` must be idempotent, so the state means the
-    same either way.
+def read_buckets(spark: SparkSession, state: dict[str, list[str]], schema: StructType | str, buckets: Iterable[int] | None = None) -> DataFrame:
+    """The rows of the given buckets, or of all."""
+    chosen = state if buckets is None else [str(b) for b in buckets if str(b) in state]
+    paths = [path for bucket in chosen for path in state[bucket]]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def add_to_buckets(
+    spark: SparkSession, state: dict[str, list[str]], delta: DataFrame, column: str, folder: str, fold: Callable[[DataFrame], DataFrame]
+) -> dict[str, list[str]]:
+    """Store ``delta`` under ``folder`` and return the state's new folder lists by bucket of ``column``.
+
+    A bucket is the union of its folders.  Only buckets with new rows change:
+    each gets one more folder or, at ``COMPACT_EVERY``, one folder with the
+    ``fold`` of them all.  ``fold`` must be idempotent, so the state means
+    the same either way.
     """
-    if paths and len(paths) + 1 >= COMPACT_EVERY:
-        fold(spark.read.parquet(*paths).unionByName(delta)).write.parquet(folder)
-        return [folder]
-    delta.write.parquet(folder)
-    return [*paths, folder]
+
+    def write(rows: DataFrame, path: str) -> dict[str, str]:
+        # Rebalancing splits the rows of a large bucket over several tasks.
+        rows.withColumn("_bucket", bucket_of(column)).hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(path)
+        fs, written = hadoop_fs(spark, path)
+        names = [s.getPath().getName() for s in fs.listStatus(written) if s.isDirectory()]
+        return {name.removeprefix("_bucket="): f"{path}/{name}" for name in names if name.startswith("_bucket=")}
+
+    new = {bucket: [*state.get(bucket, []), path] for bucket, path in write(delta, folder).items()}
+    full = {bucket: paths for bucket, paths in new.items() if len(paths) >= COMPACT_EVERY}
+    if full:
+        folded = write(fold(read_buckets(spark, full, delta.schema)), f"{folder}-folded")
+        new |= {bucket: [path] for bucket, path in folded.items()}
+    return state | new
 
 
 class CompletedFiles:
@@ -104,29 +122,28 @@ class CompletedFiles:
         seq = last["seq"] + 1 if last else 0
         folder = f"{self.root}/batches/{seq:012d}-{uuid.uuid4().hex[:8]}"
         held = spark.read.parquet(last["held"]) if last else self._empty_lines()
-        done_paths = last["done"] if last else []
-        done = spark.read.parquet(*done_paths) if done_paths else spark.createDataFrame([], "file_name string")
+        done = last["done"] if last else {}
         # Cached for the batch: its lineage (the batch's source files and the
         # committed held lines) stays readable, so lost blocks are recomputed.
         lines = batch.select(*LINE_COLUMNS).unionByName(held).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            watermark = lines.agg(F.max("received_at")).first()[0]
+            watermark, touched = lines.agg(F.max("received_at"), F.collect_set(bucket_of("file_name"))).first()
             if watermark is None:
                 complete, waiting = lines.limit(0), lines
             else:
                 complete = lines.where(F.col("received_at") < F.lit(watermark))
                 waiting = lines.where(F.col("received_at") >= F.lit(watermark))
-            # Adaptive execution broadcasts the done list while it is small.
-            fresh = complete.join(done, "file_name", "left_anti")
+            # Adaptive execution broadcasts the done names while they are few.
+            fresh = complete.join(read_buckets(spark, done, DONE_SCHEMA, touched), "file_name", "left_anti")
             fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
             extra = self.on_files(fresh, folder, last)
             new_done = fresh.select("file_name").distinct()
-            done_paths = add_folder(spark, done_paths, new_done, f"{folder}/done", lambda d: d.distinct())
+            done = add_to_buckets(spark, done, new_done, "file_name", f"{folder}/done", lambda d: d.distinct())
             waiting.write.parquet(f"{folder}/held")
             fresh.unpersist()
         finally:
             lines.unpersist()
-        record = {"seq": seq, "last_stream_batch": batch_id, "folder": folder, "held": f"{folder}/held", "done": done_paths, **extra}
+        record = {"seq": seq, "last_stream_batch": batch_id, "folder": folder, "held": f"{folder}/held", "done": done, **extra}
         write_text_file(spark, f"{self.root}/commits/{seq:012d}.json", json.dumps(record))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -142,7 +159,9 @@ def held_lines(spark: SparkSession, state_root: str) -> DataFrame:
     last = last_commit(spark, state_root.rstrip("/"))
     if last is None:
         return spark.createDataFrame([], LINE_SCHEMA)
-    return spark.read.parquet(last["held"]).join(spark.read.parquet(*last["done"]), "file_name", "left_anti").select(*LINE_COLUMNS)
+    held = spark.read.parquet(last["held"])
+    touched = held.agg(F.collect_set(bucket_of("file_name"))).first()[0]
+    return held.join(read_buckets(spark, last["done"], DONE_SCHEMA, touched), "file_name", "left_anti").select(*LINE_COLUMNS)
 
 
 def run_stream(
@@ -183,7 +202,10 @@ def clean_handler(spark: SparkSession, state_root: str) -> CompletedFiles:
 
 def cleaned_rows(spark: SparkSession, state_root: str) -> DataFrame:
     """The long table so far: rows of every committed batch."""
-    paths = [c["rows"] for c in commits(spark, state_root) if "rows" in c]
+    records = f"{state_root}/commits"
+    # All records are read in one job.
+    found = spark.read.schema("rows string").json(records).where("rows IS NOT NULL").collect() if path_exists(spark, records) else []
+    paths = [record.rows for record in found]
     if not paths:
         return spark.createDataFrame([], "dataset string, file_name string, line_no int, country_name string, "
                                          "country_code string, year int, value double")
@@ -210,8 +232,14 @@ def _upsert(lines: DataFrame, folder: str, last: dict | None) -> dict:
     spark = lines.sparkSession
     rows, _ = reshape.clean_exports(lines)
     delta = releases.merge_candidates(rows.where(F.col("value").isNotNull()))
-    paths = last.get("state", []) if last else []
-    return {"state": add_folder(spark, paths, delta, f"{folder}/state", releases.merge_candidates)}
+    state = last["state"] if last else {}
+    return {"state": add_to_buckets(spark, state, delta, "dataset", f"{folder}/state", releases.merge_candidates)}
+
+
+def _held_values(spark: SparkSession, state_root: str) -> DataFrame | None:
+    last = last_commit(spark, state_root)
+    paths = [path for folders in last["state"].values() for path in folders] if last else []
+    return spark.read.parquet(*paths) if paths else None
 
 
 def latest_handler(spark: SparkSession, state_root: str) -> CompletedFiles:
@@ -220,12 +248,11 @@ def latest_handler(spark: SparkSession, state_root: str) -> CompletedFiles:
 
 def current_values(spark: SparkSession, state_root: str) -> DataFrame:
     """The current-values table: one row per dataset, country and year."""
-    last = last_commit(spark, state_root)
-    paths = last.get("state", []) if last else []
-    if not paths:
+    held = _held_values(spark, state_root)
+    if held is None:
         return spark.createDataFrame([], "dataset string, country_code string, year int, value double, "
                                          "country_name string, file_name string")
-    return releases.merge_candidates(spark.read.parquet(*paths)).select(*releases.LATEST_COLUMNS)
+    return releases.merge_candidates(held).select(*releases.LATEST_COLUMNS)
 
 
 def stream_latest(spark: SparkSession, lines_stream: DataFrame, state_root: str, flush: bool = True) -> DataFrame:
@@ -238,6 +265,5 @@ def stream_latest(spark: SparkSession, lines_stream: DataFrame, state_root: str,
         return current_values(spark, state_root)
     held, _ = reshape.clean_exports(held_lines(spark, state_root))
     new = releases.merge_candidates(held.where(F.col("value").isNotNull()))
-    last = last_commit(spark, state_root)
-    stored = spark.read.parquet(*last["state"]).unionByName(new) if last and last.get("state") else new
-    return releases.merge_candidates(stored).select(*releases.LATEST_COLUMNS)
+    stored = _held_values(spark, state_root)
+    return releases.merge_candidates(new if stored is None else stored.unionByName(new)).select(*releases.LATEST_COLUMNS)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from lakeprep.operators import releases, reshape
 from lakeprep.streaming import exports as streaming
 from tests.test_reshape import _export, _lines
@@ -86,4 +88,43 @@ def test_stream_state_compacts_without_changing_results(spark, scratch_dir, monk
     cleaned = streaming.stream_clean(spark, streaming.parquet_line_stream(spark, source), f"{scratch_dir}/clean")
     assert _sorted(cleaned) == _sorted(clean.select(*reshape.CLEAN_COLUMNS))
     last = streaming.last_commit(spark, f"{scratch_dir}/latest")
-    assert len(last["state"]) == 1 and len(last["done"]) == 1
+    assert all(len(paths) == 1 for part in ("state", "done") for paths in last[part].values())
+
+
+def test_a_batch_changes_only_the_buckets_of_its_datasets(spark, scratch_dir):
+    rows = _arrivals()
+    source, state = f"{scratch_dir}/in", f"{scratch_dir}/state"
+    _write_arrivals(spark, rows, source, 1)
+    streaming.stream_latest(spark, streaming.parquet_line_stream(spark, source), state)
+    before = streaming.last_commit(spark, state)["state"]
+    more = [_export(f"{k}.csv", "2026-01-01", YEARS, [_row("A", "AAA", k, k)], received=T0 + dt.timedelta(days=4 + k), dataset="gdp_data") for k in (1, 2)]
+    _write_arrivals(spark, more[0] + more[1], source, 1)
+    got = streaming.stream_latest(spark, streaming.parquet_line_stream(spark, source), state)
+    after = streaming.last_commit(spark, state)["state"]
+    assert len(before) == 2 and [b for b in after if after[b] != before[b]] == [
+        str(spark.sql(f"select pmod(hash('gdp_data'), {streaming.BUCKETS})").first()[0])
+    ]
+    clean, _ = reshape.clean_exports(_lines(spark, rows + more[0] + more[1]), 2010, 2025)
+    assert _sorted(got) == _sorted(releases.latest_values(clean))
+
+
+def test_a_stream_stopped_within_a_batch_goes_on_from_its_state(spark, scratch_dir, monkeypatch):
+    rows = _arrivals()
+    source, state = f"{scratch_dir}/in", f"{scratch_dir}/state"
+    _write_arrivals(spark, rows, source, 4)
+    write, calls = streaming.write_text_file, []
+
+    def stop_once(*args):
+        calls.append(1)
+        if len(calls) == 3:
+            raise OSError("stopped")
+        write(*args)
+
+    monkeypatch.setattr(streaming, "write_text_file", stop_once)
+    with pytest.raises(Exception, match="stopped"):
+        streaming.stream_clean(spark, streaming.parquet_line_stream(spark, source), state)
+    assert streaming.last_commit(spark, state)["seq"] == 1
+    got = streaming.stream_clean(spark, streaming.parquet_line_stream(spark, source), state)
+    assert len(calls) == 5
+    expected, _ = reshape.clean_exports(_lines(spark, rows), 2010, 2025)
+    assert _sorted(got) == _sorted(expected.select(*reshape.CLEAN_COLUMNS))
