@@ -41,8 +41,9 @@ LINE_SCHEMA = "line_id bigint, dataset string, file_name string, line_no int, te
 DONE_SCHEMA = "file_name string"
 LINE_COLUMNS = ("line_id", "dataset", "file_name", "line_no", "text", "received_at")
 
-# Buckets of growing state, and the folders a bucket may have before they are folded into one.
-BUCKETS = 64
+# Buckets of growing state (a stored state keeps its number), and the folders a bucket may have before they
+# are folded into one.
+BUCKETS = 16
 COMPACT_EVERY = 16
 
 
