@@ -35,6 +35,21 @@ def test_split_fields_quoting(spark):
     assert got[4] == ["Éé ", "trail ", ""]
 
 
+def test_a_long_quoted_field_is_one_field(spark):
+    cell = "a" * 200_000 + '""' + "b" * 200_000
+    rows = spark.createDataFrame([(f'"{cell}","ABC",1',)], "t string").select(
+        split_fields(F.col("t")).alias("f"), second_field_raw(F.col("t")).alias("s")
+    )
+    row = rows.first()
+    assert row["f"] == [cell.replace('""', '"'), "ABC", "1"] and row["s"] == '"ABC"'
+
+
+def test_an_unclosed_quote_ends_at_the_last_quote_that_can_close(spark):
+    rows = [('"a""',), ('"a""b,c',), ('"a"x,2',), ('"a,b',)]
+    got = [r[0] for r in spark.createDataFrame(rows, "t string").select(split_fields(F.col("t"))).collect()]
+    assert got == [["a"], ["a", "c"], ["a", "2"], ['"a', "b"]]
+
+
 field_text = st.text(alphabet=st.sampled_from(list('ab ,"éX1.')), max_size=8)
 
 

@@ -160,3 +160,11 @@ def test_clean_exports_reads_only_the_earliest_delivery(spark):
     out, rejected = reshape.clean_exports(_lines(spark, cut + full), 2010, 2011)
     assert out.count() == 0
     assert [(r["file_name"], r["reason"]) for r in rejected.collect()] == [("g.csv", "no header line")]
+
+
+def test_no_filter_searches_the_text_of_lines(spark):
+    lines = spark.createDataFrame([], "dataset string, file_name string, line_no int, text string, received_at timestamp_ntz")
+    rows, _ = reshape.clean_exports(lines)
+    plan = rows._jdf.queryExecution().sparkPlan().toString().lower()
+    filters = [line for line in plan.splitlines() if "filter (" in line]
+    assert filters and not [f for f in filters if "regexp" in f or "rlike" in f]
