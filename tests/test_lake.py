@@ -82,6 +82,7 @@ def test_saved_queries_one_bad_and_trailing_semicolon(spark, scratch_dir):
     assert (report[3]["status"], report[3]["row_count"]) == ("succeeded", 1)
     assert report[4]["status"] == "failed"
     stored = spark.read.option("header", "true").csv(report[1]["location"])
+    assert all(f.endswith(".csv.gz") for f in stored.inputFiles())
     assert stored.count() == 5 and stored.columns == ["country_name", "country_code", "year", "value"]
 
 
@@ -180,3 +181,12 @@ def test_tables_of_vanished_datasets_leave_the_catalog(spark, scratch_dir):
     for part in (rows, rows.where("dataset = 'kept_data'")):
         catalog_jobs.register_datasets(spark, part, manifest, f"{scratch_dir}/catalog", "vanished_test")
     assert [t.name for t in spark.catalog.listTables("vanished_test")] == ["kept_data"]
+
+
+def test_a_large_table_is_cataloged_in_several_files(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(catalog_jobs, "ROWS_PER_FILE", 10)
+    rows = spark.range(35).selectExpr("'one_data' AS dataset", "'A' AS country_name", "'AAA' AS country_code", "int(id) AS year", "1.0D AS value")
+    manifest = spark.createDataFrame([], "entry_id bigint, file_name string, dataset string, table_prefix string, listed_at timestamp_ntz")
+    catalog_jobs.register_datasets(spark, rows, manifest, f"{scratch_dir}/catalog", "files_test")
+    table = spark.table("files_test.one_data")
+    assert table.count() == 35 and len(table.inputFiles()) >= 4
