@@ -146,9 +146,9 @@ def pack(docs: DataFrame, tokenizer_folder: str | None = None, window: int = WIN
 
         for batch in batches:
             for at in range(0, batch.num_rows, 1024):
-                ids, texts = (c.to_pylist() for c in batch.slice(at, 1024).columns)
+                ids, texts = batch.slice(at, 1024).columns
                 full = []
-                for doc_id, tokens in zip(ids, tokenizer.encode(texts)):
+                for doc_id, tokens in zip(ids.to_pylist(), tokenizer.encode(texts)):
                     tokens += end
                     n = len(tokens) // 4
                     cut = n - n % window

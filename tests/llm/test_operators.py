@@ -126,6 +126,20 @@ def test_word_by_word_encoding_equals_the_tokenizer():
     assert tokenizer.encode(texts) == [np.array(e.ids, dtype="<u4").tobytes() for e in whole]
 
 
+def test_words_of_letters_are_merged_without_being_cut_again(monkeypatch):
+    tokenizer = WordTokenizer(tokenizer_text())
+    seen = []
+    plain = tokenizer._encode
+    monkeypatch.setattr(tokenizer, "_encode", lambda texts: seen.extend(texts) or plain(texts))
+    # Made up for the test: old and new alphabets, words that come again, and marks behind and inside words.
+    texts = ["Grüße, naïve Ωmega\nжизнь! again again", "again, 日本 हिन्दी x1 don't", "\nend... end....", "ª º ß ŉ", None, ""]
+    for _ in range(2):
+        found = tokenizer.encode(texts)
+        assert found == plain([t or "" for t in texts])
+    assert tokenizer.encode([None]) == tokenizer.encode([""]) == [b""] and tokenizer.encode([]) == []
+    assert " x1" in seen and not any(word in text for text in seen for word in ("Gr", "Ωmega", "жизнь", "again"))
+
+
 def expected_ids(text: str | None) -> bytes:
     ids = WordTokenizer(tokenizer_text()).tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
     return np.array(ids, dtype="<u4").tobytes()
