@@ -57,7 +57,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_folder: str | None
                 docs_file = filesystem.open_output_stream(f"{base}/{name}.docs")
             doc_ids = np.array([NO_DOC_ID if d is None else d for d in batch.column(0).to_pylist()], dtype="<i8")
             for at in range(0, batch.num_rows, 1024):
-                found = tokenizer.encode(batch.column(1).slice(at, 1024).to_pylist())
+                found = tokenizer.encode(batch.column(1).slice(at, 1024))
                 lengths = np.array([len(x) // 4 + 1 for x in found], dtype="<i8")
                 tokens = np.full(lengths.sum(), end_id, dtype=f"<u{width}")
                 inside = np.ones(len(tokens), dtype=bool)
