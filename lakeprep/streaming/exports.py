@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeprep.operators import releases, reshape
+from lakeprep.session import together
 from lakeprep.sinks.versioned import hadoop_fs, path_exists, read_text_file, write_text_file
 
 LINE_SCHEMA = "line_id bigint, dataset string, file_name string, line_no int, text string, received_at timestamp_ntz"
@@ -137,10 +138,13 @@ class CompletedFiles:
             # Adaptive execution broadcasts the done names while they are few.
             fresh = complete.join(read_buckets(spark, done, DONE_SCHEMA, touched), "file_name", "left_anti")
             fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
-            extra = self.on_files(fresh, folder, last)
             new_done = fresh.select("file_name").distinct()
-            done = add_to_buckets(spark, done, new_done, "file_name", f"{folder}/done", lambda d: d.distinct())
-            waiting.write.parquet(f"{folder}/held")
+            extra, done, _ = together(
+                spark,
+                lambda: self.on_files(fresh, folder, last),
+                lambda: add_to_buckets(spark, done, new_done, "file_name", f"{folder}/done", lambda d: d.distinct()),
+                lambda: waiting.write.parquet(f"{folder}/held"),
+            )
             fresh.unpersist()
         finally:
             lines.unpersist()
@@ -192,8 +196,11 @@ def parquet_line_stream(spark: SparkSession, source_dir: str, files_per_batch: i
 
 def _write_clean(lines: DataFrame, folder: str, last: dict | None) -> dict:
     rows, rejected = reshape.clean_exports(lines)
-    rows.select(*reshape.CLEAN_COLUMNS).write.parquet(f"{folder}/rows")
-    rejected.write.parquet(f"{folder}/rejected")
+    together(
+        lines.sparkSession,
+        lambda: rows.select(*reshape.CLEAN_COLUMNS).write.parquet(f"{folder}/rows"),
+        lambda: rejected.write.parquet(f"{folder}/rejected"),
+    )
     return {"rows": f"{folder}/rows", "rejected": f"{folder}/rejected"}
 
 

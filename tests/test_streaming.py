@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 
 import pytest
 
@@ -66,6 +67,26 @@ def test_stream_clean_equals_batch_and_survives_restart(spark, scratch_dir):
     assert got.count() == 5 * 15
 
 
+def test_a_batch_stores_its_parts_at_once_and_commits_only_all(spark, scratch_dir):
+    state = f"{scratch_dir}/state"
+
+    def fail(lines, folder, last):
+        raise ValueError("made up for the test")
+
+    def wait_for_held_lines(lines, folder, last):
+        end = time.monotonic() + 60
+        while not os.path.exists(f"{folder}/held/_SUCCESS"):
+            assert time.monotonic() < end
+            time.sleep(0.05)
+        return {}
+
+    with pytest.raises(ValueError):
+        streaming.CompletedFiles(spark, state, fail).process(_lines(spark, _arrivals()), 0)
+    assert streaming.last_commit(spark, state) is None
+    streaming.CompletedFiles(spark, state, wait_for_held_lines).process(_lines(spark, _arrivals()), 0)
+    assert streaming.last_commit(spark, state)["last_stream_batch"] == 0
+
+
 def test_stream_latest_keeps_newer_release(spark, scratch_dir):
     rows = _arrivals()
     source, state = f"{scratch_dir}/in", f"{scratch_dir}/state"
