@@ -218,6 +218,19 @@ def test_lines_of_large_files_are_numbered_over_all_splits(spark, scratch_dir):
     assert {tuple(r)[1:] for r in lines.groupBy("file").agg(F.min("line_no"), F.max("line_no")).collect()} == {(1, 20_000), (1, 3000)}
 
 
+def test_lines_of_large_files_are_numbered_where_they_are_read(spark, scratch_dir):
+    _put(f"{scratch_dir}/in/a.csv", "a\nb\n")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = read_numbered_lines(spark, f"{scratch_dir}/in", f"{scratch_dir}/lines")
+        plan = lines._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert [tuple(r)[1:] for r in lines.orderBy("line_no").collect()] == [(1, "a"), (2, "b")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_bulk_lines_go_to_the_dataset_of_their_indicator(spark, scratch_dir):
     years = ",".join(map(str, range(2010, 2025)))
     cells = ",".join(["..", "1e3", *["7"] * 12])
