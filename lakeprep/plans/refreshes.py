@@ -23,9 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep.operators import releases, reshape
-from lakeprep.session import source_lake
+from lakeprep.session import source_lake, together
 from lakeprep.sinks.retention import MonthlyVersions
-from lakeprep.sinks.versioned import current_version, remove_made, write_versioned
+from lakeprep.sinks.versioned import current_version, path_exists, remove_made, write_versioned
 from lakeprep.sources.tables import export_lines
 
 VALUES = (
@@ -49,10 +49,16 @@ def clean_new_files(spark: SparkSession, lines: DataFrame, root: str) -> str | N
     """
     merged = _part(spark, current_version(spark, root), "files", FILES)
     arrived = lines.groupBy("file_name").agg(F.min("received_at").alias("received_at"), F.min("dataset").alias("dataset"))
-    arrived = arrived.join(merged, "file_name", "left_anti")
-    first, last = arrived.agg(F.min("received_at"), F.max("received_at")).first()
-    if first is None:
-        return None
+    # Kept for the steps below: one row per new file, found by reading the whole table's names and times.
+    arrived = arrived.join(merged, "file_name", "left_anti").persist()
+    try:
+        first, last = arrived.agg(F.min("received_at"), F.max("received_at")).first()
+        return None if first is None else _clean(spark, lines, arrived, first, last, root)
+    finally:
+        arrived.unpersist()
+
+
+def _clean(spark: SparkSession, lines: DataFrame, arrived: DataFrame, first: dt.datetime, last: dt.datetime, root: str) -> str:
     span = lines.where(F.col("received_at").between(F.lit(first), F.lit(last)))
     rows, rejected = reshape.clean_exports(span.join(arrived, ["file_name", "received_at"], "left_semi"))
     refused = rejected.select("file_name", F.lit(True).alias("rejected"))
@@ -60,10 +66,14 @@ def clean_new_files(spark: SparkSession, lines: DataFrame, root: str) -> str | N
         "file_name", "dataset", F.coalesce("rejected", F.lit(False)).alias("rejected"), F.trunc("received_at", "month").alias("month")
     )
 
+    found = releases.candidates(rows).withColumn("month", F.trunc("first_received_at", "month")).hint("rebalance", "month")
+
     def write(path: str) -> None:
-        found = releases.candidates(rows).withColumn("month", F.trunc("first_received_at", "month"))
-        found.hint("rebalance", "month").write.partitionBy("month").parquet(f"{path}/values")
-        files.coalesce(1).write.parquet(f"{path}/files")
+        together(
+            spark,
+            lambda: found.write.partitionBy("month").parquet(f"{path}/values"),
+            lambda: files.coalesce(1).write.parquet(f"{path}/files"),
+        )
 
     return write_versioned(spark, f"{root}-new", write)
 
@@ -76,12 +86,13 @@ def refresh(spark: SparkSession, new: str, month: dt.date, root: str, versions:
     previous = current_version(spark, root)
     arrived = F.col("month") == F.lit(month)
     held = _part(spark, previous, "values", VALUES).withColumn("before", F.col("value"))
-    incoming = spark.read.schema(f"{VALUES}, month date").parquet(f"{new}/values").where(arrived).drop("month")
+    # Only this month's folder is listed; there is none if all its files were rejected.
+    folder = f"{new}/values/month={month.isoformat()}"
+    incoming = _part(spark, new if path_exists(spark, folder) else None, f"values/month={month.isoformat()}", VALUES)
     taken = _part(spark, new, "files", FILES).where(arrived)
 
-    def write(path: str) -> None:
+    def write_values(path: str) -> None:
         releases.merge_candidates(held.unionByName(incoming), before=F.max("before")).write.parquet(f"{path}/values")
-        _part(spark, previous, "files", FILES).unionByName(taken).coalesce(1).write.parquet(f"{path}/files")
         values = _part(spark, path, "values", VALUES).groupBy("dataset").agg(
             F.count_if(F.col("before").isNull()).alias("added"),
             F.count_if(F.col("before") != F.col("value")).alias("changed"),
@@ -90,6 +101,10 @@ def refresh(spark: SparkSession, new: str, month: dt.date, root: str, versions:
         counts = taken.groupBy("dataset").agg(F.count(F.lit(1)).alias("new_files"), F.count_if("rejected").alias("rejected_files"))
         report = counts.join(values, "dataset", "left").na.fill(0).select(F.lit(month).alias("month"), *_columns(REPORT)[1:])
         _part(spark, previous, "report", REPORT).unionByName(report).coalesce(1).write.parquet(f"{path}/report")
+
+    def write(path: str) -> None:
+        merged = _part(spark, previous, "files", FILES).unionByName(taken).coalesce(1)
+        together(spark, lambda: write_values(path), lambda: merged.write.parquet(f"{path}/files"))
         if versions:
             versions.publish(month, path)
 

@@ -64,3 +64,30 @@ def test_a_stopped_refresh_merges_its_files_once(spark, scratch_dir, monkeypatch
         refreshes.refresh_new_deliveries(spark, folder, root)
     found = refreshes.refresh_new_deliveries(spark, folder, root).collect()
     assert {tuple(r) for r in found} == expected_report(spark, folder) and len(found) == len(set(found))
+
+
+def test_a_refresh_lists_only_the_folder_of_its_month(spark, scratch_dir):
+    # Made-up files of one country line each, one a month.
+    years = list(range(2010, 2025))
+    head = ["", "", '"Last Updated Date","2024-01-01",', "", ",".join(f'"{x}"' for x in ("Country Name", "Country Code", *years))]
+    texts = [*head, ",".join(f'"{x}"' for x in ("Aland", "ALD", *years))]
+    schema = "line_id bigint, dataset string, file_name string, line_no int, text string, received_at timestamp_ntz"
+
+    def jobs(months: int) -> int:
+        rows = [(10 * m + n, "d", f"{m}.csv", n, t, dt.datetime(2024, m, 2)) for m in range(1, months + 1) for n, t in enumerate(texts, 1)]
+        root, group = f"{scratch_dir}/{months}", f"refresh-{months}"
+        new = refreshes.clean_new_files(spark, spark.createDataFrame(rows, schema), root)
+        spark.sparkContext.setJobGroup(group, group)
+        try:
+            version = refreshes.refresh(spark, new, dt.date(2024, 1, 1), root)
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert [tuple(r) for r in spark.read.parquet(f"{version}/report").collect()] == [(dt.date(2024, 1, 1), "d", 1, 0, 15, 0, 15)]
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    threshold = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+    spark.conf.set(threshold, "1")
+    try:
+        assert jobs(4) == jobs(1) > 0
+    finally:
+        spark.conf.unset(threshold)
